@@ -29,6 +29,7 @@ from reviewlens.sinks.index import index_documents, write_bulk_files
 from reviewlens.sinks.result_set import KeyedResultSet, KeyRejected, path_exists
 from reviewlens.sources import ingest
 from reviewlens.sources.tables import Tables
+from reviewlens.streaming import streams
 
 LENGTH_KEYS = ["review_star", "category"]
 
@@ -524,3 +525,55 @@ def incremental_length_refresh(spark: SparkSession, root: str) -> DataFrame:
     return jobs.incremental_length_refresh(spark, t.business(), t.review(),
                                            job_dir(spark, "incremental_length", root))
 
+
+
+# --- streams -----------------------------------------------------------------
+# The table files are read as file streams; checkpoints and outputs live in a
+# stable working folder, so a rerun resumes from the checkpoint.
+
+def _stream_dirs(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    folder = job_dir(spark, f"streams/{name}", root)
+    return f"{folder}/output", f"{folder}/checkpoint"
+
+
+def streaming_length_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    out, ck = _stream_dirs(spark, root, "length_report")
+    return streams.run_length_report(spark, streams.review_stream(spark, f"{t.root}/review.parquet"),
+                                     t.business(), out, ck)
+
+
+def streaming_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    out, ck = _stream_dirs(spark, root, "word_counts")
+    return streams.run_word_counts(spark, streams.review_stream(spark, f"{t.root}/review.parquet"),
+                                   t.business(), t.lexicon(), out, ck)
+
+
+def streaming_comment_dedup(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    out, ck = _stream_dirs(spark, root, "comment_dedup")
+    return streams.run_comment_dedup(
+        spark, streams.comment_stream(spark, f"{t.root}/comments.parquet"), out, ck)
+
+
+def streaming_comment_scoring(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    out, ck = _stream_dirs(spark, root, "comment_scoring")
+    model = _saved_model(spark, root)
+    return streams.run_comment_scoring(
+        spark, streams.comment_stream(spark, f"{t.root}/comments.parquet"), model, out, ck)
+
+
+def windowed_comment_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    out, ck = _stream_dirs(spark, root, "windowed_comment_counts")
+    return streams.run_windowed_comment_counts(
+        spark, streams.comment_stream(spark, f"{t.root}/comments.parquet"), out, ck)
+
+
+def streaming_review_upsert(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    out, ck = _stream_dirs(spark, root, "review_upsert")
+    return streams.run_review_upsert(
+        spark, streams.review_stream(spark, f"{t.root}/review.parquet"), out, ck)

@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 from reviewlens.schemas import BUSINESS, REVIEW
 
 CORRUPT = "_corrupt_record"
+# Null marker for CSV reads: a NUL character, which review text never holds.
+NULL_MARKER = "\u0000"
 # ISO-8601 with microseconds and an explicit UTC offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -64,7 +66,8 @@ def read_review_csv(spark: SparkSession, path: str, schema: T.StructType = REVIE
     """Review records from CSV with a header and quoted multi-line text.
 
     Quotes inside values are doubled; an empty unquoted field is null and
-    ``""`` is the empty string.
+    ``""`` is the empty string. (The parser reports an empty unquoted field as
+    its null marker; a marker no text holds keeps the two apart.)
     """
     full = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
     raw = (spark.read.schema(full)
@@ -72,6 +75,8 @@ def read_review_csv(spark: SparkSession, path: str, schema: T.StructType = REVIE
            .option("multiLine", "true")
            .option("quote", '"')
            .option("escape", '"')
+           .option("nullValue", NULL_MARKER)
+           .option("emptyValue", "")
            .option("mode", "PERMISSIVE")
            .option("columnNameOfCorruptRecord", CORRUPT)
            .option("timestampFormat", TIMESTAMP_FORMAT)
