@@ -37,14 +37,15 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream in file order, with a declared schema.
 
-    ``path`` is a folder that receives files, or a single file, which is then
-    streamed as the only matching file of its folder.
+    ``path`` is a folder that receives files, a glob pattern, or a single
+    file, which is then streamed as the only matching file of its folder.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = HadoopFiles(spark, path)
-    if files.fs.getFileStatus(files.path(path)).isFile():
+    is_glob = any(ch in path for ch in "*?[{")
+    if not is_glob and files.exists(path) and files.fs.getFileStatus(files.path(path)).isFile():
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
