@@ -1,13 +1,15 @@
 """Batch jobs with entry points: the review reports, model training, comment
 scoring and the incremental length refresh.
 
-Run from the command line with spark-submit, for example::
-
-    spark-submit -m reviewlens.plans.jobs reports --business b.json \\
-        --review r.json --lexicon lexicon/ --out /shared/published
-    spark-submit -m reviewlens.plans.jobs train --review r.parquet --model /shared/model
-    spark-submit -m reviewlens.plans.jobs score --model /shared/model \\
-        --comments c.parquet --out /shared/scored
+Run from the command line with spark-submit (package shipped with
+``--py-files``), for example::
+
+    spark-submit --py-files reviewlens.zip reviewlens/plans/jobs.py reports \\
+        --business b.json --review r.json --lexicon lexicon.json --out /shared/published
+    spark-submit --py-files reviewlens.zip reviewlens/plans/jobs.py train \\
+        --review r.parquet --model /shared/model
+    spark-submit --py-files reviewlens.zip reviewlens/plans/jobs.py score \\
+        --model /shared/model --comments c.parquet --out /shared/scored
 """
 
 from __future__ import annotations
