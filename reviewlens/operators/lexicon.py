@@ -142,7 +142,9 @@ def hits_with_context(business: DataFrame, review: DataFrame, lexicon: DataFrame
     else:
         unrated = toks.drop("polarity")
         hits = unrated.join(lex, unrated.token == lex.word).drop("token")
-    hits = hits.dropDuplicates(["review_id", "position", "polarity"])
+    # Every column is fixed by (review_id, position, polarity), so collapsing
+    # equal rows collapses copies with a hash aggregate.
+    hits = hits.distinct()
     return _attach_catalog(hits, cat_info)
 
 
@@ -262,7 +264,7 @@ def negated_praise_words(business: DataFrame, review: DataFrame, lexicon: DataFr
     negated = rows.select("review_id", "business_id",
                           F.posexplode(negated_words(normalize(F.col("text"))))
                           .alias("position", "word"))
-    hits = negated.join(pos_words, "word", "left_semi").dropDuplicates(["review_id", "position"])
+    hits = negated.join(pos_words, "word", "left_semi").distinct()
     if not cat_info[1]:
         hits = hits.join(cat_info[0].select("business_id"), "business_id", "left_semi")
     counts = hits.groupBy("word").agg(F.count(F.lit(1)).alias("count"))

@@ -1,10 +1,11 @@
 """Review-side operators: de-duplication, the catalogue join and data checks.
 
 Review records may be re-delivered as identical copies, so every report
-counts each ``review_id`` once. De-duplication groups by ``review_id`` (an
-evenly spread key) with a map-side partial aggregate; wide columns such as the
-text are reduced to narrow derived columns before any shuffle when a report
-does not need the text itself.
+counts each ``review_id`` once. Copies are collapsed by a hash aggregate over
+the projected columns, hash-partitioned with the review id among its keys so
+the work spreads evenly, with a map-side partial step; wide columns such as
+the text are reduced to narrow derived columns before any shuffle when a
+report does not need the text itself.
 """
 
 from __future__ import annotations
@@ -22,8 +23,14 @@ REVIEW_COLUMNS = ("review_id", "business_id", "user_id", "review_star", "avg_sta
 
 
 def distinct_reviews(review: DataFrame, key: str = "review_id") -> DataFrame:
-    """One row per ``key``; copies are identical, so any copy will do."""
-    return review.dropDuplicates([key])
+    """One row per ``key``.
+
+    Rows sharing a key are identical re-delivered copies, so collapsing equal
+    rows collapses the key. ``distinct`` plans as a hash aggregate on the
+    (narrow, already projected) columns; de-duplicating on the key alone
+    would keep ``first`` of every string column and fall back to a sort.
+    """
+    return review.distinct()
 
 
 def catalog_side(business: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
@@ -48,7 +55,7 @@ def restaurant_review_rows(business: DataFrame, review: DataFrame,
     """
     cat, _ = catalog_side(business, max_broadcast_rows)
     narrow = review.select("review_id", "business_id", *columns)
-    return narrow.join(cat, "business_id").dropDuplicates(["review_id"])
+    return distinct_reviews(narrow.join(cat, "business_id"))
 
 
 def restaurant_reviews(business: DataFrame, review: DataFrame,
@@ -94,5 +101,5 @@ def review_sample(review: DataFrame, n: int = 10, order_by: str = "review_id") -
     ``n`` keys and collapses copies.
     """
     keys = review.select(order_by).distinct().orderBy(order_by).limit(n)
-    rows = review.join(F.broadcast(keys), order_by, "left_semi").dropDuplicates([order_by])
+    rows = distinct_reviews(review.join(F.broadcast(keys), order_by, "left_semi"), order_by)
     return rows.orderBy(order_by)

@@ -45,7 +45,7 @@ def labelled_reviews(review: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Distinct reviews with stars and text: ``review_id, text, label``."""
     rows = (review.select("review_id", "stars", "text")
             .where(F.col("stars").isNotNull() & F.col("text").isNotNull())
-            .dropDuplicates(["review_id"]))
+            .distinct())
     return rows.select("review_id", "text", rating_label("stars", threshold).alias("label"))
 
 

@@ -39,7 +39,7 @@ def split_businesses(business: DataFrame) -> Landed:
 def split_reviews(review: DataFrame) -> Landed:
     """Distinct reviews that are valid (with ``year``), and the rest with the first
     failing reason: 'null_stars', 'bad_stars' or 'null_text'."""
-    distinct = review.dropDuplicates(["review_id"])
+    distinct = review.distinct()
     reason = (F.when(F.col("stars").isNull(), F.lit("null_stars"))
               .when(~F.col("stars").isin(list(VALID_STARS)), F.lit("bad_stars"))
               .when(F.col("text").isNull(), F.lit("null_text")))
