@@ -104,7 +104,8 @@ class KeyedResultSet:
     """A keyed result set stored at ``path`` (any Hadoop-supported URI)."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 partition_by: Sequence[str] = ()):
+                 partition_by: Sequence[str] = (), max_deltas: int = 8):
+        self.max_deltas = max_deltas
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
@@ -189,12 +190,22 @@ class KeyedResultSet:
         return self._write(df, "replace", version)
 
     def upsert(self, batch: DataFrame, version: int | None = None) -> int:
-        """Insert new keys and replace the rows of matching keys, whole rows."""
-        return self._write(batch, "upsert" if self.exists() else "replace", version)
+        """Insert new keys and replace the rows of matching keys, whole rows.
+
+        Once more than ``max_deltas`` upserts sit on the latest full version,
+        the set is compacted, so a read merges a bounded number of versions.
+        Only sets whose versions are numbered here are compacted automatically;
+        callers that number versions themselves (e.g. by stream batch) call
+        :meth:`compact` at a version number of their choice.
+        """
+        v = self._write(batch, "upsert" if self.exists() else "replace", version)
+        if version is None and len(self._live_versions()) > self.max_deltas + 1:
+            self.compact()
+        return v
 
-    def compact(self) -> int | None:
+    def compact(self, version: int | None = None) -> int | None:
         """Write the merged contents as a single new ``replace`` version."""
         current = self.read()
         if current is None:
             return None
-        return self.replace(current)
+        return self.replace(current, version)

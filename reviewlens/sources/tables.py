@@ -7,13 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.schemas import TABLES
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
     """Read table ``name`` from ``<root>/<name>.parquet`` with its declared schema.
 
     Only the columns a query uses are read and filters reach the scan, since
-    the plan is declarative.
+    the plan is declarative. With ``spread``, a scan that yields fewer splits
+    than the session's parallelism (a file written as one row group) is
+    spread round-robin over that many partitions, so the text work after it
+    uses every core; large inputs already have enough splits and are left
+    as they are.
     """
-    return spark.read.schema(TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    if spread:
+        parallelism = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < parallelism:
+            df = df.repartition(parallelism)
+    return df
 
 
 class Tables:
@@ -27,7 +36,7 @@ class Tables:
         return read_table(self.spark, self.root, "business")
 
     def review(self) -> DataFrame:
-        return read_table(self.spark, self.root, "review")
+        return read_table(self.spark, self.root, "review", spread=True)
 
     def lexicon(self) -> DataFrame:
         return read_table(self.spark, self.root, "lexicon")
