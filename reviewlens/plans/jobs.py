@@ -23,6 +23,9 @@ from pyspark.sql import types as T
 
 from reviewlens.functions.calendar import utc_year
 from reviewlens.functions.ratings import NEGATIVE, POSITIVE
+from reviewlens.functions.text import cleaned_length
+from reviewlens.operators.catalog import restaurant_catalog
+from reviewlens.operators.sizing import broadcast_if_bounded
 from reviewlens.operators import lexicon as lex
 from reviewlens.operators import reports as rep
 from reviewlens.operators import reviews as rev
@@ -159,33 +162,40 @@ def incremental_length_refresh(spark: SparkSession, business: DataFrame, review:
     # One row per year present: a tiny aggregate.
     years = sorted(r[0] for r in review.select(utc_year("date").alias("y")).distinct().collect()
                    if r[0] is not None)
+    # The catalogue is the same for every batch: compute its join side once.
+    cached = restaurant_catalog(business).select("business_id", "avg_star", "category").persist()
+    catalog, _ = broadcast_if_bounded(cached)
     for year in years:
         if applied.is_committed(year):
             continue
         start, end = _year_bounds(year)
         batch_reviews = review.where((F.col("date") >= start) & (F.col("date") < end))
-        rows = rep.review_lengths(business, batch_reviews).where(F.col("review_star").isNotNull())
+        rows = (batch_reviews.select("review_id", "business_id", F.col("stars").alias("review_star"),
+                                     cleaned_length("text").alias("length"))
+                .join(catalog, "business_id").distinct()
+                .where(F.col("review_star").isNotNull()))
         delta = rows.groupBy(*LENGTH_KEYS).agg(
             F.sum("length").cast("bigint").alias("d_sum"),
             F.count("length").alias("d_texts"),
             F.count(F.lit(1)).alias("d_reviews"))
+        # The state holds one row per key (star x cuisine), so each batch
+        # writes it whole as one version; reads then touch a single version.
         prior = state.read(before=year)
         if prior is None:
-            merged = delta.select(*LENGTH_KEYS, F.col("d_sum").alias("length_sum"),
-                                  F.col("d_texts").alias("texts"), F.col("d_reviews").alias("reviews"))
-        else:
-            joined = delta.join(prior, LENGTH_KEYS, "left")
-            merged = joined.select(
-                *LENGTH_KEYS,
-                (F.coalesce("length_sum", F.lit(0)) + F.coalesce("d_sum", F.lit(0))).cast("bigint").alias("length_sum"),
-                (F.coalesce("texts", F.lit(0)) + F.col("d_texts")).cast("bigint").alias("texts"),
-                (F.coalesce("reviews", F.lit(0)) + F.col("d_reviews")).cast("bigint").alias("reviews"))
-        state.upsert(merged, version=year)
+            prior = delta.sparkSession.createDataFrame(
+                [], "review_star double, category string, length_sum bigint, texts bigint, reviews bigint")
+        merged = prior.join(delta, LENGTH_KEYS, "full").select(
+            *LENGTH_KEYS,
+            (F.coalesce("length_sum", F.lit(0)) + F.coalesce("d_sum", F.lit(0))).cast("bigint").alias("length_sum"),
+            (F.coalesce("texts", F.lit(0)) + F.coalesce("d_texts", F.lit(0))).cast("bigint").alias("texts"),
+            (F.coalesce("reviews", F.lit(0)) + F.coalesce("d_reviews", F.lit(0))).cast("bigint").alias("reviews"))
+        state.replace(merged, version=year)
         changed = state.read(before=year + 1).join(delta.select(*LENGTH_KEYS), LENGTH_KEYS, "left_semi")
         report = changed.select(*LENGTH_KEYS, F.when(F.col("texts") > 0, F.col("length_sum") / F.col("texts"))
                                 .cast("double").alias("average_text_length"))
         published.upsert(report, version=year)
         applied.upsert(spark.range(1).select(F.lit(year).alias("batch")), version=year)
+    cached.unpersist()
     result = published.read()
     if result is None:
         return spark.createDataFrame([], "review_star double, category string, average_text_length double")
