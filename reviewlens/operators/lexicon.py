@@ -21,7 +21,7 @@ from reviewlens.functions.text import (
     drop_negated, negated_words, normalize, space_split, strip_symbols, whitespace_split,
 )
 from reviewlens.operators.reviews import catalog_side, distinct_reviews, restaurant_review_rows
-from reviewlens.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
+from reviewlens.operators.sizing import broadcast_if_bounded
 
 # Generic praise words left out of the praise report, as the report defines them.
 GENERIC_POSITIVE = (
@@ -90,7 +90,7 @@ def review_tokens(review: DataFrame, tokenizer: Tokenizer = default_tokens) -> D
 
 def rated_restaurant_texts(business: DataFrame, review: DataFrame,
                            polarity: Column | None = None,
-                           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+                           max_broadcast_rows: int | None = None):
     """Review rows of catalogue restaurants with a rating polarity, not yet de-duplicated.
 
     Returns ``(rows, catalog_applied)``: ``rows`` has ``review_id,

@@ -18,11 +18,10 @@ from reviewlens.functions.ratings import rating_polarity
 from reviewlens.functions.text import cleaned_length
 from reviewlens.operators.catalog import restaurant_catalog
 from reviewlens.operators.reviews import catalog_side, restaurant_review_rows
-from reviewlens.operators.sizing import DEFAULT_BROADCAST_ROWS
 
 
 def review_lengths(business: DataFrame, review: DataFrame,
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   max_broadcast_rows: int | None = None) -> DataFrame:
     """Distinct restaurant reviews as ``review_id, business_id, review_star, length,
     avg_star, category``; ``length`` is the cleaned length (null for null text)."""
     return restaurant_review_rows(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.operators.catalog import restaurant_catalog
-from reviewlens.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
+from reviewlens.operators.sizing import broadcast_if_bounded
 
 REVIEW_COLUMNS = ("review_id", "business_id", "user_id", "review_star", "avg_star",
                   "category", "text", "date")
@@ -33,7 +33,7 @@ def distinct_reviews(review: DataFrame, key: str = "review_id") -> DataFrame:
     return review.distinct()
 
 
-def catalog_side(business: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+def catalog_side(business: DataFrame, max_broadcast_rows: int | None = None):
     """The catalogue's join columns, broadcast when proven small.
 
     Returns ``(catalog, broadcast)``. Beyond the bound the join is a shuffle
@@ -46,7 +46,7 @@ def catalog_side(business: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAS
 
 def restaurant_review_rows(business: DataFrame, review: DataFrame,
                            columns: Sequence[Column | str] = (),
-                           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                           max_broadcast_rows: int | None = None) -> DataFrame:
     """Distinct reviews of catalogue restaurants with narrow derived columns.
 
     ``columns`` are expressions over the raw review row, evaluated before the
@@ -59,7 +59,7 @@ def restaurant_review_rows(business: DataFrame, review: DataFrame,
 
 
 def restaurant_reviews(business: DataFrame, review: DataFrame,
-                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                       max_broadcast_rows: int | None = None) -> DataFrame:
     """Reviews of catalogue restaurants with the restaurant's cuisine and rating."""
     rows = restaurant_review_rows(
         business, review,
