@@ -18,6 +18,7 @@ from reviewlens.functions.ratings import rating_polarity
 from reviewlens.functions.text import cleaned_length
 from reviewlens.operators.catalog import restaurant_catalog
 from reviewlens.operators.reviews import catalog_side, restaurant_review_rows
+from reviewlens.operators.topk import top_k_per_group
 
 
 def review_lengths(business: DataFrame, review: DataFrame,
@@ -152,3 +153,30 @@ def approx_length_quantiles(business: DataFrame, review: DataFrame,
     return (rows.groupBy("category").agg(q.alias("q"))
             .select("category", F.col("q")[0].cast("double").alias("p50"),
                     F.col("q")[1].cast("double").alias("p90")))
+
+
+def reviewer_activity(business: DataFrame, review: DataFrame) -> DataFrame:
+    """Per author of restaurant reviews: reviews, mean stars, cuisines, first and last date.
+
+    A partial aggregate per author, so very active authors cost no more than
+    others; the distinct cuisine count goes through (author, cuisine) first.
+    """
+    rows = restaurant_review_rows(business, review,
+                                  ["user_id", F.col("stars").alias("review_star"), "date"])
+    return rows.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg("review_star").alias("mean_review_star"),
+        F.count_distinct("category").alias("cuisines"),
+        F.min("date").alias("first_review"),
+        F.max("date").alias("last_review"))
+
+
+def review_vote_leaders(business: DataFrame, review: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` restaurant reviews with the most 'useful' votes per cuisine.
+
+    Ties by review_id. Ranked in two salted stages, so a cuisine holding most
+    reviews never lands in a single task.
+    """
+    rows = restaurant_review_rows(business, review, ["useful"])
+    top = top_k_per_group(rows, ["category"], [F.col("useful").desc()], k, "review_id")
+    return top.select("category", F.col("rank").cast("int"), "review_id", "business_id", "useful")

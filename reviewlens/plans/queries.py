@@ -203,6 +203,16 @@ def approx_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return rep.approx_length_quantiles(t.business(), t.review())
 
 
+def reviewer_activity(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return rep.reviewer_activity(t.business(), t.review())
+
+
+def review_vote_leaders(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return rep.review_vote_leaders(t.business(), t.review())
+
+
 # --- lexicon and word reports ------------------------------------------------
 
 def scan_lexicon(spark: SparkSession, root: str) -> DataFrame:
@@ -505,6 +515,20 @@ def comment_sentiment_by_business(spark: SparkSession, root: str) -> DataFrame:
 
 # --- comments ----------------------------------------------------------------
 
+def comment_channel_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC week (starting Monday) and channel: distinct comments and the share
+    of those with text that the saved model scores positive."""
+    scored = sentiment_score(spark, root)
+    comments = rev.distinct_reviews(Tables(spark, root).comments()).select(
+        "comment_id", "received_at", "channel")
+    week = F.date_trunc("week", utc_date("received_at").cast("timestamp")).cast("date")
+    joined = scored.join(comments, "comment_id")
+    return joined.groupBy(week.alias("week"), "channel").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.avg(F.when(F.col("prediction").isNotNull(),
+                     (F.col("prediction") == 1.0).cast("double"))).alias("positive_share"))
+
+
 def comment_volume_by_day(spark: SparkSession, root: str) -> DataFrame:
     c = Tables(spark, root).comments()
     return (c.select(utc_date("received_at").alias("day"), "channel", "comment_id")

@@ -427,3 +427,15 @@ FROM distinct_reviews"""
 BUSINESS_ROWS_SQL = "SELECT * FROM business"
 
 REVIEW_ROWS_SQL = "SELECT * FROM review"
+
+REVIEWER_ACTIVITY_SQL = f"""WITH {RESTAURANT_REVIEWS_CTE}
+SELECT user_id, count(*) AS reviews, avg(review_star) AS mean_review_star,
+       count(DISTINCT category) AS cuisines, min(date) AS first_review, max(date) AS last_review
+FROM restaurant_reviews GROUP BY user_id"""
+
+REVIEW_VOTE_LEADERS_SQL = f"""WITH {RESTAURANT_REVIEWS_CTE}
+SELECT category, CAST(rank AS INTEGER) AS rank, review_id, business_id, useful FROM (
+    SELECT r.category, r.review_id, r.business_id, d.useful,
+           row_number() OVER (PARTITION BY r.category ORDER BY d.useful DESC, r.review_id) AS rank
+    FROM restaurant_reviews r JOIN distinct_reviews d USING (review_id)
+) WHERE rank <= 5"""
