@@ -75,15 +75,15 @@ def _upsert_batches(target: KeyedResultSet, finish: Callable[[DataFrame], DataFr
 def length_report_stream(reviews: DataFrame, business: DataFrame) -> DataFrame:
     """Running (sum, count) of cleaned length per (review_star, category).
 
-    Copies are dropped by review_id before aggregating; the static catalogue
-    join is map-side.
+    The static catalogue join is map-side and comes first, so the
+    de-duplication state only holds ids of restaurant reviews with stars.
     """
     catalog = F.broadcast(restaurant_catalog(business).select("business_id", "category"))
     rows = (reviews.select("review_id", "business_id", F.col("stars").alias("review_star"),
                            cleaned_length("text").alias("length"))
-            .dropDuplicates(["review_id"])
+            .where(F.col("review_star").isNotNull())
             .join(catalog, "business_id")
-            .where(F.col("review_star").isNotNull()))
+            .dropDuplicates(["review_id"]))
     return rows.groupBy(*LENGTH_KEYS).agg(F.sum("length").alias("length_sum"),
                                           F.count("length").alias("texts"))
 
@@ -107,15 +107,17 @@ def word_count_stream(reviews: DataFrame, business: DataFrame, lexicon: DataFram
     """Running lexicon word counts per polarity over restaurant reviews.
 
     Copies are dropped by review_id before tokenising, so the state holds
-    review ids only; tokens are matched against the static broadcast lexicon.
+    review ids only (of rated restaurant reviews: the static catalogue filter
+    is map-side and comes first); tokens are matched against the static
+    broadcast lexicon.
     """
     catalog = F.broadcast(restaurant_catalog(business).select("business_id"))
     words = F.broadcast(match_words(lexicon))
     rated = (reviews.select("review_id", "business_id",
                             rating_polarity("stars").alias("polarity"), "text")
              .where(F.col("polarity").isNotNull())
-             .dropDuplicates(["review_id"])
-             .join(catalog, "business_id", "left_semi"))
+             .join(catalog, "business_id", "left_semi")
+             .dropDuplicates(["review_id"]))
     toks = rated.select("polarity", F.explode(default_tokens(F.col("text"))).alias("word"))
     hits = toks.join(words, ["polarity", "word"], "left_semi")
     return hits.groupBy("polarity", "word").agg(F.count(F.lit(1)).alias("count"))

@@ -85,3 +85,51 @@ def test_length_report_stream_equals_batch_across_batches(spark, scratch_dir):
     again = streams.run_length_report(spark, streams.review_stream(spark, source + "/*", 1),
                                       tables.business(), out, ck)
     assert spark_rows(again) == spark_rows(got)
+
+
+def _split_into_files(review, folder, parts=3, redeliver=25, only=None):
+    keyed = review.withColumn("part", F.abs(F.hash("review_id")) % parts)
+    for p in range(parts):
+        if only is None or p in only:
+            keyed.where(F.col("part") == p).drop("part").coalesce(1).write.parquet(
+                os.path.join(folder, f"batch{p}"))
+    if only is None or parts in only:
+        # Re-deliver some reviews in a later file.
+        review.orderBy("review_id").limit(redeliver).coalesce(1).write.parquet(
+            os.path.join(folder, f"batch{parts}"))
+
+
+def test_word_count_stream_equals_batch_across_restart(spark, scratch_dir):
+    tables = Tables(spark, data_dir("sf0.001"))
+    review = tables.review()
+    source = os.path.join(scratch_dir, "reviews")
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    # Two files arrive, the job runs and stops; more files (with copies of
+    # earlier reviews) arrive and the job restarts from its checkpoint.
+    _split_into_files(review, source, only={0, 1})
+    streams.run_word_counts(spark, streams.review_stream(spark, source + "/*", 1),
+                            tables.business(), tables.lexicon(), out, ck)
+    _split_into_files(review, source, only={2, 3})
+    got = streams.run_word_counts(spark, streams.review_stream(spark, source + "/*", 1),
+                                  tables.business(), tables.lexicon(), out, ck)
+    again = streams.run_word_counts(spark, streams.review_stream(spark, source + "/*", 1),
+                                    tables.business(), tables.lexicon(), out, ck)
+    from reviewlens.operators.lexicon import sentiment_word_counts
+    want = spark_rows(sentiment_word_counts(tables.business(), review, tables.lexicon()))
+    assert spark_rows(got) == want
+    assert spark_rows(again) == want
+
+
+def test_review_upsert_stream_replays_change_nothing(spark, scratch_dir):
+    review = Tables(spark, data_dir("sf0.001")).review()
+    source = os.path.join(scratch_dir, "reviews")
+    _split_into_files(review, source)
+    target, ck = os.path.join(scratch_dir, "target"), os.path.join(scratch_dir, "ck")
+    got = streams.run_review_upsert(spark, streams.review_stream(spark, source + "/*", 1), target, ck)
+    want = spark_rows(review.distinct())
+    assert spark_rows(got) == want
+    from reviewlens.sinks.result_set import KeyedResultSet
+    versions = KeyedResultSet(spark, target, ["review_id"]).committed_versions()
+    # Replaying an applied batch (same batch id) is a no-op.
+    KeyedResultSet(spark, target, ["review_id"]).upsert(review.limit(3), version=versions[-1])
+    assert spark_rows(KeyedResultSet(spark, target, ["review_id"]).read()) == want
