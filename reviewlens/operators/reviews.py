@@ -51,11 +51,17 @@ def restaurant_review_rows(business: DataFrame, review: DataFrame,
 
     ``columns`` are expressions over the raw review row, evaluated before the
     join and the de-duplication so that only they travel through shuffles.
+    With a broadcast catalogue the join is map-side and copies collapse in
+    the one shuffle after it. Otherwise copies collapse first (map-side
+    partial aggregate, then a shuffle spread by review), so the shuffle join
+    on business_id moves each review once.
     Output: ``review_id, business_id, *columns, avg_star, category``.
     """
-    cat, _ = catalog_side(business, max_broadcast_rows)
+    cat, small = catalog_side(business, max_broadcast_rows)
     narrow = review.select("review_id", "business_id", *columns)
-    return distinct_reviews(narrow.join(cat, "business_id"))
+    if small:
+        return distinct_reviews(narrow.join(cat, "business_id"))
+    return distinct_reviews(narrow).join(cat, "business_id")
 
 
 def restaurant_reviews(business: DataFrame, review: DataFrame,

@@ -35,6 +35,7 @@ from reviewlens.sinks.result_set import KeyedResultSet
 from reviewlens.sources.files import read_json_lines
 
 LENGTH_KEYS = ["review_star", "category"]
+TRAINING_SCHEMA = "train_rows bigint, test_rows bigint, accuracy double"
 REPORT_SCHEMA = T.StructType([
     T.StructField("report", T.StringType()),
     T.StructField("review_star", T.DoubleType()),
@@ -109,16 +110,22 @@ def train_sentiment(spark: SparkSession, review_path: str, model_path: str,
     Reviews without stars or text are left out. Accuracy is over the test half.
     """
     review = read_input(spark, review_path, REVIEW, input_format)
-    rows = ml.split_reviews(review)
-    model = ml.fit_sentiment(rows.where(F.col("split") == "train"))
-    ml.save_model(model, model_path)
-    scored = ml.predict(model, rows)
-    is_test = F.col("split") == "test"
-    hit = (F.col("prediction") == F.col("label").cast("double")).cast("double")
-    return scored.agg(
-        F.count_if(~is_test).alias("train_rows"),
-        F.count_if(is_test).alias("test_rows"),
-        F.avg(F.when(is_test, hit)).alias("accuracy"))
+    # The labelled, de-duplicated rows feed both the fit and the evaluation;
+    # keep them for the duration of the job instead of re-reading the input.
+    rows = ml.split_reviews(review).persist()
+    try:
+        model = ml.fit_sentiment(rows.where(F.col("split") == "train"))
+        ml.save_model(model, model_path)
+        scored = ml.predict(model, rows)
+        is_test = F.col("split") == "test"
+        hit = (F.col("prediction") == F.col("label").cast("double")).cast("double")
+        metrics = scored.agg(
+            F.count_if(~is_test).alias("train_rows"),
+            F.count_if(is_test).alias("test_rows"),
+            F.avg(F.when(is_test, hit)).alias("accuracy")).first()
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame([tuple(metrics)], TRAINING_SCHEMA)
 
 
 def score_comments(spark: SparkSession, model_path: str, comments_path: str,
