@@ -2,8 +2,8 @@
 
 A result set is a folder of numbered versions::
 
-    <path>/versions/<n>/           Parquet files of version n
-    <path>/commits/<n>.json        commit marker: {"kind": "replace" | "upsert"}
+    <path>/versions/<n>/attempt=<a>/         Parquet files of version n
+    <path>/commits/<n>-<kind>-<a>.commit     commit marker; kind is replace or upsert
 
 A version becomes visible only when its commit marker exists, and markers are
 written after the data, so readers see the old or the new contents, never a
@@ -14,7 +14,8 @@ overwritten in place: a new version never touches what readers read, and
 ``compact`` writes the merged contents as a new ``replace`` version.
 
 Callers may pass a ``version`` number; writing a version that is already
-committed does nothing, which makes replays after a restart idempotent.
+committed does nothing, which makes replays after a restart idempotent. A
+result set has one writer at a time.
 """
 
 from __future__ import annotations
@@ -80,20 +81,6 @@ class HadoopFiles:
         if not self.fs.rename(self.path(tmp), self.path(p)):
             raise OSError(f"could not commit {p}")
 
-    def read_text(self, p: str) -> str:
-        stream = self.fs.open(self.path(p))
-        try:
-            reader = self._jvm.java.io.BufferedReader(
-                self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (Hadoop-supported) file system."""
@@ -114,21 +101,23 @@ class KeyedResultSet:
 
     # -- versions -------------------------------------------------------
     def _commits(self) -> dict[int, dict]:
+        """Committed versions from one listing of the marker folder."""
         out = {}
         for name in self._files.list_names(f"{self.path}/commits"):
-            if name.endswith(".json") and name[:-5].isdigit():
-                n = int(name[:-5])
-                out[n] = json.loads(self._files.read_text(f"{self.path}/commits/{name}"))
+            if not name.endswith(".commit"):
+                continue
+            number, kind, attempt = name[:-len(".commit")].split("-", 2)
+            out[int(number)] = {"kind": kind, "attempt": attempt}
         return out
 
     def committed_versions(self) -> list[int]:
         return sorted(self._commits())
 
     def is_committed(self, version: int) -> bool:
-        return self._files.exists(self._marker(version))
+        return version in self._commits()
 
-    def _marker(self, version: int) -> str:
-        return f"{self.path}/commits/{version:010d}.json"
+    def _marker(self, version: int, kind: str, attempt: str) -> str:
+        return f"{self.path}/commits/{version:010d}-{kind}-{attempt}.commit"
 
     def _data(self, version: int) -> str:
         return f"{self.path}/versions/{version:010d}"
@@ -182,7 +171,8 @@ class KeyedResultSet:
             df.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(target)
         finally:
             df.unpersist()
-        self._files.write_text(self._marker(v), json.dumps({"kind": kind, "attempt": attempt}))
+        self._files.write_text(self._marker(v, kind, attempt),
+                               json.dumps({"version": v, "kind": kind, "attempt": attempt}))
         return v
 
     def replace(self, df: DataFrame, version: int | None = None) -> int:
