@@ -46,3 +46,43 @@ def write_bulk_files(documents: DataFrame, index: str, path: str) -> None:
     ``path`` must be new: files are written once and never replaced.
     """
     bulk_lines(documents, index).write.mode("errorifexists").text(path)
+
+
+SEARCH_CONNECTOR = "org.elasticsearch.spark.sql"
+
+
+def connector_available(spark, source: str = SEARCH_CONNECTOR) -> bool:
+    """Whether the search-index data source is on the session's classpath."""
+    try:
+        lookup = spark.sparkContext._jvm.org.apache.spark.sql.execution.datasources.DataSource
+        lookup.lookupDataSource(source, spark._jsparkSession.sessionState().conf())
+        return True
+    except Exception:
+        return False
+
+
+def publish_to_index(documents: DataFrame, index: str, nodes: str, id_column: str = "doc_id",
+                     port: int = 9200, wan_only: bool = True, mode: str = "append",
+                     options: dict[str, str] | None = None) -> None:
+    """Upsert rows into a search index through the connector's data source.
+
+    Each row becomes a document with id ``id_column``; the index is created on
+    first write. Needs the connector jar on the classpath (a Spark 4 /
+    Scala 2.13 build); without it, write bulk files with
+    :func:`write_bulk_files` instead.
+    """
+    spark = documents.sparkSession
+    if not connector_available(spark):
+        raise RuntimeError(f"data source {SEARCH_CONNECTOR} is not on the classpath; "
+                           "use write_bulk_files for an offline bulk load")
+    settings = {
+        "es.nodes": nodes,
+        "es.port": str(port),
+        "es.resource": index,
+        "es.mapping.id": id_column,
+        "es.write.operation": "upsert",
+        "es.index.auto.create": "true",
+        "es.nodes.wan.only": str(wan_only).lower(),
+    }
+    settings.update(options or {})
+    documents.write.format(SEARCH_CONNECTOR).options(**settings).mode(mode).save(index)

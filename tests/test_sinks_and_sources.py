@@ -117,3 +117,22 @@ def test_review_ingest_is_idempotent(spark, scratch_dir):
     assert spark_rows(again.landed) == spark_rows(first.landed)
     assert os.path.isdir(os.path.join(landed_path, "versions"))
     assert any(name.startswith("year=") for _, dirs, _ in os.walk(landed_path) for name in dirs)
+
+
+def test_word_list_file_keeps_lines_as_read(spark, scratch_dir):
+    from reviewlens.operators.lexicon import lexicon_table, match_words
+    from reviewlens.sources.files import read_lexicon_text
+    path = os.path.join(scratch_dir, "positive.txt")
+    with open(path, "w") as f:
+        f.write("fresh\nfresh\n Tasty\ntop-notch\n\nhot\n")
+    words = read_lexicon_text(spark, path, "positive")
+    assert sorted(r.word for r in lexicon_table(words).collect()) == ["", " Tasty", "fresh", "hot", "top-notch"]
+    assert "" not in {r.word for r in match_words(words).collect()}
+
+
+def test_index_publish_needs_the_connector(spark):
+    from reviewlens.sinks.index import connector_available, publish_to_index
+    docs = index_documents(spark.createDataFrame([(5.0, "Thai", 1.0)], SCHEMA), ["review_star", "category"])
+    if not connector_available(spark):
+        with pytest.raises(RuntimeError):
+            publish_to_index(docs, "text_length", "localhost")
