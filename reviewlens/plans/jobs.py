@@ -181,10 +181,12 @@ def incremental_length_refresh(spark: SparkSession, business: DataFrame, review:
                                      cleaned_length("text").alias("length"))
                 .join(catalog, "business_id").distinct()
                 .where(F.col("review_star").isNotNull()))
+        # A batch's delta and new state are a few rows per key; keep them for
+        # the writes below instead of recomputing them from the reviews.
         delta = rows.groupBy(*LENGTH_KEYS).agg(
             F.sum("length").cast("bigint").alias("d_sum"),
             F.count("length").alias("d_texts"),
-            F.count(F.lit(1)).alias("d_reviews"))
+            F.count(F.lit(1)).alias("d_reviews")).persist()
         # The state holds one row per key (star x cuisine), so each batch
         # writes it whole as one version; reads then touch a single version.
         prior = state.read(before=year)
@@ -196,12 +198,16 @@ def incremental_length_refresh(spark: SparkSession, business: DataFrame, review:
             (F.coalesce("length_sum", F.lit(0)) + F.coalesce("d_sum", F.lit(0))).cast("bigint").alias("length_sum"),
             (F.coalesce("texts", F.lit(0)) + F.coalesce("d_texts", F.lit(0))).cast("bigint").alias("texts"),
             (F.coalesce("reviews", F.lit(0)) + F.coalesce("d_reviews", F.lit(0))).cast("bigint").alias("reviews"))
-        state.replace(merged, version=year)
-        changed = state.read(before=year + 1).join(delta.select(*LENGTH_KEYS), LENGTH_KEYS, "left_semi")
+        merged = merged.persist()
+        state.replace(merged, version=year, keys_checked=True)
+        changed = merged.join(delta.select(*LENGTH_KEYS), LENGTH_KEYS, "left_semi")
         report = changed.select(*LENGTH_KEYS, F.when(F.col("texts") > 0, F.col("length_sum") / F.col("texts"))
                                 .cast("double").alias("average_text_length"))
-        published.upsert(report, version=year)
-        applied.upsert(spark.range(1).select(F.lit(year).alias("batch")), version=year)
+        published.upsert(report, version=year, keys_checked=True)
+        applied.upsert(spark.range(1).select(F.lit(year).alias("batch")), version=year,
+                       keys_checked=True)
+        merged.unpersist()
+        delta.unpersist()
     cached.unpersist()
     result = published.read()
     if result is None:

@@ -157,13 +157,14 @@ class KeyedResultSet:
         versions = self.committed_versions()
         return (versions[-1] + 1) if versions else 1
 
-    def _write(self, df: DataFrame, kind: str, version: int | None) -> int:
+    def _write(self, df: DataFrame, kind: str, version: int | None, keys_checked: bool = False) -> int:
         v = self._next_version() if version is None else version
         if self.is_committed(v):
             return v
         df = df.persist()
         try:
-            check_keys(df, self.keys)
+            if not keys_checked:
+                check_keys(df, self.keys)
             # Each attempt writes into its own folder, so a stopped attempt's
             # leftovers are never read and never need deleting.
             attempt = uuid.uuid4().hex[:12]
@@ -175,11 +176,15 @@ class KeyedResultSet:
                                json.dumps({"version": v, "kind": kind, "attempt": attempt}))
         return v
 
-    def replace(self, df: DataFrame, version: int | None = None) -> int:
-        """Make ``df`` the whole contents; returns the committed version."""
-        return self._write(df, "replace", version)
+    def replace(self, df: DataFrame, version: int | None = None, keys_checked: bool = False) -> int:
+        """Make ``df`` the whole contents; returns the committed version.
 
-    def upsert(self, batch: DataFrame, version: int | None = None) -> int:
+        ``keys_checked`` skips the key check for a batch whose keys are unique
+        and non-null by construction (the output of a grouping on them).
+        """
+        return self._write(df, "replace", version, keys_checked)
+
+    def upsert(self, batch: DataFrame, version: int | None = None, keys_checked: bool = False) -> int:
         """Insert new keys and replace the rows of matching keys, whole rows.
 
         Once more than ``max_deltas`` upserts sit on the latest full version,
@@ -188,7 +193,7 @@ class KeyedResultSet:
         callers that number versions themselves (e.g. by stream batch) call
         :meth:`compact` at a version number of their choice.
         """
-        v = self._write(batch, "upsert" if self.exists() else "replace", version)
+        v = self._write(batch, "upsert" if self.exists() else "replace", version, keys_checked)
         if version is None and len(self._live_versions()) > self.max_deltas + 1:
             self.compact()
         return v
