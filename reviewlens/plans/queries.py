@@ -37,41 +37,50 @@ LENGTH_KEYS = ["review_star", "category"]
 # --- catalogue ---------------------------------------------------------------
 
 def filter_states(spark: SparkSession, root: str) -> DataFrame:
+    """Businesses located in one of the 50 US states or DC (exact codes): business_id, state."""
     return cat.filter_states(Tables(spark, root).business()).select("business_id", "state")
 
 
 def filter_restaurants(spark: SparkSession, root: str) -> DataFrame:
+    """Businesses whose categories contain 'Restaurants' (case-sensitive): business_id, categories."""
     return cat.filter_restaurants(Tables(spark, root).business()).select("business_id", "categories")
 
 
 def tag_cuisine(spark: SparkSession, root: str) -> DataFrame:
+    """Every business with the first cuisine of the priority list found in its categories, or null."""
     return cat.tag_cuisine(Tables(spark, root).business()).select("business_id", "category")
 
 
 def restaurant_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """US restaurants with exactly one cuisine: business_id, name, city, state, avg_star, category."""
     return cat.restaurant_catalog(Tables(spark, root).business())
 
 
 def filter_cuisines(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue restaurants of the Thai, Korean, Vietnamese and Japanese cuisines."""
     catalog = cat.restaurant_catalog(Tables(spark, root).business())
     return cat.filter_cuisines(catalog, ["Thai", "Korean", "Vietnamese", "Japanese"]).select(
         "business_id", "category")
 
 
 def row_id_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue restaurants with a unique, non-consecutive 64-bit row id."""
     catalog = cat.restaurant_catalog(Tables(spark, root).business())
     return cat.with_row_id(catalog.select("business_id", "category"))
 
 
 def catalog_drop_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """How many business rows are kept in the catalogue, or dropped for state, not a restaurant, or no cuisine."""
     return cat.catalog_drop_reasons(Tables(spark, root).business())
 
 
 def state_cuisine_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue restaurants per (state, cuisine)."""
     return cat.state_cuisine_counts(cat.restaurant_catalog(Tables(spark, root).business()))
 
 
 def business_tag_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """One clean row per distinct (business, category tag)."""
     return cat.business_tags(Tables(spark, root).business())
 
 
@@ -92,57 +101,68 @@ def topic_counts(spark: SparkSession, root: str) -> DataFrame:
 # --- reviews and text --------------------------------------------------------
 
 def rating_polarity_query(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct review's rating polarity for the word reports (three stars is neither)."""
     r = rev.distinct_reviews(Tables(spark, root).review().select("review_id", "stars"))
     return r.select("review_id", "stars", rating_polarity("stars").alias("polarity"))
 
 
 def rating_label_query(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct review's training label: 1 for three stars or more, else 0."""
     r = rev.distinct_reviews(Tables(spark, root).review().select("review_id", "stars"))
     return r.where(F.col("stars").isNotNull()).select(
         "review_id", rating_label("stars").alias("label"))
 
 
 def clean_text(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct review's text with symbols deleted, and the cleaned length."""
     r = rev.distinct_reviews(Tables(spark, root).review().select("review_id", "text"))
     return r.select("review_id", strip_symbols("text").alias("cleaned_text"),
                     cleaned_length("text").alias("cleaned_length"))
 
 
 def normalize_text(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct review's text lower-cased, then with symbols deleted."""
     r = rev.distinct_reviews(Tables(spark, root).review().select("review_id", "text"))
     return r.select("review_id", normalize("text").alias("normalized_text"))
 
 
 def drop_negated_query(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct review's normalised text without 'not <word>' phrases."""
     r = rev.distinct_reviews(Tables(spark, root).review().select("review_id", "text"))
     return r.select("review_id", drop_negated(normalize("text")).alias("text_without_not"))
 
 
 def review_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """The word-report tokens of each distinct review, with their positions."""
     toks = lex.review_tokens(Tables(spark, root).review())
     return toks.select("review_id", F.col("position").cast("int"), "token")
 
 
 def review_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews delivered more than once, with their number of copies."""
     return rev.review_duplicates(Tables(spark, root).review())
 
 
 def orphan_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews naming an unknown business, counted per business_id."""
     t = Tables(spark, root)
     return rev.orphan_reviews(t.business(), t.review())
 
 
 def review_count_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each business's listed review count against the distinct reviews delivered for it."""
     t = Tables(spark, root)
     return rev.review_count_check(t.business(), t.review())
 
 
 def review_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Preview: the ten first distinct reviews in review_id order."""
     r = Tables(spark, root).review().select("review_id", "business_id", "stars", "text")
     return rev.review_sample(r, 10)
 
 
 def restaurant_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct reviews of catalogue restaurants with the cuisine and mean rating of the restaurant."""
     t = Tables(spark, root)
     return rev.restaurant_reviews(t.business(), t.review())
 
@@ -159,56 +179,67 @@ def length_by_star_cuisine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def length_by_star(spark: SparkSession, root: str) -> DataFrame:
+    """Average cleaned review length per star rating over all cuisines (a mean over reviews)."""
     t = Tables(spark, root)
     return rep.length_by_star(t.business(), t.review())
 
 
 def length_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews per star rating and 100-character bucket of cleaned length."""
     t = Tables(spark, root)
     return rep.length_histogram(t.business(), t.review())
 
 
 def monthly_review_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC month and cuisine: reviews, mean stars and mean cleaned length."""
     t = Tables(spark, root)
     return rep.monthly_review_volume(t.business(), t.review())
 
 
 def cuisine_polarity_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per cuisine, the shares of reviews that are positive, negative or neither by stars."""
     t = Tables(spark, root)
     return rep.cuisine_polarity_share(t.business(), t.review())
 
 
 def cuisine_star_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per cuisine: restaurants, reviews, mean review stars and mean restaurant rating."""
     t = Tables(spark, root)
     return rep.cuisine_star_summary(t.business(), t.review())
 
 
 def top_restaurants_by_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 catalogue restaurants with the most distinct reviews, ranked."""
     t = Tables(spark, root)
     return rep.top_restaurants_by_reviews(t.business(), t.review())
 
 
 def avg_star_vs_review_star(spark: SparkSession, root: str) -> DataFrame:
+    """Per restaurant, its published mean rating against the mean of its review stars."""
     t = Tables(spark, root)
     return rep.avg_star_vs_review_star(t.business(), t.review())
 
 
 def approx_distinct_reviewers_by_cuisine(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct review authors per cuisine (HyperLogLog, about 1% error)."""
     t = Tables(spark, root)
     return rep.approx_distinct_reviewers_by_cuisine(t.business(), t.review())
 
 
 def approx_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median and 90th percentile of cleaned review length per cuisine."""
     t = Tables(spark, root)
     return rep.approx_length_quantiles(t.business(), t.review())
 
 
 def reviewer_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per author of restaurant reviews: reviews, mean stars, cuisines, first and last review."""
     t = Tables(spark, root)
     return rep.reviewer_activity(t.business(), t.review())
 
 
 def review_vote_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """The five most useful-voted restaurant reviews per cuisine."""
     t = Tables(spark, root)
     return rep.review_vote_leaders(t.business(), t.review())
 
@@ -216,20 +247,24 @@ def review_vote_leaders(spark: SparkSession, root: str) -> DataFrame:
 # --- lexicon and word reports ------------------------------------------------
 
 def scan_lexicon(spark: SparkSession, root: str) -> DataFrame:
+    """The sentiment word lists as distinct (polarity, word) pairs, words exactly as given."""
     return lex.lexicon_table(Tables(spark, root).lexicon())
 
 
 def lexicon_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of rated restaurant reviews found in the word list of the review's own polarity."""
     t = Tables(spark, root)
     return lex.lexicon_hits(t.business(), t.review(), t.lexicon())
 
 
 def sentiment_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each lexicon word per polarity in rated restaurant reviews."""
     t = Tables(spark, root)
     return lex.sentiment_word_counts(t.business(), t.review(), t.lexicon())
 
 
 def specific_words(spark: SparkSession, root: str) -> DataFrame:
+    """Lexicon word counts per polarity without the generic praise and complaint words."""
     t = Tables(spark, root)
     return lex.specific_words(t.business(), t.review(), t.lexicon())
 
@@ -253,41 +288,48 @@ def top_negative_words(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_words_normalized_lexicon(spark: SparkSession, root: str) -> DataFrame:
+    """Top 20 praise words when lexicon entries are cleaned like the text."""
     t = Tables(spark, root)
     words = lex.normalized_match_words(t.lexicon())
     return lex.top_polarity_words(t.business(), t.review(), t.lexicon(), POSITIVE, words=words)
 
 
 def top_words_whitespace_split(spark: SparkSession, root: str) -> DataFrame:
+    """Top 20 praise words when tokens split at any whitespace run."""
     t = Tables(spark, root)
     return lex.top_polarity_words(t.business(), t.review(), t.lexicon(), POSITIVE,
                                   tokenizer=lex.whitespace_tokens)
 
 
 def top_words_word_boundary(spark: SparkSession, root: str) -> DataFrame:
+    """Top 20 complaint words when negation removal needs a whole-word 'not'."""
     t = Tables(spark, root)
     return lex.top_polarity_words(t.business(), t.review(), t.lexicon(), NEGATIVE,
                                   tokenizer=lex.whole_word_negation_tokens)
 
 
 def top_words_by_cuisine(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent specific words per cuisine and polarity, ranked."""
     t = Tables(spark, root)
     return lex.top_words_by_cuisine(t.business(), t.review(), t.lexicon())
 
 
 def yearly_top_words(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent specific words per UTC review year and polarity, ranked."""
     t = Tables(spark, root)
     out = lex.yearly_top_words(t.business(), t.review(), t.lexicon())
     return out.select(F.col("year").cast("int"), "polarity", F.col("rank").cast("int"), "word", "count")
 
 
 def review_lexicon_score(spark: SparkSession, root: str) -> DataFrame:
+    """Per restaurant review: praise hits, complaint hits, their difference, and agreement with the stars."""
     t = Tables(spark, root)
     return lex.review_lexicon_score(t.business(), t.review(), t.lexicon()).select(
         "review_id", "review_star", "positive_hits", "negative_hits", "score", "agrees")
 
 
 def star_mismatch_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Restaurant reviews whose lexicon score contradicts their star rating, with text."""
     t = Tables(spark, root)
     scored = lex.review_lexicon_score(t.business(), t.review(), t.lexicon())
     mismatched = scored.where(F.col("agrees") == F.lit(False)).select("review_id", "category",
@@ -298,6 +340,7 @@ def star_mismatch_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def restaurant_sentiment_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per restaurant: summed praise and complaint hits, net score and net score per review."""
     t = Tables(spark, root)
     scored = lex.review_lexicon_score(t.business(), t.review(), t.lexicon())
     agg = scored.groupBy("business_id").agg(
@@ -310,6 +353,7 @@ def restaurant_sentiment_balance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lexicon_hits_by_star(spark: SparkSession, root: str) -> DataFrame:
+    """Praise and complaint hits summed per review star rating."""
     t = Tables(spark, root)
     scored = lex.review_lexicon_score(t.business(), t.review(), t.lexicon())
     return scored.groupBy("review_star").agg(
@@ -319,16 +363,19 @@ def lexicon_hits_by_star(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lexicon_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per polarity: distinct lexicon entries, entries able to match a token, entries found in reviews."""
     t = Tables(spark, root)
     return lex.lexicon_coverage(t.business(), t.review(), t.lexicon())
 
 
 def negated_praise_words(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 praise words most often negated ('not <word>') in negative restaurant reviews."""
     t = Tables(spark, root)
     return lex.negated_praise_words(t.business(), t.review(), t.lexicon())
 
 
 def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated top-20 praise-word counts from fixed-size sketches per word."""
     t = Tables(spark, root)
     return lex.approx_top_words(t.business(), t.review(), t.lexicon())
 
@@ -380,6 +427,7 @@ def sink_index_documents(spark: SparkSession, root: str) -> DataFrame:
 # --- ingest ------------------------------------------------------------------
 
 def business_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Business records landed by cleaned state (partitioned folder), the rest quarantined."""
     folder = job_dir(spark, "business_ingest", root)
     out = ingest.ingest_businesses(spark, Tables(spark, root).business(),
                                    f"{folder}/landed", f"{folder}/quarantine")
@@ -387,6 +435,7 @@ def business_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct valid review records landed by UTC year (partitioned folder), the rest quarantined."""
     folder = job_dir(spark, "review_ingest", root)
     out = ingest.ingest_reviews(spark, Tables(spark, root).review(),
                                 f"{folder}/landed", f"{folder}/quarantine")
@@ -394,6 +443,7 @@ def review_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Review records the ingest rejects, with the first failing reason."""
     folder = job_dir(spark, "review_ingest", root)
     out = ingest.ingest_reviews(spark, Tables(spark, root).review(),
                                 f"{folder}/landed", f"{folder}/quarantine")
@@ -403,16 +453,19 @@ def review_quarantine(spark: SparkSession, root: str) -> DataFrame:
 # --- classifier --------------------------------------------------------------
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
+    """Each labelled review's deterministic half: train or test, from an MD5 of the seeded id."""
     return ml.split_reviews(Tables(spark, root).review()).select("review_id", "label", "split")
 
 
 def ml_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """The classifier's tokens: raw text lower-cased and split at each whitespace character."""
     r = rev.distinct_reviews(Tables(spark, root).review().select("review_id", "text"))
     toks = ml.tokenizer().transform(r.where(F.col("text").isNotNull()))
     return toks.select("review_id", F.col(ml.WORDS).alias("tokens"))
 
 
 def ml_stopwords(spark: SparkSession, root: str) -> DataFrame:
+    """The classifier's tokens without standard English stop words."""
     r = rev.distinct_reviews(Tables(spark, root).review().select("review_id", "text"))
     toks = ml.tokenizer().transform(r.where(F.col("text").isNotNull()))
     return ml.stop_words_remover().transform(toks).select(
@@ -420,6 +473,7 @@ def ml_stopwords(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ml_term_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Per review: number of classifier tokens and of distinct hash buckets they fall in."""
     r = rev.distinct_reviews(Tables(spark, root).review().select("review_id", "text"))
     toks = ml.tokenizer().transform(r.where(F.col("text").isNotNull()))
     tf = ml.hashing_tf(ml.WORDS).transform(toks)
@@ -428,6 +482,7 @@ def ml_term_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ml_tfidf(spark: SparkSession, root: str) -> DataFrame:
+    """Per labelled review: sum of TF-IDF weights, with IDF fitted on the training half."""
     rows = ml.split_reviews(Tables(spark, root).review())
     tf = ml.hashing_tf(ml.WORDS).transform(ml.tokenizer().transform(rows))
     idf = IDF(inputCol=ml.TERM_COUNTS, outputCol=ml.FEATURES, minDocFreq=0).fit(
@@ -441,6 +496,7 @@ def _model_path(spark: SparkSession, root: str) -> str:
 
 
 def train_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train the classifier on the training half, save it where scoring loads it, report rows and held-out accuracy."""
     return jobs.train_sentiment(spark, f"{root.rstrip('/')}/review.parquet", _model_path(spark, root))
 
 
@@ -451,20 +507,24 @@ def _fitted(spark: SparkSession, root: str):
 
 
 def sentiment_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """The classifier fitted on the training half, predicting the test half."""
     rows, model = _fitted(spark, root)
     test = rows.where(F.col("split") == "test")
     return ml.predict(model, test).select("review_id", "label", "prediction")
 
 
 def sentiment_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accuracy of the classifier over the test half."""
     return ml.accuracy(sentiment_predictions(spark, root))
 
 
 def sentiment_confusion(spark: SparkSession, root: str) -> DataFrame:
+    """Test rows per (label, prediction) of the classifier."""
     return ml.confusion(sentiment_predictions(spark, root))
 
 
 def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions of the fitted model and of the same model saved and loaded back."""
     rows, model = _fitted(spark, root)
     path = job_dir(spark, "models/roundtrip", root)
     ml.save_model(model, path)
@@ -491,6 +551,7 @@ def sentiment_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sentiment_by_cuisine(spark: SparkSession, root: str) -> DataFrame:
+    """Per cuisine, the share of restaurant reviews predicted positive beside the share with three stars or more."""
     t = Tables(spark, root)
     _, model = _fitted(spark, root)
     rows = rev.restaurant_review_rows(t.business(), t.review(),
@@ -503,6 +564,7 @@ def sentiment_by_cuisine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def comment_sentiment_by_business(spark: SparkSession, root: str) -> DataFrame:
+    """Per business, distinct comments and the share the saved model scores positive."""
     scored = sentiment_score(spark, root)
     comments = rev.distinct_reviews(Tables(spark, root).comments(), "comment_id").select(
         "comment_id", "business_id")
@@ -530,6 +592,7 @@ def comment_channel_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def comment_volume_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct comments per UTC day and channel."""
     c = Tables(spark, root).comments()
     return (c.select(utc_date("received_at").alias("day"), "channel", "comment_id")
             .groupBy("day", "channel").agg(F.count_distinct("comment_id").alias("comments")))
@@ -538,6 +601,7 @@ def comment_volume_by_day(spark: SparkSession, root: str) -> DataFrame:
 # --- whole jobs --------------------------------------------------------------
 
 def review_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    """The whole batch job: publish the length report (upsert) and both top-word reports (replace); returns the published rows."""
     r = root.rstrip("/")
     return jobs.review_reports(spark, f"{r}/business.parquet", f"{r}/review.parquet",
                                f"{r}/lexicon.parquet", job_dir(spark, "review_reports", root),
@@ -545,6 +609,7 @@ def review_reports_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_length_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The length report refreshed batch by batch (one per UTC year), keeping running sums per key."""
     t = Tables(spark, root)
     return jobs.incremental_length_refresh(spark, t.business(), t.review(),
                                            job_dir(spark, "incremental_length", root))
@@ -561,6 +626,7 @@ def _stream_dirs(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
 
 
 def streaming_length_report(spark: SparkSession, root: str) -> DataFrame:
+    """The length report maintained by a stream over the review file."""
     t = Tables(spark, root)
     out, ck = _stream_dirs(spark, root, "length_report")
     return streams.run_length_report(spark, streams.review_stream(spark, f"{t.root}/review.parquet"),
@@ -568,6 +634,7 @@ def streaming_length_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Lexicon word counts maintained by a stream over the review file."""
     t = Tables(spark, root)
     out, ck = _stream_dirs(spark, root, "word_counts")
     return streams.run_word_counts(spark, streams.review_stream(spark, f"{t.root}/review.parquet"),
@@ -575,6 +642,7 @@ def streaming_word_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_comment_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Each comment once, from a stream over the comment file."""
     t = Tables(spark, root)
     out, ck = _stream_dirs(spark, root, "comment_dedup")
     return streams.run_comment_dedup(
@@ -582,6 +650,7 @@ def streaming_comment_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_comment_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Each comment scored once with the saved model, from a stream over the comment file."""
     t = Tables(spark, root)
     out, ck = _stream_dirs(spark, root, "comment_scoring")
     model = _saved_model(spark, root)
@@ -590,6 +659,7 @@ def streaming_comment_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 
 def windowed_comment_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct comments per hour window and channel, emitted once a window closes."""
     t = Tables(spark, root)
     out, ck = _stream_dirs(spark, root, "windowed_comment_counts")
     return streams.run_windowed_comment_counts(
@@ -597,6 +667,7 @@ def windowed_comment_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_review_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The review table rebuilt by upserting each stream batch by review_id."""
     t = Tables(spark, root)
     out, ck = _stream_dirs(spark, root, "review_upsert")
     return streams.run_review_upsert(
