@@ -161,17 +161,20 @@ class KeyedResultSet:
         v = self._next_version() if version is None else version
         if self.is_committed(v):
             return v
-        df = df.persist()
-        try:
-            if not keys_checked:
-                check_keys(df, self.keys)
-            # Each attempt writes into its own folder, so a stopped attempt's
-            # leftovers are never read and never need deleting.
-            attempt = uuid.uuid4().hex[:12]
-            target = f"{self._data(v)}/attempt={attempt}"
+        # Each attempt writes into its own folder, so a stopped attempt's
+        # leftovers are never read and never need deleting.
+        attempt = uuid.uuid4().hex[:12]
+        target = f"{self._data(v)}/attempt={attempt}"
+        if keys_checked:
             df.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(target)
-        finally:
-            df.unpersist()
+        else:
+            # The check and the write read the batch once: keep it meanwhile.
+            df = df.persist()
+            try:
+                check_keys(df, self.keys)
+                df.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(target)
+            finally:
+                df.unpersist()
         self._files.write_text(self._marker(v, kind, attempt),
                                json.dumps({"version": v, "kind": kind, "attempt": attempt}))
         return v

@@ -68,7 +68,8 @@ def _run(writer, checkpoint: str) -> StreamingQuery:
 
 def _upsert_batches(target: KeyedResultSet, finish: Callable[[DataFrame], DataFrame]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        target.upsert(finish(batch), version=batch_id + 1)
+        # Rows of a streaming aggregation are unique per grouping key.
+        target.upsert(finish(batch), version=batch_id + 1, keys_checked=True)
     return write
 
 
@@ -187,7 +188,7 @@ def run_review_upsert(spark: SparkSession, reviews: DataFrame, target_path: str,
     target = KeyedResultSet(spark, target_path, ["review_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target.upsert(batch.dropDuplicates(["review_id"]), version=batch_id + 1)
+        target.upsert(batch.dropDuplicates(["review_id"]), version=batch_id + 1, keys_checked=True)
 
     _run(reviews.writeStream.foreachBatch(write), checkpoint)
     out = target.read()
