@@ -123,9 +123,8 @@ def avg_star_vs_review_star(business: DataFrame, review: DataFrame) -> DataFrame
     """Per restaurant: published mean rating against the mean of its review stars."""
     rows = restaurant_review_rows(business, review, [F.col("stars").alias("review_star")])
     return (rows.where(F.col("review_star").isNotNull())
-            .groupBy("business_id")
-            .agg(F.first("avg_star").alias("avg_star"),
-                 F.count(F.lit(1)).alias("rated_reviews"),
+            .groupBy("business_id", "avg_star")
+            .agg(F.count(F.lit(1)).alias("rated_reviews"),
                  F.avg("review_star").alias("mean_review_star"))
             .withColumn("difference", F.col("avg_star") - F.col("mean_review_star")))
 

@@ -343,8 +343,9 @@ def restaurant_sentiment_balance(spark: SparkSession, root: str) -> DataFrame:
     """Per restaurant: summed praise and complaint hits, net score and net score per review."""
     t = Tables(spark, root)
     scored = lex.review_lexicon_score(t.business(), t.review(), t.lexicon())
-    agg = scored.groupBy("business_id").agg(
-        F.first("category").alias("category"),
+    # A restaurant has one cuisine, so grouping by both keeps one row per
+    # restaurant and stays a hash aggregate.
+    agg = scored.groupBy("business_id", "category").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.sum("positive_hits").alias("positive_hits"),
         F.sum("negative_hits").alias("negative_hits"),
