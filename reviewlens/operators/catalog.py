@@ -76,3 +76,35 @@ def catalog_drop_reasons(business: DataFrame, states: Sequence[str] = US_STATES,
 def state_cuisine_counts(catalog: DataFrame) -> DataFrame:
     """Catalogue restaurants per (state, category)."""
     return catalog.groupBy("state", "category").agg(F.count(F.lit(1)).alias("restaurants"))
+
+
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+
+
+def opening_days(catalog_with_hours: DataFrame) -> DataFrame:
+    """One row per (business, weekday) with opening hours listed for that day."""
+    pairs = F.array(*[F.struct(F.lit(d).alias("weekday"), F.col(f"hours.{d}").alias("open"))
+                      for d in WEEKDAYS])
+    return (catalog_with_hours.select("business_id", "state", F.explode(pairs).alias("d"))
+            .where(F.col("d.open").isNotNull())
+            .select("business_id", "state", F.col("d.weekday").alias("weekday")))
+
+
+def hours_coverage(business: DataFrame) -> DataFrame:
+    """Per state and weekday: catalogue restaurants, and how many list hours that day.
+
+    Restaurants without any hours count in ``restaurants`` but never as open.
+    """
+    # The catalogue rule applied to the business rows themselves, keeping the
+    # hours struct: one scan, no self-join.
+    with_hours = (tag_cuisine(filter_restaurants(filter_states(business)))
+                  .where(F.col("category").isNotNull())
+                  .select("business_id", "state", "hours"))
+    per_state = with_hours.groupBy("state").agg(F.count(F.lit(1)).alias("restaurants"))
+    days = F.explode(F.array(*[F.lit(d) for d in WEEKDAYS])).alias("weekday")
+    grid = per_state.select("state", "restaurants", days)
+    open_counts = opening_days(with_hours).groupBy("state", "weekday").agg(
+        F.count(F.lit(1)).alias("open"))
+    out = grid.join(open_counts, ["state", "weekday"], "left")
+    return out.select("state", "weekday", "restaurants",
+                      F.coalesce("open", F.lit(0).cast("bigint")).alias("open"))

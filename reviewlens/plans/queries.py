@@ -84,6 +84,11 @@ def business_tag_catalog(spark: SparkSession, root: str) -> DataFrame:
     return cat.business_tags(Tables(spark, root).business())
 
 
+def business_hours_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per state and weekday: catalogue restaurants and how many list opening hours that day."""
+    return cat.hours_coverage(Tables(spark, root).business())
+
+
 def topic_counts(spark: SparkSession, root: str) -> DataFrame:
     """Category tags ranked by the distinct reviews of the businesses carrying them.
 

@@ -439,3 +439,17 @@ SELECT category, CAST(rank AS INTEGER) AS rank, review_id, business_id, useful F
            row_number() OVER (PARTITION BY r.category ORDER BY d.useful DESC, r.review_id) AS rank
     FROM restaurant_reviews r JOIN distinct_reviews d USING (review_id)
 ) WHERE rank <= 5"""
+
+BUSINESS_HOURS_COVERAGE_SQL = f"""WITH {CATALOG_CTE},
+days AS (SELECT unnest(['monday', 'tuesday', 'wednesday', 'thursday', 'friday', 'saturday',
+                        'sunday']) AS weekday),
+hours AS (
+    SELECT c.business_id, c.state, d.weekday,
+           CASE d.weekday WHEN 'monday' THEN b.hours.monday WHEN 'tuesday' THEN b.hours.tuesday
+                WHEN 'wednesday' THEN b.hours.wednesday WHEN 'thursday' THEN b.hours.thursday
+                WHEN 'friday' THEN b.hours.friday WHEN 'saturday' THEN b.hours.saturday
+                ELSE b.hours.sunday END AS open_hours
+    FROM catalog c JOIN business b USING (business_id) CROSS JOIN days d
+)
+SELECT state, weekday, count(*) AS restaurants, count(open_hours) AS open
+FROM hours GROUP BY state, weekday"""
