@@ -19,6 +19,7 @@ from reviewlens.functions.calendar import utc_year
 from reviewlens.functions.ratings import NEGATIVE, POSITIVE, rating_polarity
 from reviewlens.functions.text import (
     drop_negated, negated_words, normalize, space_split, strip_symbols, whitespace_split,
+    word_tokens,
 )
 from reviewlens.operators.reviews import catalog_side, distinct_reviews, restaurant_review_rows
 from reviewlens.operators.sizing import broadcast_if_bounded
@@ -44,7 +45,7 @@ Tokenizer = Callable[[Column], Column]
 
 def default_tokens(text: Column) -> Column:
     """Normalise, drop ``not <word>`` phrases, split on single spaces."""
-    return space_split(drop_negated(normalize(text)))
+    return word_tokens(text)
 
 
 def whole_word_negation_tokens(text: Column) -> Column:

@@ -36,13 +36,6 @@ from reviewlens.sources.files import read_json_lines
 
 LENGTH_KEYS = ["review_star", "category"]
 TRAINING_SCHEMA = "train_rows bigint, test_rows bigint, accuracy double"
-REPORT_SCHEMA = T.StructType([
-    T.StructField("report", T.StringType()),
-    T.StructField("review_star", T.DoubleType()),
-    T.StructField("category", T.StringType()),
-    T.StructField("word", T.StringType()),
-    T.StructField("value", T.DoubleType()),
-])
 
 
 def read_input(spark: SparkSession, path: str, schema: T.StructType, input_format: str) -> DataFrame:

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from reviewlens.operators import sentiment as ml
-from reviewlens.schemas import COMMENTS, REVIEW
+from reviewlens.schemas import COMMENTS
 from reviewlens.sources.tables import Tables
 from reviewlens.streaming import streams
 from tests.compare import spark_rows
