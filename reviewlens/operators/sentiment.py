@@ -129,21 +129,26 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-@F.udf(T.LongType())
 def _active_buckets(v):
     return None if v is None else int(v.numNonzeros())
 
 
-@F.udf(T.DoubleType())
 def _vector_sum(v):
     return None if v is None else float(v.values.sum())
 
 
+# Arrow-batched Python UDFs: MLlib vectors reach Python through Arrow, which
+# pandas UDFs cannot take as input. Used only by the feature-inspection
+# reports, never by training or scoring.
+_active_buckets_udf = F.udf(_active_buckets, T.LongType(), useArrow=True)
+_vector_sum_udf = F.udf(_vector_sum, T.DoubleType(), useArrow=True)
+
+
 def vector_nonzeros(c: Column) -> Column:
     """Number of non-zero entries of an ML vector column."""
-    return _active_buckets(c)
+    return _active_buckets_udf(c)
 
 
 def vector_sum(c: Column) -> Column:
     """Sum of the entries of an ML vector column."""
-    return _vector_sum(c)
+    return _vector_sum_udf(c)
