@@ -60,8 +60,12 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, inputs: str) -> str:
     """A stable working folder for ``job`` over the inputs at ``inputs``.
 
-    The same job over the same inputs always gets the same folder, so a rerun
-    finds what an earlier run published and continues from it.
+    The same job over the same inputs, run by the same package version,
+    always gets the same folder, so a rerun finds what an earlier run
+    published (and stream checkpoints) and continues from it. Another package
+    version gets its own folder: checkpoints and published sets of older plans
+    are never resumed by newer ones.
     """
+    from reviewlens import __version__
     tag = hashlib.sha1(inputs.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark)}/reviewlens/{tag}/{job}"
+    return f"{shared_dir(spark)}/reviewlens/v{__version__}/{tag}/{job}"
