@@ -106,3 +106,9 @@ def read_lexicon_text(spark: SparkSession, path: str, polarity: str) -> DataFram
     """A word-per-line file as ``(word, polarity)``; lines are kept as read."""
     return spark.read.text(path).select(F.col("value").alias("word"),
                                         F.lit(polarity).alias("polarity"))
+
+
+def text_table(spark: SparkSession, texts: list[str | None], column: str = "text") -> DataFrame:
+    """A one-column table of texts to score (nulls allowed), with a fixed schema."""
+    schema = T.StructType([T.StructField(column, T.StringType(), True)])
+    return spark.createDataFrame([(t,) for t in texts], schema)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import sentiment as ml
 from reviewlens.schemas import COMMENTS
+from reviewlens.sources.files import text_table
 from reviewlens.sources.tables import Tables
 from reviewlens.streaming import streams
 from tests.compare import spark_rows
@@ -40,7 +41,7 @@ def test_model_beats_majority_and_survives_a_round_trip(spark, scratch_dir):
     again = ml.predict(ml.load_model(path), test)
     assert spark_rows(preds.select("review_id", "prediction")) == spark_rows(again.select("review_id", "prediction"))
     # Texts made up for the test: null text gets no prediction, blank text gets one.
-    probe = spark.createDataFrame([("I love this product!",), (None,), ("",), ("   ",)], "text string")
+    probe = text_table(spark, ["I love this product!", None, "", "   "])
     got = [r.prediction for r in ml.predict(model, probe).collect()]
     assert got[1] is None and all(p in (0.0, 1.0) for i, p in enumerate(got) if i != 1)
 
