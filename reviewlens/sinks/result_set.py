@@ -129,6 +129,10 @@ class KeyedResultSet:
         start = bases[-1] if bases else (live[0] if live else None)
         return [v for v in live if start is not None and v >= start]
 
+    def live_version_count(self) -> int:
+        """Versions a read merges: the latest full version and the upserts after it."""
+        return len(self._live_versions())
+
     # -- reading --------------------------------------------------------
     def exists(self) -> bool:
         return bool(self._live_versions())

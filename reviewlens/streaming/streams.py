@@ -5,8 +5,8 @@ stopped job restarts where it left off without losing or double-counting
 rows. Re-delivered copies are dropped with keyed de-duplication state (a
 copy may arrive in a later batch than its original, and no row is dropped
 for arriving late). Aggregated reports emit only changed keys per batch
-(update mode) and upsert them into a keyed result set, using the batch id as
-the version so that a replayed batch changes nothing.
+(update mode) and upsert them into a keyed result set, numbering versions by
+batch id so that a replayed batch changes nothing.
 
 For large state, run with the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``).
@@ -66,10 +66,23 @@ def _run(writer, checkpoint: str) -> StreamingQuery:
     return query
 
 
+def upsert_batch(target: KeyedResultSet, rows: DataFrame, batch_id: int) -> None:
+    """Upsert one stream batch, idempotently, keeping reads bounded.
+
+    Batch ``b`` is version ``2(b+1)``; when too many upserts have piled up,
+    the compaction after it is version ``2(b+1)+1``. A replayed batch finds
+    both numbers committed and changes nothing, and numbers never collide.
+    """
+    version = 2 * (batch_id + 1)
+    target.upsert(rows, version=version, keys_checked=True)
+    if target.live_version_count() > target.max_deltas + 1:
+        target.compact(version=version + 1)
+
+
 def _upsert_batches(target: KeyedResultSet, finish: Callable[[DataFrame], DataFrame]):
     def write(batch: DataFrame, batch_id: int) -> None:
         # Rows of a streaming aggregation are unique per grouping key.
-        target.upsert(finish(batch), version=batch_id + 1, keys_checked=True)
+        upsert_batch(target, finish(batch), batch_id)
     return write
 
 
@@ -188,7 +201,7 @@ def run_review_upsert(spark: SparkSession, reviews: DataFrame, target_path: str,
     target = KeyedResultSet(spark, target_path, ["review_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target.upsert(batch.dropDuplicates(["review_id"]), version=batch_id + 1, keys_checked=True)
+        upsert_batch(target, batch.dropDuplicates(["review_id"]), batch_id)
 
     _run(reviews.writeStream.foreachBatch(write), checkpoint)
     out = target.read()

@@ -130,7 +130,6 @@ def test_review_upsert_stream_replays_change_nothing(spark, scratch_dir):
     want = spark_rows(review.distinct())
     assert spark_rows(got) == want
     from reviewlens.sinks.result_set import KeyedResultSet
-    versions = KeyedResultSet(spark, target, ["review_id"]).committed_versions()
     # Replaying an applied batch (same batch id) is a no-op.
-    KeyedResultSet(spark, target, ["review_id"]).upsert(review.limit(3), version=versions[-1])
+    streams.upsert_batch(KeyedResultSet(spark, target, ["review_id"]), review.limit(3), 0)
     assert spark_rows(KeyedResultSet(spark, target, ["review_id"]).read()) == want

@@ -24,3 +24,16 @@ def test_caller_numbered_versions_are_not_compacted(spark, scratch_dir):
         target.upsert(spark.createDataFrame([(f"w{batch}", batch)], SCHEMA), version=batch + 1)
     assert target.committed_versions() == [1, 2, 3, 4]
     assert len(target.read().collect()) == 4
+
+
+def test_stream_batches_compact_without_collisions(spark, scratch_dir):
+    from reviewlens.streaming.streams import upsert_batch
+    target = KeyedResultSet(spark, os.path.join(scratch_dir, "s"), ["word"], max_deltas=2)
+    for batch in range(7):
+        upsert_batch(target, spark.createDataFrame([(f"w{batch}", batch), ("shared", batch)], SCHEMA), batch)
+    # Replays of any batch change nothing.
+    for batch in range(7):
+        upsert_batch(target, spark.createDataFrame([("bogus", -1)], SCHEMA), batch)
+    got = dict(tuple(r) for r in target.read().collect())
+    assert got == {**{f"w{i}": i for i in range(7)}, "shared": 6}
+    assert target.live_version_count() <= 3
