@@ -149,14 +149,14 @@ def incremental_length_refresh(spark: SparkSession, business: DataFrame, review:
                                state_dir: str) -> DataFrame:
     """Refresh the length report batch by batch (one batch per UTC year of date).
 
-    Keeps per-key running sums and counts in a keyed state set, records each
-    applied batch, and upserts only the report rows a batch changed. A batch
-    already applied is skipped; a batch interrupted part-way is recomputed
-    from the state as it was before that batch, so nothing counts twice.
+    Keeps per-key running sums and counts in a keyed state set and upserts
+    only the report rows a batch changed. The published set's commit markers,
+    numbered by batch, record which batches were applied: a batch already
+    applied is skipped, and a batch interrupted part-way is recomputed from
+    the state as it was before that batch, so nothing counts twice.
     """
     root = state_dir.rstrip("/")
     state = KeyedResultSet(spark, f"{root}/state", LENGTH_KEYS)
-    applied = KeyedResultSet(spark, f"{root}/applied", ["batch"])
     published = KeyedResultSet(spark, f"{root}/published", LENGTH_KEYS)
 
     # One row per year present: a tiny aggregate.
@@ -166,7 +166,7 @@ def incremental_length_refresh(spark: SparkSession, business: DataFrame, review:
     cached = restaurant_catalog(business).select("business_id", "avg_star", "category").persist()
     catalog, _ = broadcast_if_bounded(cached)
     for year in years:
-        if applied.is_committed(year):
+        if published.is_committed(year):
             continue
         start, end = _year_bounds(year)
         batch_reviews = review.where((F.col("date") >= start) & (F.col("date") < end))
@@ -197,8 +197,6 @@ def incremental_length_refresh(spark: SparkSession, business: DataFrame, review:
         report = changed.select(*LENGTH_KEYS, F.when(F.col("texts") > 0, F.col("length_sum") / F.col("texts"))
                                 .cast("double").alias("average_text_length"))
         published.upsert(report, version=year, keys_checked=True)
-        applied.upsert(spark.range(1).select(F.lit(year).alias("batch")), version=year,
-                       keys_checked=True)
         merged.unpersist()
         delta.unpersist()
     cached.unpersist()

@@ -40,3 +40,23 @@ def test_train_then_score_jobs(spark, scratch_dir):
     scored = jobs.score_comments(spark, model, f"{folder}/comments.parquet", scored_path)
     n = duck(folder).execute("SELECT count(DISTINCT comment_id) FROM comments").fetchall()[0][0]
     assert scored.count() == n
+
+
+def test_incremental_refresh_continues_from_earlier_runs(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from reviewlens.operators.reports import length_by_star_cuisine
+    from tests.compare import spark_rows
+    folder = data_dir("odd")
+    t = Tables(spark, folder)
+    review = t.review()
+    state = os.path.join(scratch_dir, "state")
+    cutoff = F.lit("2015-01-01 00:00:00+00:00").cast("timestamp")
+    # Earlier days: only reviews before 2015 had arrived.
+    early = jobs.incremental_length_refresh(spark, t.business(), review.where(F.col("date") < cutoff), state)
+    assert spark_rows(early) == spark_rows(length_by_star_cuisine(t.business(), review.where(F.col("date") < cutoff)))
+    # Later: everything has arrived; only the new years are processed.
+    full = jobs.incremental_length_refresh(spark, t.business(), review, state)
+    assert spark_rows(full) == spark_rows(length_by_star_cuisine(t.business(), review))
+    again = jobs.incremental_length_refresh(spark, t.business(), review, state)
+    assert spark_rows(again) == spark_rows(full)
