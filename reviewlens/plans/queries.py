@@ -507,15 +507,21 @@ def train_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, root: str):
+    """Labelled rows with their half, and a model freshly fitted on the training half."""
     rows = ml.split_reviews(Tables(spark, root).review())
     model = ml.fit_sentiment(rows.where(F.col("split") == "train"))
     return rows, model
 
 
 def sentiment_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """The classifier fitted on the training half, predicting the test half."""
-    rows, model = _fitted(spark, root)
-    test = rows.where(F.col("split") == "test")
+    """The classifier fitted on the training half, predicting the test half.
+
+    Uses the model saved by the training job (fitted on the same half by the
+    same procedure; trained first if none is saved), so reports built on the
+    predictions share one fit.
+    """
+    model = _saved_model(spark, root)
+    test = ml.split_reviews(Tables(spark, root).review()).where(F.col("split") == "test")
     return ml.predict(model, test).select("review_id", "label", "prediction")
 
 
@@ -559,7 +565,7 @@ def sentiment_score(spark: SparkSession, root: str) -> DataFrame:
 def sentiment_by_cuisine(spark: SparkSession, root: str) -> DataFrame:
     """Per cuisine, the share of restaurant reviews predicted positive beside the share with three stars or more."""
     t = Tables(spark, root)
-    _, model = _fitted(spark, root)
+    model = _saved_model(spark, root)
     rows = rev.restaurant_review_rows(t.business(), t.review(),
                                       [F.col("stars").alias("review_star"), "text"])
     scored = ml.predict(model, rows.where(F.col("text").isNotNull()))

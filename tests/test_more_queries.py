@@ -64,3 +64,15 @@ def test_index_documents_cover_the_length_report(spark):
         expected = want[(d.review_star, d.category)]
         assert (body["average_text_length"] is None and expected is None) or \
             abs(body["average_text_length"] - expected) < 1e-9
+
+
+def test_saved_model_predicts_like_a_fresh_fit(spark):
+    from pyspark.sql import functions as F
+
+    from reviewlens.operators import sentiment as ml
+    from reviewlens.sources.tables import Tables
+    folder = data_dir("sf0.001")
+    rows = ml.split_reviews(Tables(spark, folder).review())
+    fresh = ml.fit_sentiment(rows.where(F.col("split") == "train"))
+    want = ml.predict(fresh, rows.where(F.col("split") == "test")).select("review_id", "label", "prediction")
+    assert spark_rows(q.sentiment_predictions(spark, folder)) == spark_rows(want)
