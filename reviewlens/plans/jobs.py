@@ -32,16 +32,24 @@ from reviewlens.operators import reviews as rev
 from reviewlens.operators import sentiment as ml
 from reviewlens.schemas import BUSINESS, COMMENTS, LEXICON, REVIEW
 from reviewlens.sinks.result_set import KeyedResultSet
-from reviewlens.sources.files import read_json_lines
+from reviewlens.sources.files import ParsedFile, read_json_lines
 
 LENGTH_KEYS = ["review_star", "category"]
 TRAINING_SCHEMA = "train_rows bigint, test_rows bigint, accuracy double"
 
 
-def read_input(spark: SparkSession, path: str, schema: T.StructType, input_format: str) -> DataFrame:
-    """Read ``path`` with a declared schema: 'json' (lines), 'parquet' or 'text'."""
+def read_input(spark: SparkSession, path: str, schema: T.StructType, input_format: str,
+               opened: list[ParsedFile] | None = None) -> DataFrame:
+    """Read ``path`` with a declared schema: 'json' (lines) or 'parquet'.
+
+    Parsed JSON inputs are appended to ``opened`` so the caller can release
+    their cache when done.
+    """
     if input_format == "json":
-        return read_json_lines(spark, path, schema).rows
+        parsed = read_json_lines(spark, path, schema)
+        if opened is not None:
+            opened.append(parsed)
+        return parsed.rows
     if input_format == "parquet":
         return spark.read.schema(schema).parquet(path)
     raise ValueError(f"unknown input format {input_format!r}")
@@ -60,9 +68,10 @@ def review_reports(spark: SparkSession, business_path: str, review_path: str,
     Word counts for both polarities come from one pass over the reviews.
     Returns the three published sets as one table.
     """
-    business = read_input(spark, business_path, BUSINESS, input_format)
-    review = read_input(spark, review_path, REVIEW, input_format)
-    lexicon = read_input(spark, lexicon_path, LEXICON, input_format)
+    opened: list[ParsedFile] = []
+    business = read_input(spark, business_path, BUSINESS, input_format, opened)
+    review = read_input(spark, review_path, REVIEW, input_format, opened)
+    lexicon = read_input(spark, lexicon_path, LEXICON, input_format, opened)
     out = out_dir.rstrip("/")
 
     length = rep.length_by_star_cuisine(business, review)
@@ -80,6 +89,8 @@ def review_reports(spark: SparkSession, business_path: str, review_path: str,
             published.append((name, target))
     finally:
         counts.unpersist()
+        for parsed in opened:
+            parsed.release()
 
     parts = [length_set.read().select(
         F.lit(names[0]).alias("report"), "review_star", "category",

@@ -23,14 +23,23 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 @dataclass
 class ParsedFile:
-    """Rows that parsed, and the raw text of lines that did not."""
+    """Rows that parsed, and the raw text of lines that did not.
+
+    Both come from one cached parse of the input, so a line is judged the
+    same way in both; call :meth:`release` when done with them.
+    """
 
     rows: DataFrame
     rejected: DataFrame
+    parsed: DataFrame | None = None
 
     def rejected_count(self) -> int:
         return self.rejected.count()
 
+    def release(self) -> None:
+        if self.parsed is not None:
+            self.parsed.unpersist()
+
 
 def _split_parsed(raw: DataFrame, schema: T.StructType) -> ParsedFile:
     # The corrupt-record column is only reliable when read together with the
@@ -38,7 +47,7 @@ def _split_parsed(raw: DataFrame, schema: T.StructType) -> ParsedFile:
     raw = raw.persist()
     rows = raw.where(F.col(CORRUPT).isNull()).select(*[f.name for f in schema.fields])
     rejected = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"))
-    return ParsedFile(rows, rejected)
+    return ParsedFile(rows, rejected, raw)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> ParsedFile:
