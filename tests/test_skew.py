@@ -42,7 +42,7 @@ def skewed(spark):
         "business_id",
         F.when(F.abs(F.hash("review_id")) % 5 < 2, F.lit(hot)).otherwise(F.col("business_id")))
     one = moved.where(F.col("text").isNotNull()).orderBy("review_id").limit(1)
-    copies = one.crossJoin(spark.range(3000).select()).select(*moved.columns)
+    copies = one.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(3000)))).drop("copy")
     moved.unionByName(copies).repartition(8).write.parquet(os.path.join(folder, "review.parquet"))
     for name in ("business", "lexicon", "comments"):
         getattr(t, name)().write.parquet(os.path.join(folder, f"{name}.parquet"))
