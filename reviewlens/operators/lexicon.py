@@ -107,34 +107,34 @@ def rated_restaurant_texts(business: DataFrame, review: DataFrame,
     return rows, (cat, small)
 
 
-def _attach_catalog(hits: DataFrame, cat_info) -> DataFrame:
-    cat, small = cat_info
-    if small:
-        return hits
-    return hits.join(cat.select("business_id", "category"), "business_id")
-
-
 def hits_with_context(business: DataFrame, review: DataFrame, lexicon: DataFrame,
                       tokenizer: Tokenizer = default_tokens,
                       words: DataFrame | None = None,
-                      own_polarity: bool = True) -> DataFrame:
-    """Lexicon hits of restaurant reviews with their context.
-
-    One row per distinct ``(review_id, position, polarity)`` with columns
-    ``review_id, position, polarity, word, business_id, category, stars,
-    date``. With ``own_polarity`` only reviews with a rating polarity are used
-    and a token matches the lexicon of its review's polarity; otherwise every
-    restaurant review is used and a token matches either lexicon.
+                      own_polarity: bool = True,
+                      context: Sequence[str] = ()) -> DataFrame:
+    """Lexicon hits of restaurant reviews.
+
+    One row per distinct ``(review_id, position, polarity)`` with ``word``
+    and the ``context`` columns asked for (any of ``business_id``, ``stars``,
+    ``date``, ``category``); only those travel through the shuffle that
+    collapses re-delivered copies. With ``own_polarity`` only reviews with a
+    rating polarity are used and a token matches the lexicon of its review's
+    polarity; otherwise every restaurant review is used and a token matches
+    either lexicon.
     """
     lex = _lexicon_side(match_words(lexicon) if words is None else words)
     if own_polarity:
-        rows, cat_info = rated_restaurant_texts(business, review)
+        rows, (cat, small) = rated_restaurant_texts(business, review)
         rows = rows.where(F.col("polarity").isNotNull())
     else:
-        rows, cat_info = rated_restaurant_texts(business, review, F.lit(None).cast("string"))
+        rows, (cat, small) = rated_restaurant_texts(business, review, F.lit(None).cast("string"))
         rows = rows.where(F.col("text").isNotNull())
-    keep = ["review_id", "business_id", "stars", "date"] + (
-        ["category"] if cat_info[1] else [])
+    want_category = "category" in context
+    keep = ["review_id"] + [c for c in ("business_id", "stars", "date") if c in context]
+    if small and want_category:
+        keep.append("category")
+    if not small and "business_id" not in keep:
+        keep.append("business_id")
     toks = rows.select(*keep, "polarity",
                        F.posexplode(tokenizer(F.col("text"))).alias("position", "token"))
     if own_polarity:
@@ -146,7 +146,15 @@ def hits_with_context(business: DataFrame, review: DataFrame, lexicon: DataFrame
     # Every column is fixed by (review_id, position, polarity), so collapsing
     # equal rows collapses copies with a hash aggregate.
     hits = hits.distinct()
-    return _attach_catalog(hits, cat_info)
+    if small:
+        return hits
+    # A catalogue too large to broadcast meets the (narrow, collapsed) hits
+    # in a shuffle join instead of the reviews.
+    if want_category:
+        hits = hits.join(cat.select("business_id", "category"), "business_id")
+    else:
+        hits = hits.join(cat.select("business_id"), "business_id", "left_semi")
+    return hits if "business_id" in context else hits.drop("business_id")
 
 
 def lexicon_hits(business: DataFrame, review: DataFrame, lexicon: DataFrame,
@@ -207,14 +215,15 @@ def top_per_group(counts: DataFrame, groups: Sequence[str], k: int = 10) -> Data
 
 def top_words_by_cuisine(business: DataFrame, review: DataFrame, lexicon: DataFrame,
                          k: int = 10) -> DataFrame:
-    hits = hits_with_context(business, review, lexicon)
+    hits = hits_with_context(business, review, lexicon, context=["category"])
     counts = exclude_generic(word_counts(hits, ["category"]))
     return top_per_group(counts, ["category", "polarity"], k)
 
 
 def yearly_top_words(business: DataFrame, review: DataFrame, lexicon: DataFrame,
                      k: int = 10) -> DataFrame:
-    hits = hits_with_context(business, review, lexicon).withColumn("year", utc_year("date"))
+    hits = hits_with_context(business, review, lexicon, context=["date"]).withColumn(
+        "year", utc_year("date"))
     counts = exclude_generic(word_counts(hits, ["year"]))
     return top_per_group(counts, ["year", "polarity"], k)
 
