@@ -25,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewlens.functions.ratings import rating_polarity
 from reviewlens.functions.text import cleaned_length
 from reviewlens.operators.catalog import restaurant_catalog
-from reviewlens.operators.lexicon import default_tokens, match_words
+from reviewlens.operators.lexicon import LEXICON_BROADCAST_ROWS, default_tokens, match_words
+from reviewlens.operators.sizing import broadcast_if_bounded
 from reviewlens.operators.sentiment import predict
 from reviewlens.schemas import COMMENTS, REVIEW
 from reviewlens.sinks.result_set import HadoopFiles, KeyedResultSet
@@ -89,10 +90,11 @@ def _upsert_batches(target: KeyedResultSet, finish: Callable[[DataFrame], DataFr
 def length_report_stream(reviews: DataFrame, business: DataFrame) -> DataFrame:
     """Running (sum, count) of cleaned length per (review_star, category).
 
-    The static catalogue join is map-side and comes first, so the
-    de-duplication state only holds ids of restaurant reviews with stars.
+    The static catalogue join comes first (map-side when the catalogue is
+    proven small), so the de-duplication state only holds ids of restaurant
+    reviews with stars.
     """
-    catalog = F.broadcast(restaurant_catalog(business).select("business_id", "category"))
+    catalog, _ = broadcast_if_bounded(restaurant_catalog(business).select("business_id", "category"))
     rows = (reviews.select("review_id", "business_id", F.col("stars").alias("review_star"),
                            cleaned_length("text").alias("length"))
             .where(F.col("review_star").isNotNull())
@@ -125,8 +127,8 @@ def word_count_stream(reviews: DataFrame, business: DataFrame, lexicon: DataFram
     is map-side and comes first); tokens are matched against the static
     broadcast lexicon.
     """
-    catalog = F.broadcast(restaurant_catalog(business).select("business_id"))
-    words = F.broadcast(match_words(lexicon))
+    catalog, _ = broadcast_if_bounded(restaurant_catalog(business).select("business_id"))
+    words, _ = broadcast_if_bounded(match_words(lexicon), LEXICON_BROADCAST_ROWS)
     rated = (reviews.select("review_id", "business_id",
                             rating_polarity("stars").alias("polarity"), "text")
              .where(F.col("polarity").isNotNull())
