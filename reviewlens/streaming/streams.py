@@ -190,11 +190,22 @@ def windowed_comment_counts_stream(comments: DataFrame, window: str = "1 hour",
 def run_windowed_comment_counts(spark: SparkSession, comments: DataFrame, output: str,
                                 checkpoint: str, window: str = "1 hour",
                                 lateness: str = "3 days") -> DataFrame:
-    """Append closed windows (final counts) to the Parquet folder ``output``."""
+    """Keep hourly counts in the keyed set at ``output``, keyed by (window_start, channel).
+
+    Each batch upserts the windows it changed (update mode), so every hour is
+    reported as soon as it has comments; comments up to ``lateness`` late
+    still update their hour, after which its state is dropped and the count
+    is final.
+    """
+    target = KeyedResultSet(spark, output, ["window_start", "channel"])
     counts = windowed_comment_counts_stream(comments, window, lateness)
-    _run(counts.writeStream.outputMode("append").format("parquet").option("path", output),
-         checkpoint)
-    return spark.read.parquet(output)
+    _run(counts.writeStream.outputMode("update").foreachBatch(
+        _upsert_batches(target, lambda b: b)), checkpoint)
+    out = target.read()
+    if out is None:
+        return spark.createDataFrame(
+            [], "window_start timestamp, window_end timestamp, channel string, comments bigint")
+    return out
 
 
 def run_review_upsert(spark: SparkSession, reviews: DataFrame, target_path: str,

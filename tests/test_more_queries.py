@@ -15,7 +15,7 @@ def _naive_utc(ts):
     return ts.astimezone(dt.timezone.utc).replace(tzinfo=None) if ts.tzinfo else ts
 
 
-def test_windowed_comment_counts_closed_windows_are_exact(spark):
+def test_windowed_comment_counts_are_exact(spark):
     folder = data_dir("sf0.01")
     con = duck(folder)
     exact = {}
@@ -26,13 +26,10 @@ def test_windowed_comment_counts_closed_windows_are_exact(spark):
     latest = con.execute("SELECT max(timezone('UTC', received_at)) FROM comments").fetchall()[0][0]
     got = {(_naive_utc(r.window_start), r.channel): r.comments
            for r in q.windowed_comment_counts(spark, folder).collect()}
-    assert got, "no window was emitted"
-    for key, n in got.items():
-        assert exact[key] == n
-    watermark = latest - dt.timedelta(days=3)
-    for (start, channel), n in exact.items():
-        if start + dt.timedelta(hours=1) <= watermark:
-            assert (start, channel) in got
+    # Lateness in these tables stays within the three-day bound, so every
+    # hour is reported with its exact distinct count.
+    assert latest is not None
+    assert got == exact
 
 
 def test_row_ids_are_unique_and_cover_the_catalogue(spark):
