@@ -10,6 +10,10 @@ Run from the command line with spark-submit (package shipped with
         --review r.parquet --model /shared/model
     spark-submit --py-files reviewlens.zip reviewlens/plans/jobs.py score \\
         --model /shared/model --comments c.parquet --out /shared/scored
+    spark-submit --py-files reviewlens.zip reviewlens/plans/jobs.py ingest \\
+        --business b.json --review r.json --out /shared/landed
+    spark-submit --py-files reviewlens.zip reviewlens/plans/jobs.py refresh \\
+        --business b.parquet --review r.parquet --state /shared/length_state
 """
 
 from __future__ import annotations
@@ -33,6 +37,7 @@ from reviewlens.operators import sentiment as ml
 from reviewlens.schemas import BUSINESS, COMMENTS, LEXICON, REVIEW
 from reviewlens.sinks.result_set import KeyedResultSet
 from reviewlens.sources.files import ParsedFile, read_json_lines
+from reviewlens.sources.ingest import ingest_businesses, ingest_reviews
 
 LENGTH_KEYS = ["review_star", "category"]
 TRAINING_SCHEMA = "train_rows bigint, test_rows bigint, accuracy double"
@@ -237,6 +242,16 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--comments", required=True)
     s.add_argument("--out", required=True)
     s.add_argument("--format", default="parquet", choices=["json", "parquet"])
+    i = sub.add_parser("ingest", help="land business and review records, quarantining the rest")
+    i.add_argument("--business")
+    i.add_argument("--review")
+    i.add_argument("--out", required=True)
+    i.add_argument("--format", default="json", choices=["json", "parquet"])
+    r = sub.add_parser("refresh", help="refresh the length report batch by batch")
+    r.add_argument("--business", required=True)
+    r.add_argument("--review", required=True)
+    r.add_argument("--state", required=True)
+    r.add_argument("--format", default="parquet", choices=["json", "parquet"])
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"reviewlens-{args.command}").getOrCreate()
@@ -245,10 +260,34 @@ def main(argv: list[str] | None = None) -> None:
                              args.format, tuple(args.names))
     elif args.command == "train":
         out = train_sentiment(spark, args.review, args.model, args.format)
-    else:
+    elif args.command == "score":
         out = score_comments(spark, args.model, args.comments, args.out, args.format)
+    elif args.command == "ingest":
+        out = ingest(spark, args.out, args.business, args.review, args.format)
+    else:
+        out = incremental_length_refresh(
+            spark, read_input(spark, args.business, BUSINESS, args.format),
+            read_input(spark, args.review, REVIEW, args.format), args.state)
     out.show(20, truncate=False)
 
 
+def ingest(spark: SparkSession, out_dir: str, business_path: str | None = None,
+           review_path: str | None = None, input_format: str = "json") -> DataFrame:
+    """Land businesses under ``<out_dir>/business`` and reviews under
+    ``<out_dir>/review`` (each with a ``quarantine`` beside it); returns the
+    number of landed and quarantined rows per table."""
+    out = out_dir.rstrip("/")
+    counts = []
+    if business_path:
+        landed = ingest_businesses(spark, read_input(spark, business_path, BUSINESS, input_format),
+                                   f"{out}/business/landed", f"{out}/business/quarantine")
+        counts.append(("business", landed.landed.count(), landed.quarantine.count()))
+    if review_path:
+        landed = ingest_reviews(spark, read_input(spark, review_path, REVIEW, input_format),
+                                f"{out}/review/landed", f"{out}/review/quarantine")
+        counts.append(("review", landed.landed.count(), landed.quarantine.count()))
+    return spark.createDataFrame(counts, "table string, landed bigint, quarantined bigint")
+
+
 if __name__ == "__main__":
     main()

@@ -60,3 +60,15 @@ def test_incremental_refresh_continues_from_earlier_runs(spark, scratch_dir):
     assert spark_rows(full) == spark_rows(length_by_star_cuisine(t.business(), review))
     again = jobs.incremental_length_refresh(spark, t.business(), review, state)
     assert spark_rows(again) == spark_rows(full)
+
+
+def test_ingest_job_counts_landed_and_quarantined(spark, scratch_dir):
+    folder = data_dir("odd")
+    out = os.path.join(scratch_dir, "landed")
+    result = {r.table: (r.landed, r.quarantined) for r in jobs.ingest(
+        spark, out, f"{folder}/business.parquet", f"{folder}/review.parquet", "parquet").collect()}
+    con = duck(folder)
+    assert result["business"][0] == len(con.execute(ref.BUSINESS_INGEST_SQL).fetchall())
+    assert result["review"] == (len(con.execute(ref.REVIEW_INGEST_SQL).fetchall()),
+                                len(con.execute(ref.REVIEW_QUARANTINE_SQL).fetchall()))
+    jobs.main(["ingest", "--business", f"{folder}/business.parquet", "--out", out, "--format", "parquet"])
