@@ -19,7 +19,6 @@ Run from the command line with spark-submit (package shipped with
 from __future__ import annotations
 
 import argparse
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,18 +154,14 @@ def score_comments(spark: SparkSession, model_path: str, comments_path: str,
     return target.read()
 
 
-def _year_bounds(year: int):
-    start = dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc)
-    end = dt.datetime(year + 1, 1, 1, tzinfo=dt.timezone.utc)
-    return F.lit(start), F.lit(end)
-
-
 def incremental_length_refresh(spark: SparkSession, business: DataFrame, review: DataFrame,
                                state_dir: str) -> DataFrame:
     """Refresh the length report batch by batch (one batch per UTC year of date).
 
     Keeps per-key running sums and counts in a keyed state set and upserts
-    only the report rows a batch changed. The published set's commit markers,
+    only the report rows a batch changed. The per-key deltas of all pending
+    batches come from one grouped pass; they are then applied to the state
+    one batch at a time, oldest first. The published set's commit markers,
     numbered by batch, record which batches were applied: a batch already
     applied is skipped, and a batch interrupted part-way is recomputed from
     the state as it was before that batch, so nothing counts twice.
@@ -175,32 +170,30 @@ def incremental_length_refresh(spark: SparkSession, business: DataFrame, review:
     state = KeyedResultSet(spark, f"{root}/state", LENGTH_KEYS)
     published = KeyedResultSet(spark, f"{root}/published", LENGTH_KEYS)
 
-    # One row per year present: a tiny aggregate.
-    years = sorted(r[0] for r in review.select(utc_year("date").alias("y")).distinct().collect()
-                   if r[0] is not None)
     # The catalogue is the same for every batch: compute its join side once.
     cached = restaurant_catalog(business).select("business_id", "avg_star", "category").persist()
     catalog, _ = broadcast_if_bounded(cached)
-    for year in years:
-        if published.is_committed(year):
-            continue
-        start, end = _year_bounds(year)
-        batch_reviews = review.where((F.col("date") >= start) & (F.col("date") < end))
-        rows = (batch_reviews.select("review_id", "business_id", F.col("stars").alias("review_star"),
-                                     cleaned_length("text").alias("length"))
-                .join(catalog, "business_id").distinct()
-                .where(F.col("review_star").isNotNull()))
-        # A batch's delta and new state are a few rows per key; keep them for
-        # the writes below instead of recomputing them from the reviews.
-        delta = rows.groupBy(*LENGTH_KEYS).agg(
-            F.sum("length").cast("bigint").alias("d_sum"),
-            F.count("length").alias("d_texts"),
-            F.count(F.lit(1)).alias("d_reviews")).persist()
+    # Per-key deltas of every batch not applied yet, from one grouped pass
+    # over the reviews: a few rows per batch and key.
+    applied = published.committed_versions()
+    batch = utc_year("date")
+    rows = (review.select("review_id", "business_id", F.col("stars").alias("review_star"),
+                          cleaned_length("text").alias("length"), batch.alias("batch"))
+            .where(F.col("review_star").isNotNull() & F.col("batch").isNotNull()
+                   & ~F.col("batch").isin(applied))
+            .join(catalog, "business_id").distinct())
+    deltas = rows.groupBy("batch", *LENGTH_KEYS).agg(
+        F.sum("length").cast("bigint").alias("d_sum"),
+        F.count("length").alias("d_texts"),
+        F.count(F.lit(1)).alias("d_reviews")).persist()
+    pending = sorted(r.batch for r in deltas.select("batch").distinct().collect())
+    for year in pending:
+        delta = deltas.where(F.col("batch") == year).drop("batch")
         # The state holds one row per key (star x cuisine), so each batch
         # writes it whole as one version; reads then touch a single version.
         prior = state.read(before=year)
         if prior is None:
-            prior = delta.sparkSession.createDataFrame(
+            prior = spark.createDataFrame(
                 [], "review_star double, category string, length_sum bigint, texts bigint, reviews bigint")
         merged = prior.join(delta, LENGTH_KEYS, "full").select(
             *LENGTH_KEYS,
@@ -214,7 +207,7 @@ def incremental_length_refresh(spark: SparkSession, business: DataFrame, review:
                                 .cast("double").alias("average_text_length"))
         published.upsert(report, version=year, keys_checked=True)
         merged.unpersist()
-        delta.unpersist()
+    deltas.unpersist()
     cached.unpersist()
     result = published.read()
     if result is None:
