@@ -145,3 +145,43 @@ def test_comment_scores_cover_each_comment_once(spark):
         assert (r.prediction is None) == (r.text is None)
     by_business = q.comment_sentiment_by_business(spark, path)
     assert by_business.where(F.col("business_id").isNull()).count() == 0
+
+
+def test_classifier_matches_brute_force_naive_bayes(spark):
+    from pyspark.ml.feature import StopWordsRemover
+    path = data_dir("sf0.001")
+    stop = set(StopWordsRemover.loadDefaultStopWords("english"))
+    rows = duck(path).execute("""
+        SELECT DISTINCT review_id, text, CAST(stars >= 3 AS INTEGER) AS label FROM review
+        WHERE stars IS NOT NULL AND text IS NOT NULL""").fetchall()
+    split = {r.review_id: r.split for r in q.train_test_split(spark, path).collect()}
+    counts = {}
+    for rid, text, _ in rows:
+        counts[rid] = Counter(_bucket(t) for t in _java_split_ws(text) if t not in stop)
+    train = [(rid, label) for rid, _, label in rows if split[rid] == "train"]
+    doc_freq = Counter(b for rid, _ in train for b in counts[rid])
+    n = len(train)
+
+    def idf(b):
+        return math.log((n + 1) / (doc_freq.get(b, 0) + 1))
+
+    weight = {0: defaultdict(float), 1: defaultdict(float)}
+    docs = Counter(label for _, label in train)
+    for rid, label in train:
+        for b, c in counts[rid].items():
+            weight[label][b] += c * idf(b)
+    total = {c: sum(weight[c].values()) for c in (0, 1)}
+    features = 262_144
+
+    def predict(rid):
+        scores = {}
+        for c in (0, 1):
+            score = math.log((docs[c] + 1) / (n + 2))
+            for b, k in counts[rid].items():
+                score += k * idf(b) * math.log((weight[c].get(b, 0.0) + 1) / (total[c] + features))
+            scores[c] = score
+        return float(max(scores, key=scores.get))
+
+    got = {r.review_id: r.prediction for r in q.sentiment_predictions(spark, path).collect()}
+    want = {rid: predict(rid) for rid, _, _ in rows if split[rid] == "test"}
+    assert got == want
