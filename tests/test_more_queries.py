@@ -73,3 +73,32 @@ def test_saved_model_predicts_like_a_fresh_fit(spark):
     fresh = ml.fit_sentiment(rows.where(F.col("split") == "train"))
     want = ml.predict(fresh, rows.where(F.col("split") == "test")).select("review_id", "label", "prediction")
     assert spark_rows(q.sentiment_predictions(spark, folder)) == spark_rows(want)
+
+
+def test_comment_reports_agree_with_scored_comments(spark):
+    from collections import defaultdict
+    folder = data_dir("odd")
+    scored = {r.comment_id: r.prediction for r in q.sentiment_score(spark, folder).collect()}
+    comments = duck(folder).execute("""
+        SELECT DISTINCT comment_id, business_id, channel,
+               CAST(date_trunc('week', timezone('UTC', received_at)) AS DATE) AS week
+        FROM comments""").fetchall()
+
+    def shares(key_of):
+        groups = defaultdict(list)
+        for cid, business, channel, week in comments:
+            key = key_of(business, channel, week)
+            if key is not None:
+                groups[key].append(scored[cid])
+        out = {}
+        for key, preds in groups.items():
+            known = [p for p in preds if p is not None]
+            out[key] = (len(preds), sum(p == 1.0 for p in known) / len(known) if known else None)
+        return out
+
+    by_business = {r.business_id: (r.comments, r.positive_share)
+                   for r in q.comment_sentiment_by_business(spark, folder).collect()}
+    assert by_business == shares(lambda b, c, w: b)
+    by_week = {(r.week, r.channel): (r.comments, r.positive_share)
+               for r in q.comment_channel_sentiment(spark, folder).collect()}
+    assert by_week == shares(lambda b, c, w: (w, c))
