@@ -5,23 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.schemas import TABLES
+from reviewlens.sinks.result_set import HadoopFiles
+
+# Below this input size one task handles the text work quickly enough that
+# spreading it would only add a shuffle.
+SPREAD_MIN_BYTES = 4 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
     """Read table ``name`` from ``<root>/<name>.parquet`` with its declared schema.
 
     Only the columns a query uses are read and filters reach the scan, since
-    the plan is declarative. With ``spread``, a scan that yields fewer splits
-    than the session's parallelism (a file written as one row group) is
-    spread round-robin over that many partitions, so the text work after it
-    uses every core; large inputs already have enough splits and are left
-    as they are.
+    the plan is declarative. With ``spread``, an input of at least
+    :data:`SPREAD_MIN_BYTES` whose scan yields fewer splits than the session's
+    parallelism (a file written as one row group) is spread round-robin over
+    that many partitions, so the text work after it uses every core; large
+    inputs already have enough splits and are left as they are.
     """
-    df = spark.read.schema(TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    df = spark.read.schema(TABLES[name]).parquet(path)
     if spread:
         parallelism = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < parallelism:
-            df = df.repartition(parallelism)
+            files = HadoopFiles(spark, path)
+            size = files.fs.getContentSummary(files.path(path)).getLength()
+            if size >= SPREAD_MIN_BYTES:
+                df = df.repartition(parallelism)
     return df
 
 
