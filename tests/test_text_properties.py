@@ -9,7 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import cleaned_length, strip_symbols
-from reviewlens.operators.lexicon import default_tokens, whitespace_tokens
+from reviewlens.operators.lexicon import (
+    default_tokens, whitespace_tokens, whole_word_negation_tokens,
+)
 
 ALPHABET = "aAbnNoOtT zZ09_\t\n\x0b\x0c\r.,!'-é"
 WS = " \t\n\x0b\x0c\r"
@@ -23,6 +25,11 @@ def py_tokens(s):
     return re.sub(r"not [a-zA-Z0-9_]+", "", py_clean(s.lower())).split(" ")
 
 
+def py_whole_word_tokens(s):
+    return re.sub(r"(?<![a-zA-Z0-9_])not[ \t\n\x0b\x0c\r]+[a-zA-Z0-9_]+", "",
+                  py_clean(s.lower())).split(" ")
+
+
 def py_whitespace_tokens(s):
     text = re.sub(r"not [a-zA-Z0-9_]+", "", py_clean(s.lower()))
     return [t for t in re.split(f"[{WS}]+", text) if t]
@@ -36,13 +43,15 @@ def test_tokens_match_brute_force(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     rows = sorted(df.select("i", strip_symbols("t").alias("c"), cleaned_length("t").alias("n"),
                             default_tokens(F.col("t")).alias("k"),
-                            whitespace_tokens(F.col("t")).alias("w")).collect())
+                            whitespace_tokens(F.col("t")).alias("w"),
+                            whole_word_negation_tokens(F.col("t")).alias("b")).collect())
     for row in rows:
         s = texts[row.i]
         assert row.c == py_clean(s)
         assert row.n == len(py_clean(s))
         assert row.k == py_tokens(s)
         assert row.w == py_whitespace_tokens(s)
+        assert row.b == py_whole_word_tokens(s)
 
 
 TAG_WORDS = ["Restaurants", "restaurants", "Thai", "Mexican", "American (New)", "Latin American",
