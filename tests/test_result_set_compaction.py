@@ -37,3 +37,13 @@ def test_stream_batches_compact_without_collisions(spark, scratch_dir):
     got = dict(tuple(r) for r in target.read().collect())
     assert got == {**{f"w{i}": i for i in range(7)}, "shared": 6}
     assert target.live_version_count() <= 3
+
+
+def test_empty_batches_are_harmless(spark, scratch_dir):
+    target = KeyedResultSet(spark, os.path.join(scratch_dir, "s"), ["word"])
+    empty = spark.createDataFrame([], SCHEMA)
+    target.upsert(empty)
+    assert target.read().collect() == []
+    target.upsert(spark.createDataFrame([("a", 1)], SCHEMA))
+    target.upsert(empty)
+    assert [tuple(r) for r in target.read().collect()] == [("a", 1)]
