@@ -10,8 +10,10 @@ report does not need the text itself.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,13 +101,33 @@ def review_count_check(business: DataFrame, review: DataFrame) -> DataFrame:
                       (F.col("listed") - counted_col).alias("difference"))
 
 
+def smallest_keys(df: DataFrame, key: str, n: int) -> DataFrame:
+    """The ``n`` smallest distinct non-null values of the string column ``key``.
+
+    Each partition first keeps only its own ``n`` smallest distinct values
+    (Arrow batches, in the tasks), so at most ``n`` values per partition reach
+    the final distinct and top-k instead of every key of the table. Python
+    string order equals Spark's binary order for UTF-8 text.
+    """
+    def local_smallest(batches):
+        best: list[str] = []
+        for pdf in batches:
+            values = set(pdf[key].dropna().tolist())
+            best = heapq.nsmallest(n, values.union(best))
+        yield pd.DataFrame({key: best}, dtype=object)
+
+    column = df.select(key)
+    local = column.mapInPandas(local_smallest, column.schema)
+    return local.distinct().orderBy(key).limit(n)
+
+
 def review_sample(review: DataFrame, n: int = 10, order_by: str = "review_id") -> DataFrame:
     """The first ``n`` distinct reviews in ``order_by`` order.
 
-    Picks the ``n`` smallest distinct keys from the narrow key column alone (a
-    top-k, no global sort), then fetches their rows with a broadcast of those
-    ``n`` keys and collapses copies.
+    Picks the ``n`` smallest distinct keys (see :func:`smallest_keys`), then
+    fetches their rows with a broadcast of those ``n`` keys and collapses
+    copies.
     """
-    keys = review.select(order_by).distinct().orderBy(order_by).limit(n)
+    keys = smallest_keys(review, order_by, n)
     rows = distinct_reviews(review.join(F.broadcast(keys), order_by, "left_semi"), order_by)
     return rows.orderBy(order_by)

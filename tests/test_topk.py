@@ -17,3 +17,12 @@ def test_salted_top_k_matches_plain_ranking(spark):
     want = df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 5)
     assert sorted(map(tuple, got.select("g", "id", "score", "rank").collect())) == \
         sorted(map(tuple, want.select("g", "id", "score", "rank").collect()))
+
+
+def test_smallest_keys_with_copies_and_nulls(spark):
+    from reviewlens.operators.reviews import smallest_keys
+    # A key repeated many times, nulls and keys spread over partitions.
+    rows = [("k05",)] * 500 + [(None,)] * 20 + [(f"k{i:02d}",) for i in range(40, 0, -1)]
+    df = spark.createDataFrame(rows, "id string").repartition(7)
+    got = [r.id for r in smallest_keys(df, "id", 10).collect()]
+    assert got == [f"k{i:02d}" for i in range(1, 11)]
