@@ -36,8 +36,12 @@ _BYTE = np.random.default_rng(7).integers(0, 2**63, 257, dtype=np.uint64) * np.u
 _POWER = np.cumprod(np.full(_SLICE + 4 * LENGTH, 0x9E3779B97F4A7C15, dtype=np.uint64))
 
 
-def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``places, grams, arounds``: each anchor of a text, the hash of its string, and that of all text around it."""
+def anchors(data: bytes) -> np.ndarray:
+    """Rows ``place, gram, around, low, high``, with a column for each anchor of a text.
+
+    ``gram`` and ``around`` are hashes of the anchor's string and of all text
+    around it; its passages start ``low`` to ``high`` bytes before it.
+    """
     found = []
     for at in range(0, max(0, len(data) - LENGTH + 1), _SLICE):
         left = max(0, at - BEFORE)
@@ -59,16 +63,20 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         behind = np.minimum.accumulate(blocks, axis=1).ravel()
         passages = np.arange(at - left, min(len(buf) - LENGTH, at - left + _SLICE - 1) + 1)
         least = np.minimum(ahead[passages], behind[passages + run - 1]) & _PLACE
-        place = least[np.flatnonzero(np.diff(least, prepend=_PLACE))].astype(np.int64)
+        change = np.flatnonzero(np.diff(least, prepend=_PLACE))
+        place = least[change].astype(np.int64)
+        until = np.append(change[1:], len(least)) - 1
         first, last = np.maximum(place - BEFORE, 0), np.minimum(place + LENGTH, len(buf))
         around = mix(hashed(first, last) + (last - place).astype(np.uint64)) + (place - first).astype(np.uint64)
-        found.append((place + left, grams[place], around))
-    if not found:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-    place, gram, around = (np.concatenate(x) for x in zip(*found))
-    place, once = np.unique(place, return_index=True)
-    gram, around = gram[once], around[once]
-    return place, gram.view(np.int64), around.view(np.int64)
+        found.append(np.stack((place + left, grams[place].view(np.int64), around.view(np.int64),
+                               place - passages[until], place - passages[change])))
+    rows = np.concatenate(found, axis=1) if found else np.empty((5, 0), dtype=np.int64)
+    # An anchor with passages in two slices was found in both.
+    _, once = np.unique(rows[0], return_index=True)
+    if len(once) < rows.shape[1]:
+        low, high = np.minimum.reduceat(rows[3], once), np.maximum.reduceat(rows[4], once)
+        rows = np.concatenate((rows[:3, once], low[None], high[None]))
+    return rows
 
 
 class Suffixes:
@@ -127,14 +135,14 @@ class Suffixes:
         return order
 
 
-def repeated(texts: list[bytes], before: np.ndarray, kind: np.ndarray) -> np.ndarray:
+def repeated(texts: list[bytes], before: np.ndarray, kind: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """``row, first, last`` of each part of a text that is in a passage shared with another row of its ``kind``.
 
-    ``before`` is where a text's anchor is; rows of a kind stand together.
+    ``before`` is where a text's anchor is, and its own passages start ``low``
+    to ``high`` bytes before that; rows of a kind stand together.
     """
     table, n = Suffixes(texts, before), len(texts)
     rows, at = np.arange(n), np.full(n, BEFORE)
-    length = np.array([len(x) for x in texts])
     spans, reach = [], np.zeros((n, 2), dtype=np.int64)
     possible = np.arange(BEFORE + 1)[None]
     done = np.zeros((n, BEFORE + 1), dtype=bool)
@@ -151,7 +159,7 @@ def repeated(texts: list[bytes], before: np.ndarray, kind: np.ndarray) -> np.nda
             spans.append(np.stack((a, before[a] - left, before[a] + right))[:, long])
             done[a] |= (possible <= left[:, None]) & (possible >= LENGTH - right[:, None])
     # A third row may share a passage with neither neighbour's extension: such passages are sorted themselves.
-    may = (possible <= reach[:, :1]) & (possible >= LENGTH - reach[:, 1:])
+    may = (possible <= np.minimum(reach[:, :1], high[:, None])) & (possible >= np.maximum(LENGTH - reach[:, 1:], low[:, None]))
     unsure = may & ~done
     if unsure.any():
         first = np.flatnonzero(np.diff(kind, prepend=kind[:1] - 1))
@@ -194,28 +202,29 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                place, gram, around = anchors(text or b"")
-                hit = known.value.may_hold(gram)
-                if hit.any():
-                    yield pd.DataFrame({"doc_id": doc_id, "n_bytes": len(text), "place": place[hit],
-                                        "gram": gram[hit], "around": around[hit]})
-
-    found = settle(docs.mapInPandas(places, "doc_id long, n_bytes long, place long, gram long, around long"))
+            rows = [anchors(text or b"") for text in batch["text"]]
+            table = np.concatenate(rows, axis=1)
+            sizes = [x.shape[1] for x in rows]
+            hit = known.value.may_hold(table[1])
+            yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes)[hit],
+                                "n_bytes": np.repeat([len(x or b"") for x in batch["text"]], sizes)[hit],
+                                **dict(zip(("place", "gram", "around", "low", "high"), table[:, hit]))})
+
+    found = settle(docs.mapInPandas(places, "doc_id long, n_bytes long, place long, gram long, around long, low long, high long"))
     first = F.greatest(F.lit(0), F.col("place") - BEFORE)
     last = F.least(F.col("n_bytes"), F.col("place") + LENGTH)
-    texts = found.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "place")).alias("one"))
+    texts = found.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "place", "low", "high")).alias("one"))
     # The same text around an anchor twice: all of it is repeated, and one of them stands for all.
     whole = found.join(texts.where("n > 1").select("gram", "around"), ["gram", "around"]).select(
         "doc_id", first.alias("first"), last.alias("last")).where(F.col("last") - F.col("first") >= LENGTH)
     chosen = bins(texts.select("gram", "one.*", F.xxhash64("one").alias("member")), "gram", "member", F.lit(1), MOST_AROUND)
     cut = F.expr(f"substring(text, greatest(0, place - {BEFORE}) + 1, {LENGTH} + least(place, {BEFORE}))")
     around = chosen.join(docs.dropDuplicates(["doc_id"]), "doc_id").select(
-        "bin", "doc_id", "place", F.least("place", F.lit(BEFORE)).alias("before"), cut.alias("text"))
+        "bin", "doc_id", "place", "low", "high", F.least("place", F.lit(BEFORE)).alias("before"), cut.alias("text"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_bins(batches):
-            row, begin, end = repeated(list(rows["text"]), rows["before"].to_numpy(), rows["bin"].to_numpy())
+            row, begin, end = repeated(list(rows["text"]), *[rows[c].to_numpy() for c in ("before", "bin", "low", "high")])
             start = (rows["place"] - rows["before"]).to_numpy()[row]
             yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[row], "first": start + begin, "last": start + end})
 
