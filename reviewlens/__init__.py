@@ -8,4 +8,4 @@ result sets or search-index bulk files. Everything runs as Spark DataFrame,
 Spark SQL, MLlib and Structured Streaming jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

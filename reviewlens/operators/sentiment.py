@@ -9,14 +9,16 @@ word reports' cleaning is deliberately not applied here.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reviewlens.functions.ratings import rating_label
+from reviewlens.sinks.result_set import HadoopFiles
 
 NUM_FEATURES = 262_144
 SPLIT_SEED = 1234
@@ -120,35 +122,40 @@ def confusion(predictions: DataFrame) -> DataFrame:
     return predictions.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Save, replacing any model saved at ``path`` before."""
-    model.write().overwrite().save(path)
-
+def _saved_models(files: HadoopFiles, path: str) -> list[str]:
+    """Names of the complete models below ``path``, oldest first."""
+    return sorted(n.removesuffix(".saved") for n in files.list_names(path) if n.endswith(".saved"))
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
 
+def has_model(spark: SparkSession, path: str) -> bool:
+    """Whether a complete model is saved at ``path``."""
+    return bool(_saved_models(HadoopFiles(spark, path), path))
 
-def _active_buckets(v):
-    return None if v is None else int(v.numNonzeros())
 
-
-def _vector_sum(v):
-    return None if v is None else float(v.values.sum())
+def save_model(model: PipelineModel, path: str) -> None:
+    """Save the model as the newest at ``path``; until it is complete, the one before stays in use."""
+    spark = SparkSession.getActiveSession()
+    files, path = HadoopFiles(spark, path), path.rstrip("/")
+    number = len(_saved_models(files, path)) + 1
+    name = f"{number:08d}-{uuid.uuid4().hex[:12]}"
+    model.write().save(f"{path}/{name}")
+    files.write_text(f"{path}/{name}.saved", name)
 
 
-# Arrow-batched Python UDFs: MLlib vectors reach Python through Arrow, which
-# pandas UDFs cannot take as input. Used only by the feature-inspection
-# reports, never by training or scoring.
-_active_buckets_udf = F.udf(_active_buckets, T.LongType(), useArrow=True)
-_vector_sum_udf = F.udf(_vector_sum, T.DoubleType(), useArrow=True)
+def load_model(path: str) -> PipelineModel:
+    """The newest complete model saved at ``path``."""
+    path = path.rstrip("/")
+    names = _saved_models(HadoopFiles(SparkSession.getActiveSession(), path), path)
+    if not names:
+        raise FileNotFoundError(f"no complete model at {path}")
+    return PipelineModel.load(f"{path}/{names[-1]}")
 
 
 def vector_nonzeros(c: Column) -> Column:
     """Number of non-zero entries of an ML vector column."""
-    return _active_buckets_udf(c)
+    return F.size(F.filter(F.unwrap_udt(c)["values"], lambda x: x != 0)).cast("long")
 
 
 def vector_sum(c: Column) -> Column:
     """Sum of the entries of an ML vector column."""
-    return _vector_sum_udf(c)
+    return F.aggregate(F.unwrap_udt(c)["values"], F.lit(0.0), lambda total, x: total + x)

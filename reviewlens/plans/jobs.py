@@ -39,6 +39,8 @@ from reviewlens.sources.files import ParsedFile, read_json_lines
 from reviewlens.sources.ingest import ingest_businesses, ingest_reviews
 
 LENGTH_KEYS = ["review_star", "category"]
+# Versions of one refresh are numbered by year within this range.
+YEARS = 10_000
 TRAINING_SCHEMA = "train_rows bigint, test_rows bigint, accuracy double"
 
 
@@ -156,65 +158,62 @@ def score_comments(spark: SparkSession, model_path: str, comments_path: str,
 
 def incremental_length_refresh(spark: SparkSession, business: DataFrame, review: DataFrame,
                                state_dir: str) -> DataFrame:
-    """Refresh the length report batch by batch (one batch per UTC year of date).
-
-    Keeps per-key running sums and counts in a keyed state set and upserts
-    only the report rows a batch changed. The per-key deltas of all pending
-    batches come from one grouped pass; they are then applied to the state
-    one batch at a time, oldest first. The published set's commit markers,
-    numbered by batch, record which batches were applied: a batch already
-    applied is skipped, and a batch interrupted part-way is recomputed from
-    the state as it was before that batch, so nothing counts twice.
+    """Refresh the length report with the reviews that are new since the last run.
+
+    The new reviews are stored first, reduced to what the report needs; that
+    table also tells which reviews were counted already, however late they
+    come. They are then applied by UTC year of date, oldest first: each year's
+    sums are added to the running sums, and the changed report rows upserted.
+    The published set's commit markers record what was applied, so a run that
+    was stopped is finished by the next one and nothing counts twice.
     """
     root = state_dir.rstrip("/")
+    arrived = KeyedResultSet(spark, f"{root}/arrived", ["review_id"])
     state = KeyedResultSet(spark, f"{root}/state", LENGTH_KEYS)
     published = KeyedResultSet(spark, f"{root}/published", LENGTH_KEYS)
 
-    # The catalogue is the same for every batch: compute its join side once.
-    cached = restaurant_catalog(business).select("business_id", "avg_star", "category").persist()
-    catalog, _ = broadcast_if_bounded(cached)
-    # Per-key deltas of every batch not applied yet, from one grouped pass
-    # over the reviews: a few rows per batch and key.
-    applied = published.committed_versions()
-    batch = utc_year("date")
+    catalog, _ = broadcast_if_bounded(restaurant_catalog(business).select("business_id", "category"))
     rows = (review.select("review_id", "business_id", F.col("stars").alias("review_star"),
-                          cleaned_length("text").alias("length"), batch.alias("batch"))
-            .where(F.col("review_star").isNotNull() & F.col("batch").isNotNull()
-                   & ~F.col("batch").isin(applied))
+                          cleaned_length("text").alias("length"), utc_year("date").alias("year"))
+            .where(F.col("review_star").isNotNull() & F.col("year").isNotNull())
             .join(catalog, "business_id").distinct())
-    deltas = rows.groupBy("batch", *LENGTH_KEYS).agg(
-        F.sum("length").cast("bigint").alias("d_sum"),
-        F.count("length").alias("d_texts"),
-        F.count(F.lit(1)).alias("d_reviews")).persist()
-    pending = sorted(r.batch for r in deltas.select("batch").distinct().collect())
-    for year in pending:
-        delta = deltas.where(F.col("batch") == year).drop("batch")
-        # The state holds one row per key (star x cuisine), so each batch
-        # writes it whole as one version; reads then touch a single version.
-        prior = state.read(before=year)
-        if prior is None:
-            prior = spark.createDataFrame(
-                [], "review_star double, category string, length_sum bigint, texts bigint, reviews bigint")
-        merged = prior.join(delta, LENGTH_KEYS, "full").select(
-            *LENGTH_KEYS,
-            (F.coalesce("length_sum", F.lit(0)) + F.coalesce("d_sum", F.lit(0))).cast("bigint").alias("length_sum"),
-            (F.coalesce("texts", F.lit(0)) + F.coalesce("d_texts", F.lit(0))).cast("bigint").alias("texts"),
-            (F.coalesce("reviews", F.lit(0)) + F.coalesce("d_reviews", F.lit(0))).cast("bigint").alias("reviews"))
-        merged = merged.persist()
-        state.replace(merged, version=year, keys_checked=True)
-        changed = merged.join(delta.select(*LENGTH_KEYS), LENGTH_KEYS, "left_semi")
-        report = changed.select(*LENGTH_KEYS, F.when(F.col("texts") > 0, F.col("length_sum") / F.col("texts"))
-                                .cast("double").alias("average_text_length"))
-        published.upsert(report, version=year, keys_checked=True)
-        merged.unpersist()
-    deltas.unpersist()
-    cached.unpersist()
+    if arrived.exists():
+        rows = rows.join(arrived.read().select("review_id"), "review_id", "left_anti")
+    if not rows.isEmpty():
+        arrived.upsert(rows, version=len(arrived.committed_versions()) + 1, keys_checked=True)
+
+    applied = published.committed_versions()
+    for number in arrived.committed_versions():
+        if applied and number < applied[-1] // YEARS:
+            continue
+        deltas = arrived.read_version(number).groupBy("year", *LENGTH_KEYS).agg(
+            F.sum("length").cast("bigint").alias("length_sum"), F.count("length").alias("texts"))
+        deltas = deltas.persist()
+        for year in sorted(r.year for r in deltas.select("year").distinct().collect()):
+            version = number * YEARS + year
+            if version not in applied:
+                _apply_lengths(state, published, deltas.where(F.col("year") == year).drop("year"), version)
+        deltas.unpersist()
     result = published.read()
     if result is None:
         return spark.createDataFrame([], "review_star double, category string, average_text_length double")
     return result
 
 
+def _apply_lengths(state: KeyedResultSet, published: KeyedResultSet, delta: DataFrame, version: int) -> None:
+    """Add one year's ``length_sum, texts`` per key to the running sums and publish the rows it changed."""
+    prior = state.read(before=version)
+    merged = (delta if prior is None else prior.unionByName(delta)).groupBy(*LENGTH_KEYS).agg(
+        F.sum("length_sum").alias("length_sum"), F.sum("texts").alias("texts")).persist()
+    # One row per key, so the running sums are written whole and a read touches a single version.
+    state.replace(merged, version=version, keys_checked=True)
+    report = merged.join(delta.select(*LENGTH_KEYS), LENGTH_KEYS, "left_semi").select(
+        *LENGTH_KEYS, F.when(F.col("texts") > 0, F.col("length_sum") / F.col("texts"))
+        .cast("double").alias("average_text_length"))
+    published.upsert(report, version=version, keys_checked=True)
+    merged.unpersist()
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="reviewlens.plans.jobs")
     sub = parser.add_subparsers(dest="command", required=True)

@@ -26,7 +26,7 @@ from reviewlens.operators import sentiment as ml
 from reviewlens.plans import jobs
 from reviewlens.session import job_dir
 from reviewlens.sinks.index import index_documents, write_bulk_files
-from reviewlens.sinks.result_set import KeyedResultSet, KeyRejected, path_exists
+from reviewlens.sinks.result_set import KeyedResultSet, KeyRejected
 from reviewlens.sources import ingest
 from reviewlens.sources.tables import Tables
 from reviewlens.streaming import streams
@@ -339,9 +339,9 @@ def star_mismatch_reviews(spark: SparkSession, root: str) -> DataFrame:
     scored = lex.review_lexicon_score(t.business(), t.review(), t.lexicon())
     mismatched = scored.where(F.col("agrees") == F.lit(False)).select("review_id", "category",
                                                                      "review_star", "score")
-    texts = rev.distinct_reviews(t.review().select("review_id", "text"))
-    return mismatched.join(texts, "review_id").select("review_id", "category", "review_star",
-                                                      "score", "text")
+    # The few mismatches meet the raw texts first, so only their copies are compared.
+    return mismatched.join(t.review().select("review_id", "text"), "review_id").select(
+        "review_id", "category", "review_star", "score", "text").distinct()
 
 
 def restaurant_sentiment_balance(spark: SparkSession, root: str) -> DataFrame:
@@ -396,10 +396,10 @@ def sink_upsert(spark: SparkSession, root: str) -> DataFrame:
     before = t.review().where(F.col("date") < cutoff)
     after = t.review().where(F.col("date") >= cutoff)
     target = KeyedResultSet(spark, job_dir(spark, "sink_upsert", root), LENGTH_KEYS)
-    target.replace(rep.length_by_star_cuisine(t.business(), before), version=1)
+    target.replace(rep.length_by_star_cuisine(t.business(), before))
     batch = rep.length_by_star_cuisine(t.business(), after)
-    target.upsert(batch, version=2)
-    target.upsert(batch, version=3)
+    target.upsert(batch)
+    target.upsert(batch)
     return target.read()
 
 
@@ -409,11 +409,11 @@ def sink_replace(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     b, r, lx = t.business(), t.review(), t.lexicon()
     target = KeyedResultSet(spark, job_dir(spark, "sink_replace", root), ["word"])
-    target.replace(lex.top_polarity_words(b, r, lx, POSITIVE), version=1)
+    target.replace(lex.top_polarity_words(b, r, lx, POSITIVE))
     negative = lex.top_polarity_words(b, r, lx, NEGATIVE)
-    target.replace(negative, version=2)
+    target.replace(negative)
     try:
-        target.replace(negative.unionByName(negative), version=3)
+        target.replace(negative.unionByName(negative))
     except KeyRejected:
         pass
     return target.read()
@@ -516,13 +516,10 @@ def _fitted(spark: SparkSession, root: str):
 def sentiment_predictions(spark: SparkSession, root: str) -> DataFrame:
     """The classifier fitted on the training half, predicting the test half.
 
-    Uses the model saved by the training job (fitted on the same half by the
-    same procedure; trained first if none is saved), so reports built on the
-    predictions share one fit.
+    The fit sees the training rows as they are now, whatever model is saved.
     """
-    model = _saved_model(spark, root)
-    test = ml.split_reviews(Tables(spark, root).review()).where(F.col("split") == "test")
-    return ml.predict(model, test).select("review_id", "label", "prediction")
+    rows, model = _fitted(spark, root)
+    return ml.predict(model, rows.where(F.col("split") == "test")).select("review_id", "label", "prediction")
 
 
 def sentiment_accuracy(spark: SparkSession, root: str) -> DataFrame:
@@ -550,7 +547,7 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def _saved_model(spark: SparkSession, root: str):
     path = _model_path(spark, root)
-    if not path_exists(spark, f"{path}/metadata"):
+    if not ml.has_model(spark, path):
         train_sentiment_model(spark, root)
     return ml.load_model(path)
 

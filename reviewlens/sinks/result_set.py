@@ -27,6 +27,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 VERSION_COL = "__version"
 
@@ -91,7 +92,8 @@ class KeyedResultSet:
     """A keyed result set stored at ``path`` (any Hadoop-supported URI)."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 partition_by: Sequence[str] = (), max_deltas: int = 8):
+                 partition_by: Sequence[str] = (), max_deltas: int = 8, schema: StructType | None = None):
+        self.schema = schema
         self.max_deltas = max_deltas
         self.spark = spark
         self.path = path.rstrip("/")
@@ -137,14 +139,17 @@ class KeyedResultSet:
     def exists(self) -> bool:
         return bool(self._live_versions())
 
+    def read_version(self, version: int) -> DataFrame:
+        """The rows written as ``version`` alone; with a declared schema also if there were none."""
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.parquet(f"{self._data(version)}/attempt={self._commits()[version]['attempt']}")
+
     def read(self, before: int | None = None) -> DataFrame | None:
         """Current contents (or as of just before version ``before``); None if empty."""
         live = self._live_versions(before)
         if not live:
             return None
-        commits = self._commits()
-        parts = [self.spark.read.parquet(f"{self._data(v)}/attempt={commits[v]['attempt']}")
-                 .withColumn(VERSION_COL, F.lit(v)) for v in live]
+        parts = [self.read_version(v).withColumn(VERSION_COL, F.lit(v)) for v in live]
         merged = parts[0]
         for p in parts[1:]:
             merged = merged.unionByName(p)
@@ -157,6 +162,15 @@ class KeyedResultSet:
                 .where(F.col("__rank") == 1).drop("__rank", VERSION_COL))
 
     # -- writing --------------------------------------------------------
+    def add_new(self, rows: DataFrame) -> None:
+        """Add the rows whose keys the set doesn't hold yet; keys must be unique in ``rows``."""
+        if not self.exists():
+            self._write(rows, "replace", None, keys_checked=True)
+            return
+        fresh = rows.join(self.read().select(*self.keys), self.keys, "left_anti")
+        if not fresh.isEmpty():
+            self.upsert(fresh, keys_checked=True)
+
     def _next_version(self) -> int:
         versions = self.committed_versions()
         return (versions[-1] + 1) if versions else 1

@@ -1,9 +1,9 @@
 """Ingest jobs: land raw records as partitioned columnar folders, quarantine the rest.
 
-Landing is idempotent: the landed and quarantine folders are keyed result
-sets written as one numbered version. Running the job again, or again after a
-stop, finds the version committed (or writes a fresh attempt of it), so the
-published contents are the same either way and nothing is deleted.
+Every delivery lands only the records whose id hasn't landed before, so a
+repeated delivery changes nothing and a later one adds what is new. The landed
+and quarantine folders are keyed result sets: a stopped run leaves them as they
+were, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewlens.functions.calendar import utc_year
 from reviewlens.functions.places import clean_state
@@ -49,28 +50,30 @@ def split_reviews(review: DataFrame) -> Landed:
     return Landed(landed, tagged.where(F.col("reason").isNotNull()))
 
 
+def _land(spark: SparkSession, parts: Landed, key: str, partition: str, schema: StructType,
+          landed_path: str, quarantine_path: str) -> Landed:
+    """Add the new rows of both parts to their sets and read the sets back."""
+    partition_type = StructType().add(partition, parts.landed.schema[partition].dataType)
+    landed_schema = StructType([f for f in schema if f.name != partition] + list(partition_type))
+    landed = KeyedResultSet(spark, landed_path, [key], partition_by=[partition], schema=landed_schema)
+    quarantine = KeyedResultSet(spark, quarantine_path, [key], schema=StructType(list(schema)).add("reason", "string"))
+    landed.add_new(parts.landed)
+    quarantine.add_new(parts.quarantine)
+    return Landed(landed.read(), quarantine.read())
+
+
 def ingest_businesses(spark: SparkSession, business: DataFrame, landed_path: str,
-                      quarantine_path: str, version: int = 1) -> Landed:
-    """Land businesses partitioned by state; quarantine rows without a usable state."""
-    parts = split_businesses(business)
-    landed_set = KeyedResultSet(spark, landed_path, ["business_id"], partition_by=["state"])
-    quarantine_set = KeyedResultSet(spark, quarantine_path, ["business_id"])
+                      quarantine_path: str) -> Landed:
+    """Land new businesses partitioned by state; quarantine rows without a usable state."""
     # Business ids are unique in the source table, so no key check pass.
-    landed_set.replace(parts.landed, version, keys_checked=True)
-    quarantine_set.replace(parts.quarantine, version, keys_checked=True)
-    landed = landed_set.read().select(*BUSINESS.fieldNames())
-    return Landed(landed, quarantine_set.read())
+    out = _land(spark, split_businesses(business), "business_id", "state", BUSINESS, landed_path, quarantine_path)
+    return Landed(out.landed.select(*BUSINESS.fieldNames()), out.quarantine)
 
 
 def ingest_reviews(spark: SparkSession, review: DataFrame, landed_path: str,
-                   quarantine_path: str, version: int = 1) -> Landed:
-    """Land distinct valid reviews partitioned by year; quarantine invalid ones."""
-    parts = split_reviews(review)
-    landed_set = KeyedResultSet(spark, landed_path, ["review_id"], partition_by=["year"])
-    quarantine_set = KeyedResultSet(spark, quarantine_path, ["review_id"])
+                   quarantine_path: str) -> Landed:
+    """Land new distinct valid reviews partitioned by year; quarantine invalid ones."""
     # Copies are identical rows, so distinct rows have distinct review ids:
     # no key check pass over the whole table.
-    landed_set.replace(parts.landed, version, keys_checked=True)
-    quarantine_set.replace(parts.quarantine, version, keys_checked=True)
-    landed = landed_set.read().select(*REVIEW.fieldNames(), F.col("year").cast("int"))
-    return Landed(landed, quarantine_set.read())
+    out = _land(spark, split_reviews(review), "review_id", "year", REVIEW, landed_path, quarantine_path)
+    return Landed(out.landed.select(*REVIEW.fieldNames(), F.col("year").cast("int")), out.quarantine)

@@ -75,6 +75,10 @@ def upsert_batch(target: KeyedResultSet, rows: DataFrame, batch_id: int) -> None
     both numbers committed and changes nothing, and numbers never collide.
     """
     version = 2 * (batch_id + 1)
+    if target.is_committed(version):
+        # The stream stopped between this commit and its own: the rows must be
+        # computed again all the same, or the stream's state is never saved.
+        rows.write.format("noop").mode("overwrite").save()
     target.upsert(rows, version=version, keys_checked=True)
     if target.live_version_count() > target.max_deltas + 1:
         target.compact(version=version + 1)

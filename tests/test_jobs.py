@@ -62,6 +62,22 @@ def test_incremental_refresh_continues_from_earlier_runs(spark, scratch_dir):
     assert spark_rows(again) == spark_rows(full)
 
 
+def test_incremental_refresh_counts_late_reviews_of_an_applied_year(spark, scratch_dir):
+    import datetime as dt
+
+    from reviewlens.schemas import BUSINESS, REVIEW
+    business = spark.createDataFrame([{"business_id": "b", "state": "PA", "stars": 4.0,
+                                       "categories": "Restaurants, Thai"}], BUSINESS)
+    when = dt.datetime(2021, 5, 1, tzinfo=dt.timezone.utc)
+    review = lambda key, text: (key, "u", "b", 5.0, 0, 0, 0, text, when)
+    state = os.path.join(scratch_dir, "state")
+    mean = lambda rows: [r.average_text_length for r in jobs.incremental_length_refresh(
+        spark, business, spark.createDataFrame(rows, REVIEW), state).collect()]
+    assert mean([review("r1", "abc")]) == [3.0]
+    assert mean([review("r1", "abc"), review("r2", "abcdefghi")]) == [6.0]
+    assert mean([review("r2", "abcdefghi")]) == [6.0]
+
+
 def test_ingest_job_counts_landed_and_quarantined(spark, scratch_dir):
     folder = data_dir("odd")
     out = os.path.join(scratch_dir, "landed")

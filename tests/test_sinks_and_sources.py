@@ -119,6 +119,21 @@ def test_review_ingest_is_idempotent(spark, scratch_dir):
     assert any(name.startswith("year=") for _, dirs, _ in os.walk(landed_path) for name in dirs)
 
 
+def test_a_second_delivery_lands_only_what_is_new(spark, scratch_dir):
+    import datetime as dt
+    when = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    row = lambda key, stars: (key, "u", "b", stars, 0, 0, 0, "ok", when)
+    paths = os.path.join(scratch_dir, "l"), os.path.join(scratch_dir, "q")
+    ids = lambda df: sorted(r.review_id for r in df.collect())
+    deliver = lambda *rows: ingest_reviews(spark, spark.createDataFrame(list(rows), REVIEW), *paths)
+    nothing = deliver(row("bad1", None))
+    assert (ids(nothing.landed), ids(nothing.quarantine)) == ([], ["bad1"])
+    first = deliver(row("r1", 4.0))
+    assert (ids(first.landed), ids(first.quarantine)) == (["r1"], ["bad1"])
+    second = deliver(row("r1", 4.0), row("r2", 5.0), row("bad2", 9.0))
+    assert (ids(second.landed), ids(second.quarantine)) == (["r1", "r2"], ["bad1", "bad2"])
+
+
 def test_word_list_file_keeps_lines_as_read(spark, scratch_dir):
     from reviewlens.operators.lexicon import lexicon_table, match_words
     from reviewlens.sources.files import read_lexicon_text
