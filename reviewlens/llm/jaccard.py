@@ -25,8 +25,8 @@ from reviewlens.llm.text import mix, read, settle, window_hashes, word_hashes
 
 #: Coordinates of a point.
 GROUPS = 64
-#: Min-hashes per bin key, and keys per text: two sets with a similarity of 0.8 share no key with a chance of 3e-8.
-RUN, KEYS = 5, 44
+#: Min-hashes per bin key, and keys per text: two sets with a similarity of 0.8 share no key with a chance of 5e-8.
+RUN, KEYS = 4, 32
 #: Points and shingles that one task holds at a time; larger bins are compared part by part.
 MOST_POINTS, MOST_SHINGLES = 8192, 4_000_000
 _SEEDS = mix(np.arange(1, RUN * KEYS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -74,23 +74,9 @@ def profiles(docs: DataFrame, size: int) -> DataFrame:
         profile, "doc_id long, n long, set_a long, set_b long, keys array<long>, point binary")
 
 
-class Forest:
-    """Which rows of a bin are linked so far, and the links that first joined them."""
-
-    def __init__(self, n: int):
-        self.root = np.arange(n)
-        self.links: list[tuple[int, int]] = []
-
-    def add(self, a: int, b: int) -> None:
-        a_root, b_root = self.root[a], self.root[b]
-        if a_root != b_root:
-            self.root[self.root == b_root] = a_root
-            self.links.append((a, b))
-
-
 def search(points: np.ndarray, threshold: float, linked: Callable[[int, int], bool] | None = None,
-           page: int = 64) -> list[tuple[int, int]]:
-    """Links that join all rows of ``points`` connected by pairs within reach of ``threshold``.
+           page: int = 64) -> np.ndarray:
+    """For each row of ``points`` a number that it shares with the rows that links lead to.
 
     Points are sorted by size and packed into pages; a page's box holds its
     largest coordinates and its smallest size. The summed minima of two boxes,
@@ -105,22 +91,31 @@ def search(points: np.ndarray, threshold: float, linked: Callable[[int, int], bo
     pages = [slice(at, min(at + page, len(points))) for at in range(0, len(points), page)]
     boxes = np.array([points[p].max(axis=0) for p in pages])
     least, most = np.array([sizes[p.start] for p in pages]), np.array([sizes[p.stop - 1] for p in pages])
-    forest = Forest(len(points))
+    root = np.arange(len(points))
     for k, p in enumerate(pages):
         reach = np.minimum(boxes[k], boxes[k:]).sum(axis=1) >= need * (least[k] + least[k:]) - 1e-6
         reach &= least[k:] * threshold <= most[k] + 1e-6
         for other in np.flatnonzero(reach) + k:
             q = pages[other]
-            if forest.root[p].min() == forest.root[p].max() == forest.root[q].min() == forest.root[q].max():
+            if root[p].min() == root[p].max() == root[q].min() == root[q].max():
                 continue
             bound = np.minimum(points[p, None], points[None, q]).sum(axis=2)
             near = bound >= need * (sizes[p, None] + sizes[None, q]) - 1e-6
-            near &= forest.root[p, None] != forest.root[None, q]
+            near &= root[p, None] != root[None, q]
             for i, j in zip(*np.nonzero(np.triu(near, 1) if other == k else near)):
                 a, b = p.start + i, q.start + j
-                if forest.root[a] != forest.root[b] and (linked is None or linked(order[a], order[b])):
-                    forest.add(a, b)
-    return [(order[a], order[b]) for a, b in forest.links]
+                if root[a] != root[b] and (linked is None or linked(order[a], order[b])):
+                    root[root == root[b]] = root[a]
+    found = np.empty_like(root)
+    found[order] = root
+    return found
+
+
+def stars(ids: np.ndarray, found: np.ndarray) -> pd.DataFrame:
+    """Links ``a, b`` from each row to the smallest id of those it is connected with."""
+    rows = pd.DataFrame({"a": ids, "found": found})
+    rows["b"] = rows.groupby("found")["a"].transform("min")
+    return rows.loc[rows["a"] != rows["b"], ["a", "b"]]
 
 
 def classes(docs: DataFrame, size: int, threshold: float) -> DataFrame:
@@ -139,10 +134,7 @@ def classes(docs: DataFrame, size: int, threshold: float) -> DataFrame:
     def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, rows in (b for piece in whole_bins(batches) for b in piece.groupby("bin")):
             points = np.frombuffer(b"".join(rows["point"]), dtype=np.int32).reshape(-1, GROUPS)
-            ids = rows["set"].to_numpy()
-            found = search(points, threshold)
-            if found:
-                yield pd.DataFrame({"a": ids[[a for a, _ in found]], "b": ids[[b for _, b in found]]})
+            yield stars(rows["set"].to_numpy(), search(points, threshold))
 
     def equal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, rows in (b for piece in whole_bins(batches) for b in piece.groupby("bin")):
@@ -152,10 +144,8 @@ def classes(docs: DataFrame, size: int, threshold: float) -> DataFrame:
                 common = len(np.intersect1d(found[a], found[b], assume_unique=True))
                 return common >= threshold * (len(found[a]) + len(found[b]) - common) - 1e-9
 
-            ids = rows["set"].to_numpy()
-            pairs = search(np.array([point(x, 4 * GROUPS) for x in found]), threshold, linked)
-            if pairs:
-                yield pd.DataFrame({"a": ids[[a for a, _ in pairs]], "b": ids[[b for _, b in pairs]]})
+            points = np.array([point(x, 4 * GROUPS) for x in found])
+            yield stars(rows["set"].to_numpy(), search(points, threshold, linked))
 
     keyed = first.select("set", F.explode("keys").alias("key"))
     dealt = bins(keyed, "key", "set", F.lit(1), MOST_POINTS).join(first.select("set", "point"), "set")
