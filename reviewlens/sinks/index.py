@@ -21,15 +21,16 @@ def document_id(keys: Sequence[str]) -> F.Column:
     return F.concat_ws(KEY_SEPARATOR, *[F.col(k).cast("string") for k in keys])
 
 
-def index_documents(df: DataFrame, keys: Sequence[str], fields: Sequence[str] | None = None) -> DataFrame:
-    """``doc_id``, the key columns and ``document`` (a JSON object of ``fields``).
+def index_documents(df: DataFrame, keys: Sequence[str], fields: Sequence[str] | None = None,
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the key columns, those in ``keep`` and ``document`` (a JSON object of ``fields``).
 
     Null field values are written as JSON null, so every document has the
     same fields.
     """
     fields = list(df.columns if fields is None else fields)
     document = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    return df.select(document_id(keys).alias("doc_id"), *keys, document.alias("document"))
+    return df.select(document_id(keys).alias("doc_id"), *keys, *keep, document.alias("document"))
 
 
 def bulk_lines(documents: DataFrame, index: str) -> DataFrame:

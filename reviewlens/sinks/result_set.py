@@ -71,6 +71,10 @@ class HadoopFiles:
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(self.path(p))]
 
+    def size(self, p: str) -> int:
+        """Bytes of all files below ``p``."""
+        return self.fs.getContentSummary(self.path(p)).getLength()
+
     def write_text(self, p: str, text: str) -> None:
         """Write ``text`` to ``p`` atomically: a temporary file, then a rename."""
         tmp = f"{p}.{uuid.uuid4().hex}.tmp"
@@ -135,6 +139,18 @@ class KeyedResultSet:
         """Versions a read merges: the latest full version and the upserts after it."""
         return len(self._live_versions())
 
+    def is_scattered(self) -> bool:
+        """Whether compaction pays: many upserts lie on the latest full version and together rival its size.
+
+        Waiting for that keeps the bytes rewritten in proportion to the bytes
+        added; 16 times ``max_deltas`` upserts are merged whatever their size.
+        """
+        live = self._live_versions()
+        if len(live) <= self.max_deltas + 1:
+            return False
+        base, *deltas = [self._files.size(self._data(v)) for v in live]
+        return 2 * sum(deltas) >= base or len(deltas) > 16 * self.max_deltas
+
     # -- reading --------------------------------------------------------
     def exists(self) -> bool:
         return bool(self._live_versions())
@@ -208,14 +224,14 @@ class KeyedResultSet:
     def upsert(self, batch: DataFrame, version: int | None = None, keys_checked: bool = False) -> int:
         """Insert new keys and replace the rows of matching keys, whole rows.
 
-        Once more than ``max_deltas`` upserts sit on the latest full version,
-        the set is compacted, so a read merges a bounded number of versions.
+        A set whose upserts have piled up (:meth:`is_scattered`) is compacted,
+        so a read merges a bounded number of versions.
         Only sets whose versions are numbered here are compacted automatically;
         callers that number versions themselves (e.g. by stream batch) call
         :meth:`compact` at a version number of their choice.
         """
         v = self._write(batch, "upsert" if self.exists() else "replace", version, keys_checked)
-        if version is None and len(self._live_versions()) > self.max_deltas + 1:
+        if version is None and self.is_scattered():
             self.compact()
         return v
 
@@ -224,4 +240,4 @@ class KeyedResultSet:
         current = self.read()
         if current is None:
             return None
-        return self.replace(current, version)
+        return self.replace(current, version, keys_checked=True)

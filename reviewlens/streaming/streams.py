@@ -80,7 +80,7 @@ def upsert_batch(target: KeyedResultSet, rows: DataFrame, batch_id: int) -> None
         # computed again all the same, or the stream's state is never saved.
         rows.write.format("noop").mode("overwrite").save()
     target.upsert(rows, version=version, keys_checked=True)
-    if target.live_version_count() > target.max_deltas + 1:
+    if target.is_scattered():
         target.compact(version=version + 1)
 
 
