@@ -13,11 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.calendar import utc_month
+from reviewlens.functions.calendar import utc_date, utc_month, utc_year
 from reviewlens.functions.ratings import rating_polarity
 from reviewlens.functions.text import cleaned_length
 from reviewlens.operators.catalog import restaurant_catalog
 from reviewlens.operators.reviews import catalog_side, restaurant_review_rows
+from reviewlens.operators.sizing import broadcast_if_bounded
 from reviewlens.operators.topk import top_k_per_group
 
 
@@ -179,3 +180,31 @@ def review_vote_leaders(business: DataFrame, review: DataFrame, k: int = 5) -> D
     rows = restaurant_review_rows(business, review, ["useful"])
     top = top_k_per_group(rows, ["category"], [F.col("useful").desc()], k, "review_id")
     return top.select("category", F.col("rank").cast("int"), "review_id", "business_id", "useful")
+
+
+def restaurant_rating_history(business: DataFrame, review: DataFrame) -> DataFrame:
+    """Mean review stars per restaurant and UTC year, and the change since its latest earlier year with reviews."""
+    rows = restaurant_review_rows(business, review, [F.col("stars").alias("review_star"), utc_year("date").alias("year")])
+    years = rows.where(F.col("review_star").isNotNull()).groupBy("business_id", "year").agg(
+        F.count("*").alias("rated_reviews"), F.avg("review_star").alias("mean_review_star"))
+    before = F.lag("mean_review_star").over(Window.partitionBy("business_id").orderBy("year"))
+    return years.withColumn("change", F.col("mean_review_star") - before)
+
+
+def late_review_share(review: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per UTC month of first arrival: reviews, and the share dated before one that arrived strictly earlier.
+
+    The latest date so far is a running maximum over the moments of arrival,
+    taken within each day and over the days, so no task sorts all of them.
+    """
+    first = arrivals.groupBy("review_id").agg(F.min("arrived_at").alias("arrived_at"))
+    rows = review.select("review_id", "date").distinct().join(first, "review_id")
+    moments = rows.groupBy(utc_date("arrived_at").alias("day"), "arrived_at").agg(F.max("date").alias("latest"))
+    so_far = lambda window: F.max("latest").over(window.rowsBetween(Window.unboundedPreceding, -1))
+    days = moments.groupBy("day").agg(F.max("latest").alias("latest")).select(
+        "day", so_far(Window.orderBy("day")).alias("days_before"))
+    known = moments.withColumn("same_day", so_far(Window.partitionBy("day").orderBy("arrived_at"))).join(
+        days, "day").select("arrived_at", F.greatest("same_day", "days_before").alias("latest_before"))
+    late = F.coalesce(F.col("date") < F.col("latest_before"), F.lit(False))
+    return (rows.join(broadcast_if_bounded(known)[0], "arrived_at").groupBy(utc_month("arrived_at").alias("month"))
+            .agg(F.count("*").alias("reviews"), F.avg(late.cast("double")).alias("late_share")))

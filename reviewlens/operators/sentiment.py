@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,30 +68,33 @@ def hashing_tf(input_col: str = FILTERED) -> HashingTF:
     return HashingTF(inputCol=input_col, outputCol=TERM_COUNTS, numFeatures=NUM_FEATURES)
 
 
-def sentiment_pipeline(text_col: str = TEXT, smoothing: float = 1.0) -> Pipeline:
-    """The five-stage pipeline: tokens, stop words, hashed counts, IDF, naive Bayes."""
-    return Pipeline(stages=[
-        tokenizer(text_col),
-        stop_words_remover(),
-        hashing_tf(),
-        IDF(inputCol=TERM_COUNTS, outputCol=FEATURES, minDocFreq=0),
-        NaiveBayes(featuresCol=FEATURES, labelCol="label", smoothing=smoothing,
-                   modelType="multinomial"),
-    ])
+def term_counts(df: DataFrame, text_col: str = TEXT) -> DataFrame:
+    """``df`` with the hashed term counts of its texts, which may not be null, in place of the texts."""
+    for stage in (tokenizer(text_col), stop_words_remover(), hashing_tf()):
+        df = stage.transform(df)
+    return df.drop(text_col, WORDS, FILTERED)
+
+
+def fit_term_counts(counted: DataFrame, text_col: str = TEXT, smoothing: float = 1.0) -> PipelineModel:
+    """The five-stage model (tokens, stop words, hashed counts, IDF, naive Bayes) fitted on :func:`term_counts` rows."""
+    weigh = IDF(inputCol=TERM_COUNTS, outputCol=FEATURES, minDocFreq=0).fit(counted)
+    bayes = NaiveBayes(featuresCol=FEATURES, labelCol="label", smoothing=smoothing,
+                       modelType="multinomial").fit(weigh.transform(counted))
+    return PipelineModel([tokenizer(text_col), stop_words_remover(), hashing_tf(), weigh, bayes])
 
 
 def fit_sentiment(train: DataFrame, text_col: str = TEXT) -> PipelineModel:
     """Fit on ``(text, label)`` rows; null text is skipped.
 
-    The narrow training input is persisted for the fit, since IDF and naive
-    Bayes each pass over it, and released afterwards.
+    IDF and naive Bayes each pass over the training rows, so their hashed term
+    counts are persisted for the fit.
     """
-    rows = train.select(text_col, F.col("label").cast("double").alias("label")).where(
-        F.col(text_col).isNotNull()).persist()
+    rows = train.select(text_col, F.col("label").cast("double").alias("label")).where(F.col(text_col).isNotNull())
+    counted = term_counts(rows, text_col).persist()
     try:
-        return sentiment_pipeline(text_col).fit(rows)
+        return fit_term_counts(counted, text_col)
     finally:
-        rows.unpersist()
+        counted.unpersist()
 
 
 def predict(model: PipelineModel, df: DataFrame, text_col: str = TEXT) -> DataFrame:

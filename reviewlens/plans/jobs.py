@@ -19,6 +19,9 @@ Run from the command line with spark-submit (package shipped with
 from __future__ import annotations
 
 import argparse
+import logging
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,82 +37,105 @@ from reviewlens.operators import reports as rep
 from reviewlens.operators import reviews as rev
 from reviewlens.operators import sentiment as ml
 from reviewlens.schemas import BUSINESS, COMMENTS, LEXICON, REVIEW
+from reviewlens.sinks.index import index_documents, write_bulk_files
 from reviewlens.sinks.result_set import KeyedResultSet
-from reviewlens.sources.files import ParsedFile, read_json_lines
+from reviewlens.sources.files import read_json_lines, read_lexicon_text, read_review_csv
 from reviewlens.sources.ingest import ingest_businesses, ingest_reviews
 
+LOG = logging.getLogger(__name__)
+READERS = {"json": read_json_lines, "csv": read_review_csv}
+REPORTS = ("text_length", "positive_common_count", "negative_common_count")
 LENGTH_KEYS = ["review_star", "category"]
 # Versions of one refresh are numbered by year within this range.
 YEARS = 10_000
 TRAINING_SCHEMA = "train_rows bigint, test_rows bigint, accuracy double"
 
 
-def read_input(spark: SparkSession, path: str, schema: T.StructType, input_format: str,
-               opened: list[ParsedFile] | None = None) -> DataFrame:
-    """Read ``path`` with a declared schema: 'json' (lines) or 'parquet'.
+def read_counted(spark: SparkSession, path: str, schema: T.StructType, input_format: str,
+                 rejects: str) -> tuple[DataFrame, int]:
+    """The rows of ``path`` and the number of lines that don't parse.
 
-    Parsed JSON inputs are appended to ``opened`` so the caller can release
-    their cache when done.
+    The format is 'json' (lines), 'csv' (with a header) or 'parquet'. Lines
+    that don't parse are kept in a new folder below ``rejects``.
     """
-    if input_format == "json":
-        parsed = read_json_lines(spark, path, schema)
-        if opened is not None:
-            opened.append(parsed)
-        return parsed.rows
     if input_format == "parquet":
-        return spark.read.schema(schema).parquet(path)
-    raise ValueError(f"unknown input format {input_format!r}")
+        return spark.read.schema(schema).parquet(path), 0
+    if input_format not in READERS:
+        raise ValueError(f"unknown input format {input_format!r}")
+    parsed = READERS[input_format](spark, path, schema)
+    count = parsed.rejected_count()
+    if count:
+        kept = f"{rejects.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+        parsed.rejected.write.text(kept)
+        LOG.warning("%d lines of %s could not be parsed; they are kept in %s", count, path, kept)
+    return parsed.rows, count
 
 
-def review_reports(spark: SparkSession, business_path: str, review_path: str,
-                   lexicon_path: str, out_dir: str, input_format: str = "json",
-                   names: tuple[str, str, str] = ("text_length", "positive_common_count",
-                                                  "negative_common_count")) -> DataFrame:
-    """The batch analysis job.
+def read_input(spark: SparkSession, path: str, schema: T.StructType, input_format: str, rejects: str) -> DataFrame:
+    """The rows of :func:`read_counted`; their number of rejected lines is logged."""
+    return read_counted(spark, path, schema, input_format, rejects)[0]
 
-    Publishes the length report to ``<out_dir>/<names[0]>`` by upsert on
-    (review_star, category), and the praise and complaint top-20 lists to
+
+def read_lexicon(spark: SparkSession, path: str | dict[str, str], input_format: str, rejects: str) -> DataFrame:
+    """The word list at ``path``, or one word-per-line text file for each polarity."""
+    if isinstance(path, str):
+        return read_input(spark, path, LEXICON, input_format, rejects)
+    return reduce(DataFrame.unionByName, [read_lexicon_text(spark, p, polarity) for polarity, p in path.items()])
+
+
+def publish_reports(spark: SparkSession, business_path: str, review_path: str, lexicon_path: str | dict[str, str],
+                    out_dir: str, input_format: str = "json", names: tuple[str, str, str] = REPORTS,
+                    review_format: str | None = None, bulk_dir: str | None = None) -> DataFrame:
+    """Build the three reports from raw files and publish them, also as search documents.
+
+    The length report goes to ``<out_dir>/<names[0]>`` by upsert on
+    (review_star, category); the praise and complaint top-20 lists go to
     ``<out_dir>/<names[1]>`` and ``<out_dir>/<names[2]>``, replacing their
-    contents, keyed by word. Keys are checked before anything is published.
-    Word counts for both polarities come from one pass over the reviews.
-    Returns the three published sets as one table.
+    contents, keyed by word. A report with null or repeated keys is rejected
+    and its set left as it was. Word counts for both polarities come from one
+    pass over the reviews. Lines that don't parse are kept in
+    ``<out_dir>/rejected``.
+
+    Returns the published rows with their index (the report's name), document
+    id and document. With ``bulk_dir``, a new folder, they are also written
+    there as bulk-load files, one folder for each index; the files of the word
+    lists are meant for an emptied index, as those lists are replaced.
     """
-    opened: list[ParsedFile] = []
-    business = read_input(spark, business_path, BUSINESS, input_format, opened)
-    review = read_input(spark, review_path, REVIEW, input_format, opened)
-    lexicon = read_input(spark, lexicon_path, LEXICON, input_format, opened)
     out = out_dir.rstrip("/")
+    rejects = f"{out}/rejected"
+    business = read_input(spark, business_path, BUSINESS, input_format, rejects)
+    review = read_input(spark, review_path, REVIEW, review_format or input_format, rejects)
+    lexicon = read_lexicon(spark, lexicon_path, input_format, rejects)
 
-    length = rep.length_by_star_cuisine(business, review)
     length_set = KeyedResultSet(spark, f"{out}/{names[0]}", LENGTH_KEYS)
-    length_set.upsert(length)
-
-    counts = lex.exclude_generic(lex.word_counts(lex.lexicon_hits(business, review, lexicon)))
-    counts = counts.persist()
+    length_set.upsert(rep.length_by_star_cuisine(business, review))
+    published = [(names[0], length_set, "average_text_length")]
+    counts = lex.exclude_generic(lex.word_counts(lex.lexicon_hits(business, review, lexicon))).persist()
     try:
-        published = []
         for polarity, name in ((POSITIVE, names[1]), (NEGATIVE, names[2])):
-            top = lex.top_words(counts.where(F.col("polarity") == polarity).select("word", "count"))
             target = KeyedResultSet(spark, f"{out}/{name}", ["word"])
-            target.replace(top)
-            published.append((name, target))
+            target.replace(lex.top_words(counts.where(F.col("polarity") == polarity).select("word", "count")))
+            published.append((name, target, "count"))
     finally:
         counts.unpersist()
-        for parsed in opened:
-            parsed.release()
-
-    parts = [length_set.read().select(
-        F.lit(names[0]).alias("report"), "review_star", "category",
-        F.lit(None).cast("string").alias("word"), F.col("average_text_length").alias("value"))]
-    for name, target in published:
-        parts.append(target.read().select(
-            F.lit(name).alias("report"), F.lit(None).cast("double").alias("review_star"),
-            F.lit(None).cast("string").alias("category"), "word",
-            F.col("count").cast("double").alias("value")))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+
+    parts = []
+    for name, target, value in published:
+        documents = index_documents(target.read(), target.keys, [*target.keys, value], keep=[value])
+        if bulk_dir:
+            write_bulk_files(documents, name, f"{bulk_dir.rstrip('/')}/{name}")
+        keys = [F.col(c) if c in target.keys else F.lit(None).cast(kind).alias(c)
+                for c, kind in (("review_star", "double"), ("category", "string"), ("word", "string"))]
+        parts.append(documents.select(F.lit(name).alias("index"), *keys, F.col(value).cast("double").alias("value"),
+                                      "doc_id", "document"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def review_reports(spark: SparkSession, business_path: str, review_path: str, lexicon_path: str | dict[str, str],
+                   out_dir: str, input_format: str = "json", names: tuple[str, str, str] = REPORTS) -> DataFrame:
+    """The batch analysis job: publish the reports and return the three published sets as one table."""
+    rows = publish_reports(spark, business_path, review_path, lexicon_path, out_dir, input_format, names)
+    return rows.select(F.col("index").alias("report"), "review_star", "category", "word", "value")
 
 
 def train_sentiment(spark: SparkSession, review_path: str, model_path: str,
@@ -119,14 +145,15 @@ def train_sentiment(spark: SparkSession, review_path: str, model_path: str,
 
     Reviews without stars or text are left out. Accuracy is over the test half.
     """
-    review = read_input(spark, review_path, REVIEW, input_format)
-    # The labelled, de-duplicated rows feed both the fit and the evaluation;
-    # keep them for the duration of the job instead of re-reading the input.
-    rows = ml.split_reviews(review).persist()
+    review = read_input(spark, review_path, REVIEW, input_format, f"{model_path.rstrip('/')}/rejected")
+    # The hashed term counts feed both the fit and the evaluation; keep them
+    # for the duration of the job instead of the texts.
+    rows = ml.term_counts(ml.split_reviews(review)).select("label", "split", ml.TERM_COUNTS).persist()
     try:
-        model = ml.fit_sentiment(rows.where(F.col("split") == "train"))
+        model = ml.fit_term_counts(rows.where(F.col("split") == "train"))
         ml.save_model(model, model_path)
-        scored = ml.predict(model, rows)
+        weigh, bayes = model.stages[-2:]
+        scored = bayes.transform(weigh.transform(rows))
         is_test = F.col("split") == "test"
         hit = (F.col("prediction") == F.col("label").cast("double")).cast("double")
         metrics = scored.agg(
@@ -139,23 +166,33 @@ def train_sentiment(spark: SparkSession, review_path: str, model_path: str,
 
 
 def score_comments(spark: SparkSession, model_path: str, comments_path: str,
-                   out_path: str | None = None, input_format: str = "parquet") -> DataFrame:
+                   out_path: str, input_format: str = "parquet") -> DataFrame:
     """Score each distinct comment with the saved model.
 
-    Null text gets a null prediction. With ``out_path`` the scores are
-    published there as a result set keyed by comment_id.
+    Null text gets a null prediction. The scores are published at ``out_path``
+    as a result set keyed by comment_id.
     """
     model = ml.load_model(model_path)
-    comments = rev.distinct_reviews(read_input(spark, comments_path, COMMENTS, input_format),
-                                    "comment_id")
+    comments = rev.distinct_reviews(read_input(
+        spark, comments_path, COMMENTS, input_format, f"{out_path.rstrip('/')}/rejected"), "comment_id")
     scored = ml.predict(model, comments.select("comment_id", "text"))
-    if out_path is None:
-        return scored
     target = KeyedResultSet(spark, out_path, ["comment_id"])
     target.upsert(scored)
     return target.read()
 
 
+def score_text_file(spark: SparkSession, model_path: str, text_path: str, out_path: str) -> DataFrame:
+    """``text, prediction`` for each line of a text file, as scored by the saved model.
+
+    Lines are scored as they are, repeated and empty ones too. The result is
+    written to a new folder below ``out_path``.
+    """
+    texts = spark.read.text(text_path).select(F.col("value").alias("text"))
+    target = f"{out_path.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    ml.predict(ml.load_model(model_path), texts).select("text", "prediction").write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def incremental_length_refresh(spark: SparkSession, business: DataFrame, review: DataFrame,
                                state_dir: str) -> DataFrame:
     """Refresh the length report with the reviews that are new since the last run.
@@ -220,20 +257,25 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("reports", help="publish the length and top-word reports")
     p.add_argument("--business", required=True)
     p.add_argument("--review", required=True)
-    p.add_argument("--lexicon", required=True)
+    words = p.add_mutually_exclusive_group(required=True)
+    words.add_argument("--lexicon", help="word list with a polarity column")
+    words.add_argument("--word-files", nargs=2, metavar=("POSITIVE", "NEGATIVE"), help="text files, one word per line")
+    p.add_argument("--review-format", choices=["json", "csv", "parquet"], help="if other than --format")
+    p.add_argument("--bulk", help="new folder for bulk-load files of a search index")
     p.add_argument("--out", required=True)
     p.add_argument("--format", default="json", choices=["json", "parquet"])
-    p.add_argument("--names", nargs=3, default=["text_length", "positive_common_count",
-                                                "negative_common_count"])
+    p.add_argument("--names", nargs=3, default=REPORTS)
     t = sub.add_parser("train", help="train, evaluate and save the sentiment model")
     t.add_argument("--review", required=True)
     t.add_argument("--model", required=True)
-    t.add_argument("--format", default="parquet", choices=["json", "parquet"])
+    t.add_argument("--format", default="parquet", choices=["json", "csv", "parquet"])
     s = sub.add_parser("score", help="score comments with the saved model")
     s.add_argument("--model", required=True)
-    s.add_argument("--comments", required=True)
+    texts = s.add_mutually_exclusive_group(required=True)
+    texts.add_argument("--comments")
+    texts.add_argument("--texts", help="text file, one text per line")
     s.add_argument("--out", required=True)
-    s.add_argument("--format", default="parquet", choices=["json", "parquet"])
+    s.add_argument("--format", default="parquet", choices=["json", "csv", "parquet"])
     i = sub.add_parser("ingest", help="land business and review records, quarantining the rest")
     i.add_argument("--business")
     i.add_argument("--review")
@@ -248,18 +290,21 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"reviewlens-{args.command}").getOrCreate()
     if args.command == "reports":
-        out = review_reports(spark, args.business, args.review, args.lexicon, args.out,
-                             args.format, tuple(args.names))
+        lexicon = args.lexicon or dict(zip((POSITIVE, NEGATIVE), args.word_files))
+        out = publish_reports(spark, args.business, args.review, lexicon, args.out, args.format,
+                              tuple(args.names), args.review_format, args.bulk)
     elif args.command == "train":
         out = train_sentiment(spark, args.review, args.model, args.format)
+    elif args.command == "score" and args.texts:
+        out = score_text_file(spark, args.model, args.texts, args.out)
     elif args.command == "score":
         out = score_comments(spark, args.model, args.comments, args.out, args.format)
     elif args.command == "ingest":
         out = ingest(spark, args.out, args.business, args.review, args.format)
     else:
         out = incremental_length_refresh(
-            spark, read_input(spark, args.business, BUSINESS, args.format),
-            read_input(spark, args.review, REVIEW, args.format), args.state)
+            spark, read_input(spark, args.business, BUSINESS, args.format, f"{args.state}/rejected"),
+            read_input(spark, args.review, REVIEW, args.format, f"{args.state}/rejected"), args.state)
     out.show(20, truncate=False)
 
 
@@ -267,18 +312,19 @@ def ingest(spark: SparkSession, out_dir: str, business_path: str | None = None,
            review_path: str | None = None, input_format: str = "json") -> DataFrame:
     """Land businesses under ``<out_dir>/business`` and reviews under
     ``<out_dir>/review`` (each with a ``quarantine`` beside it); returns the
-    number of landed and quarantined rows per table."""
+    number of landed and quarantined rows per table, and of lines of this
+    delivery that don't parse, which are kept in ``<out_dir>/<table>/rejected``."""
     out = out_dir.rstrip("/")
     counts = []
     if business_path:
-        landed = ingest_businesses(spark, read_input(spark, business_path, BUSINESS, input_format),
-                                   f"{out}/business/landed", f"{out}/business/quarantine")
-        counts.append(("business", landed.landed.count(), landed.quarantine.count()))
+        rows, rejected = read_counted(spark, business_path, BUSINESS, input_format, f"{out}/business/rejected")
+        landed = ingest_businesses(spark, rows, f"{out}/business/landed", f"{out}/business/quarantine")
+        counts.append(("business", landed.landed.count(), landed.quarantine.count(), rejected))
     if review_path:
-        landed = ingest_reviews(spark, read_input(spark, review_path, REVIEW, input_format),
-                                f"{out}/review/landed", f"{out}/review/quarantine")
-        counts.append(("review", landed.landed.count(), landed.quarantine.count()))
-    return spark.createDataFrame(counts, "table string, landed bigint, quarantined bigint")
+        rows, rejected = read_counted(spark, review_path, REVIEW, input_format, f"{out}/review/rejected")
+        landed = ingest_reviews(spark, rows, f"{out}/review/landed", f"{out}/review/quarantine")
+        counts.append(("review", landed.landed.count(), landed.quarantine.count(), rejected))
+    return spark.createDataFrame(counts, "table string, landed bigint, quarantined bigint, rejected_lines bigint")
 
 
 if __name__ == "__main__":

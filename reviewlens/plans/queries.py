@@ -1,8 +1,8 @@
 """Runnable queries over a folder of input tables.
 
 Every function here takes ``(spark, tables_dir)``: ``tables_dir`` holds
-``business.parquet``, ``review.parquet``, ``lexicon.parquet`` and
-``comments.parquet``. Each returns a DataFrame; queries that publish results,
+``business.parquet``, ``review.parquet``, ``lexicon.parquet``,
+``comments.parquet`` and ``arrivals.parquet``. Each returns a DataFrame; queries that publish results,
 land files or save models write into a stable working folder under the
 session's shared folder (see :func:`reviewlens.session.job_dir`).
 """
@@ -201,6 +201,18 @@ def monthly_review_volume(spark: SparkSession, root: str) -> DataFrame:
     return rep.monthly_review_volume(t.business(), t.review())
 
 
+def restaurant_rating_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per restaurant and UTC year: rated reviews, their mean stars and the change since the year before."""
+    t = Tables(spark, root)
+    return rep.restaurant_rating_history(t.business(), t.review())
+
+
+def late_review_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC month of arrival, the share of reviews dated before reviews delivered earlier."""
+    t = Tables(spark, root)
+    return rep.late_review_share(t.review(), t.arrivals())
+
+
 def cuisine_polarity_share(spark: SparkSession, root: str) -> DataFrame:
     """Per cuisine, the shares of reviews that are positive, negative or neither by stars."""
     t = Tables(spark, root)

@@ -193,6 +193,28 @@ SELECT strftime(timezone('UTC', date), '%Y-%m') AS month, category, count(*) AS
        avg(review_star) AS mean_review_star, avg(len) AS mean_length
 FROM lengths GROUP BY month, category"""
 
+RESTAURANT_RATING_HISTORY_SQL = f"""WITH {RESTAURANT_REVIEWS_CTE},
+years AS (
+    SELECT business_id, CAST(year(timezone('UTC', date)) AS INTEGER) AS year, count(*) AS rated_reviews,
+           avg(review_star) AS mean_review_star
+    FROM restaurant_reviews WHERE review_star IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, mean_review_star - lag(mean_review_star) OVER (PARTITION BY business_id ORDER BY year) AS change
+FROM years"""
+
+LATE_REVIEW_SHARE_SQL = """WITH dated AS (
+    SELECT review_id, date, min(arrived_at) AS arrived_at
+    FROM (SELECT DISTINCT review_id, date FROM review) JOIN arrivals USING (review_id) GROUP BY ALL
+),
+judged AS (
+    SELECT arrived_at, date < max(date) OVER (
+        ORDER BY arrived_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS late
+    FROM dated
+)
+SELECT strftime(timezone('UTC', arrived_at), '%Y-%m') AS month, count(*) AS reviews,
+       avg(CASE WHEN late THEN 1.0 ELSE 0.0 END) AS late_share
+FROM judged GROUP BY 1"""
+
 CUISINE_POLARITY_SHARE_SQL = f"""WITH {RESTAURANT_REVIEWS_CTE}
 SELECT category, count(*) AS reviews,
        avg(CASE WHEN review_star > 3 THEN 1.0 ELSE 0.0 END) AS positive_share,

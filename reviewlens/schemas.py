@@ -59,4 +59,10 @@ COMMENTS = T.StructType([
     T.StructField("text", T.StringType()),
 ])
 
-TABLES = {"business": BUSINESS, "review": REVIEW, "lexicon": LEXICON, "comments": COMMENTS}
+ARRIVALS = T.StructType([
+    T.StructField("arrival_id", T.LongType()),
+    T.StructField("review_id", T.StringType()),
+    T.StructField("arrived_at", T.TimestampType()),
+])
+
+TABLES = {"business": BUSINESS, "review": REVIEW, "lexicon": LEXICON, "comments": COMMENTS, "arrivals": ARRIVALS}

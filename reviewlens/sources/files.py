@@ -6,6 +6,7 @@ do not parse aside instead of dropping them silently.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.schemas import BUSINESS, REVIEW
+from reviewlens.session import shared_dir
 
 CORRUPT = "_corrupt_record"
 # Null marker for CSV reads: a NUL character, which review text never holds.
@@ -25,29 +27,26 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 class ParsedFile:
     """Rows that parsed, and the raw text of lines that did not.
 
-    Both come from one cached parse of the input, so a line is judged the
-    same way in both; call :meth:`release` when done with them.
+    Both are read from one stored parse of the input, so a line is judged the
+    same way in both, whichever columns are used.
     """
 
     rows: DataFrame
     rejected: DataFrame
-    parsed: DataFrame | None = None
 
     def rejected_count(self) -> int:
         return self.rejected.count()
 
-    def release(self) -> None:
-        if self.parsed is not None:
-            self.parsed.unpersist()
-
 
 def _split_parsed(raw: DataFrame, schema: T.StructType) -> ParsedFile:
-    # The corrupt-record column is only reliable when read together with the
-    # data columns, so both halves select from the same persisted scan.
-    raw = raw.persist()
-    rows = raw.where(F.col(CORRUPT).isNull()).select(*[f.name for f in schema.fields])
-    rejected = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"))
-    return ParsedFile(rows, rejected, raw)
+    # The corrupt-record column is only reliable when read together with all
+    # data columns, so the parse is written once, as Parquet in the shared folder.
+    spark = raw.sparkSession
+    path = f"{shared_dir(spark)}/parsed/{uuid.uuid4().hex}"
+    raw.write.parquet(path)
+    stored = spark.read.schema(raw.schema).parquet(path)
+    return ParsedFile(stored.where(F.col(CORRUPT).isNull()).select(*schema.fieldNames()),
+                      stored.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line")))
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> ParsedFile:
@@ -76,7 +75,8 @@ def read_review_csv(spark: SparkSession, path: str, schema: T.StructType = REVIE
 
     Quotes inside values are doubled; an empty unquoted field is null and
     ``""`` is the empty string. (The parser reports an empty unquoted field as
-    its null marker; a marker no text holds keeps the two apart.)
+    its null marker; a marker no text holds keeps the two apart.) A file with
+    multi-line text can't be split, so each is read by one task.
     """
     full = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
     raw = (spark.read.schema(full)

@@ -17,7 +17,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The four input tables of one data folder."""
+    """The input tables of one data folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -34,3 +34,6 @@ class Tables:
 
     def comments(self) -> DataFrame:
         return read_table(self.spark, self.root, "comments")
+
+    def arrivals(self) -> DataFrame:
+        return read_table(self.spark, self.root, "arrivals")

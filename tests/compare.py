@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("business", "review", "lexicon", "comments")
+TABLES = ("business", "review", "lexicon", "comments", "arrivals")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

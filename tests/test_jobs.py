@@ -88,3 +88,55 @@ def test_ingest_job_counts_landed_and_quarantined(spark, scratch_dir):
     assert result["review"] == (len(con.execute(ref.REVIEW_INGEST_SQL).fetchall()),
                                 len(con.execute(ref.REVIEW_QUARANTINE_SQL).fetchall()))
     jobs.main(["ingest", "--business", f"{folder}/business.parquet", "--out", out, "--format", "parquet"])
+    # Made-up deliveries: one good line and one that is cut off.
+    broken = os.path.join(scratch_dir, "broken.json")
+    with open(broken, "w", encoding="utf-8") as f:
+        f.write('{"review_id": "new", "business_id": "b", "stars": 5.0, "text": "good", "date": "2020-01-01T00:00:00.000000Z"}\n'
+                '{"review_id": "cut o\n')
+    fresh = os.path.join(scratch_dir, "fresh")
+    row = jobs.ingest(spark, fresh, review_path=broken).first()
+    assert (row.landed, row.quarantined, row.rejected_lines) == (1, 0, 1)
+    assert [r.value for r in spark.read.text(f"{fresh}/review/rejected/*").collect()] == ['{"review_id": "cut o']
+
+
+def test_reports_from_csv_and_word_files_with_bulk_files(spark, scratch_dir):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from reviewlens.sources.files import csv_write_options
+    folder = data_dir("odd")
+    t = Tables(spark, folder)
+    path = lambda name: os.path.join(scratch_dir, name)
+    t.business().write.option("ignoreNullFields", "false").json(path("business"))
+    t.review().write.options(**csv_write_options()).csv(path("review"))
+    for polarity in ("positive", "negative"):
+        t.lexicon().where(F.col("polarity") == polarity).select("word").write.text(path(polarity))
+    jobs.main(["reports", "--business", path("business"), "--review", path("review"), "--review-format", "csv",
+               "--word-files", path("positive"), path("negative"), "--out", path("out"), "--bulk", path("bulk")])
+    want = {(r[0], "|".join(str(x) for x in r[1:4] if x is not None)): r[4]
+            for r in duck(folder).execute(ref.REVIEW_REPORTS_JOB_SQL).fetchall()}
+    found = {}
+    for index in ("text_length", "positive_common_count", "negative_common_count"):
+        for file in sorted(os.listdir(f"{path('bulk')}/{index}")):
+            if file.startswith("part-"):
+                with open(f"{path('bulk')}/{index}/{file}", encoding="utf-8") as f:
+                    lines = [json.loads(x) for x in f]
+                for action, body in zip(lines[::2], lines[1::2]):
+                    assert action["update"]["_index"] == index
+                    found[index, action["update"]["_id"]] = body["doc"].get("average_text_length", body["doc"].get("count"))
+    assert found.keys() == want.keys()
+    assert all(abs((found[k] or 0) - (want[k] or 0)) < 1e-6 for k in want)
+
+
+def test_train_from_csv_and_score_a_text_file(spark, scratch_dir):
+    from reviewlens.sources.files import csv_write_options
+    path = lambda name: os.path.join(scratch_dir, name)
+    Tables(spark, data_dir("sf0.001")).review().write.options(**csv_write_options()).csv(path("review"))
+    jobs.main(["train", "--review", path("review"), "--format", "csv", "--model", path("model")])
+    with open(path("texts.txt"), "w", encoding="utf-8") as f:
+        f.write("Great food, lovely staff\n\n  Awful, never again \nGreat food, lovely staff\n")
+    jobs.main(["score", "--model", path("model"), "--texts", path("texts.txt"), "--out", path("scored")])
+    rows = spark.read.parquet(f"{path('scored')}/*").collect()
+    assert sorted(r.text for r in rows) == ["", "  Awful, never again ", "Great food, lovely staff", "Great food, lovely staff"]
+    assert {r.prediction for r in rows} <= {0.0, 1.0} and len({(r.text, r.prediction) for r in rows}) == 3
