@@ -29,6 +29,8 @@ GROUPS = 64
 RUN, KEYS = 4, 32
 #: Points and shingles that one task holds at a time; larger bins are compared part by part.
 MOST_POINTS, MOST_SHINGLES = 8192, 4_000_000
+#: Rows without an id get one above this while links are followed.
+NO_ID = 1 << 62
 _SEEDS = mix(np.arange(1, RUN * KEYS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -124,8 +126,11 @@ def classes(docs: DataFrame, size: int, threshold: float) -> DataFrame:
     Two documents are linked if their sets of ``size``-word shingles (the whole
     text, if shorter) have a Jaccard similarity of at least ``threshold``; the
     smallest id that links lead to names the component. A null or blank text
-    has no shingles and is linked with nothing. Ids are integers.
+    has no shingles and is linked with nothing. Ids are integers and name one
+    text each; a row without one is linked like any other, but names no component.
     """
+    own = F.lit(NO_ID) + F.shiftrightunsigned(F.xxhash64("text"), 2)
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), own).alias("doc_id"), "text")
     known = settle(profiles(docs, size))
     sets = known.where("n > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("set"))
     named = known.join(sets, ["set_a", "set_b"])
@@ -156,7 +161,9 @@ def classes(docs: DataFrame, size: int, threshold: float) -> DataFrame:
     links = together(dealt).mapInPandas(equal, "a long, b long")
     found = components(links).withColumnRenamed("node", "set")
     return (known.select("doc_id", "n", "set_a", "set_b").join(sets, ["set_a", "set_b"], "left").join(found, "set", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "set", "doc_id").alias("component_id")))
+            .withColumn("component_id", F.coalesce("component", "set", "doc_id"))
+            .select(F.when(F.col("doc_id") < NO_ID, F.col("doc_id")).alias("doc_id"), F.col("n").alias("n_shingles"),
+                    F.when(F.col("component_id") < NO_ID, F.col("component_id")).alias("component_id")))
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

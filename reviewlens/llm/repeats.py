@@ -28,6 +28,8 @@ from reviewlens.llm.text import mix, read, settle
 LENGTH, GRAM = 200, 50
 BEFORE = LENGTH - GRAM
 AROUND = BEFORE + LENGTH
+#: What tells texts apart: the document's id, and a hash of the text for ids that are null or come with several texts.
+ID = ["doc", "version"]
 #: Texts around anchors that one task compares at a time.
 MOST_AROUND = 8192
 _SLICE = 1 << 19
@@ -189,7 +191,7 @@ def maximal(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, first, last``: byte spans of ``docs`` (doc_id, binary text) whose union all repeated passages make up."""
+    """``ID`` and ``first, last``: byte spans of ``docs`` (``ID``, binary text) whose union all repeated passages make up."""
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -206,29 +208,29 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             table = np.concatenate(rows, axis=1)
             sizes = [x.shape[1] for x in rows]
             hit = known.value.may_hold(table[1])
-            yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes)[hit],
+            yield pd.DataFrame({**{c: np.repeat(batch[c].to_numpy(), sizes)[hit] for c in ID},
                                 "n_bytes": np.repeat([len(x or b"") for x in batch["text"]], sizes)[hit],
                                 **dict(zip(("place", "gram", "around", "low", "high"), table[:, hit]))})
 
-    found = settle(docs.mapInPandas(places, "doc_id long, n_bytes long, place long, gram long, around long, low long, high long"))
+    found = settle(docs.mapInPandas(places, "doc long, version long, n_bytes long, place long, gram long, around long, low long, high long"))
     first = F.greatest(F.lit(0), F.col("place") - BEFORE)
     last = F.least(F.col("n_bytes"), F.col("place") + LENGTH)
-    texts = found.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "place", "low", "high")).alias("one"))
+    texts = found.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct(*ID, "place", "low", "high")).alias("one"))
     # The same text around an anchor twice: all of it is repeated, and one of them stands for all.
     whole = found.join(texts.where("n > 1").select("gram", "around"), ["gram", "around"]).select(
-        "doc_id", first.alias("first"), last.alias("last")).where(F.col("last") - F.col("first") >= LENGTH)
+        *ID, first.alias("first"), last.alias("last")).where(F.col("last") - F.col("first") >= LENGTH)
     chosen = bins(texts.select("gram", "one.*", F.xxhash64("one").alias("member")), "gram", "member", F.lit(1), MOST_AROUND)
     cut = F.expr(f"substring(text, greatest(0, place - {BEFORE}) + 1, {LENGTH} + least(place, {BEFORE}))")
-    around = chosen.join(docs.dropDuplicates(["doc_id"]), "doc_id").select(
-        "bin", "doc_id", "place", "low", "high", F.least("place", F.lit(BEFORE)).alias("before"), cut.alias("text"))
+    around = chosen.join(docs.dropDuplicates(ID), ID).select(
+        "bin", *ID, "place", "low", "high", F.least("place", F.lit(BEFORE)).alias("before"), cut.alias("text"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_bins(batches):
             row, begin, end = repeated(list(rows["text"]), *[rows[c].to_numpy() for c in ("before", "bin", "low", "high")])
             start = (rows["place"] - rows["before"]).to_numpy()[row]
-            yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[row], "first": start + begin, "last": start + end})
+            yield pd.DataFrame({**{c: rows[c].to_numpy()[row] for c in ID}, "first": start + begin, "last": start + end})
 
-    return whole.unionByName(together(around).mapInPandas(compare, "doc_id long, first long, last long"))
+    return whole.unionByName(together(around).mapInPandas(compare, "doc long, version long, first long, last long"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -236,12 +238,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     The texts are bytes. Each byte of a passage that starts anywhere else goes,
     in all its copies; passages never cross documents. A null text is empty.
-    Rows repeated with their id are copies of each other.
+    Repeated rows are copies of each other, and ids may be null or repeated.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    spans = settle(repeated_spans(texts))
+    texts = texts.select("doc_id", "text", F.coalesce("doc_id", F.lit(0)).alias("doc"), F.xxhash64("text").alias("version"))
+    spans = settle(repeated_spans(texts.select(*ID, "text")))
     touched = docs.sparkSession.sparkContext.broadcast(BlockedBloom.of(
-        spans.select(F.xxhash64("doc_id").alias("key")).distinct(), "key"))
+        spans.select(F.xxhash64(*ID).alias("key")).distinct(), "key"))
 
     @F.pandas_udf("boolean")
     def may_repeat(keys: pd.Series) -> pd.Series:
@@ -258,10 +261,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "text", "n_bytes", "n_removed", "n_spans"])
 
     # Only texts that may have a repeated passage are moved to their spans.
-    here = may_repeat(F.xxhash64("doc_id"))
-    gathered = spans.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans")).select(
-        "doc_id", F.col("spans.first").alias("firsts"), F.col("spans.last").alias("lasts"))
-    changed = texts.where(here).join(gathered, "doc_id", "left").mapInPandas(
+    here = may_repeat(F.xxhash64(*ID))
+    gathered = spans.distinct().groupBy(*ID).agg(F.collect_list(F.struct("first", "last")).alias("spans")).select(
+        *ID, F.col("spans.first").alias("firsts"), F.col("spans.last").alias("lasts"))
+    changed = texts.where(here).join(gathered, ID, "left").select("doc_id", "text", "firsts", "lasts").mapInPandas(
         cut, "doc_id long, text binary, n_bytes long, n_removed long, n_spans long")
     none = F.lit(0).cast("long")
     return texts.where(~here).select("doc_id", "text", F.octet_length("text").cast("long").alias("n_bytes"),
