@@ -26,12 +26,14 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told: null texts and texts without letters."""
     found = language.language_of(spark, language.train(docs))("text")
-    return docs.withColumn("found_language", found).where(
-        F.col("found_language.lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    return docs.where(found["lang_pred"] != language.UNDETERMINED)
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates, and one row of each id."""
+    """Keep the document with the smallest id of each class of near duplicates, and one row of each id.
+
+    Rows without an id can't be told apart and are all kept.
+    """
     found = jaccard.classes(docs, size=5, threshold=0.8)
     unique = _without(docs, found.where("doc_id <> component_id").select("doc_id").distinct())
     again = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
