@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.bins import bins, together, whole_bins
@@ -190,6 +190,18 @@ def maximal(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return [(a, b) for a, b in runs]
 
 
+def may_be_in(rows: DataFrame) -> Column:
+    """True for each text whose ``ID`` is in ``rows``, and for few others."""
+    known = rows.sparkSession.sparkContext.broadcast(BlockedBloom.of(
+        rows.select(F.xxhash64(*ID).alias("key")).distinct(), "key"))
+
+    @F.pandas_udf("boolean")
+    def held(keys: pd.Series) -> pd.Series:
+        return pd.Series(known.value.may_hold(keys.to_numpy()))
+
+    return held(F.xxhash64(*ID))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``ID`` and ``first, last``: byte spans of ``docs`` (``ID``, binary text) whose union all repeated passages make up."""
 
@@ -219,9 +231,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     # The same text around an anchor twice: all of it is repeated, and one of them stands for all.
     whole = found.join(texts.where("n > 1").select("gram", "around"), ["gram", "around"]).select(
         *ID, first.alias("first"), last.alias("last")).where(F.col("last") - F.col("first") >= LENGTH)
-    chosen = bins(texts.select("gram", "one.*", F.xxhash64("one").alias("member")), "gram", "member", F.lit(1), MOST_AROUND)
+    chosen = texts.select("gram", "one.*", F.xxhash64("one").alias("member"))
+    chosen = settle(bins(chosen, "gram", "member", F.lit(1), MOST_AROUND).drop("member"))
     cut = F.expr(f"substring(text, greatest(0, place - {BEFORE}) + 1, {LENGTH} + least(place, {BEFORE}))")
-    around = chosen.join(docs.dropDuplicates(ID), ID).select(
+    around = chosen.join(docs.where(may_be_in(chosen)).dropDuplicates(ID), ID).select(
         "bin", *ID, "place", "low", "high", F.least("place", F.lit(BEFORE)).alias("before"), cut.alias("text"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -243,12 +256,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     texts = texts.select("doc_id", "text", F.coalesce("doc_id", F.lit(0)).alias("doc"), F.xxhash64("text").alias("version"))
     spans = settle(repeated_spans(texts.select(*ID, "text")))
-    touched = docs.sparkSession.sparkContext.broadcast(BlockedBloom.of(
-        spans.select(F.xxhash64(*ID).alias("key")).distinct(), "key"))
-
-    @F.pandas_udf("boolean")
-    def may_repeat(keys: pd.Series) -> pd.Series:
-        return pd.Series(touched.value.may_hold(keys.to_numpy()))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -261,7 +268,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "text", "n_bytes", "n_removed", "n_spans"])
 
     # Only texts that may have a repeated passage are moved to their spans.
-    here = may_repeat(F.xxhash64(*ID))
+    here = may_be_in(spans)
     gathered = spans.distinct().groupBy(*ID).agg(F.collect_list(F.struct("first", "last")).alias("spans")).select(
         *ID, F.col("spans.first").alias("firsts"), F.col("spans.last").alias("lasts"))
     changed = texts.where(here).join(gathered, ID, "left").select("doc_id", "text", "firsts", "lasts").mapInPandas(
