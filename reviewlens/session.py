@@ -47,13 +47,15 @@ def shared_dir(spark: SparkSession) -> str:
     This is the folder named by ``spark.checkpoint.dir``. When the session
     names none, the SQL warehouse folder (where the session keeps its managed
     tables) is used, and registered as checkpoint folder so that
-    ``DataFrame.checkpoint`` works.
+    ``DataFrame.checkpoint`` works; on a cluster that folder may not be a local one.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and warehouse.startswith(("file:", "/")):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all machines of the cluster share")
         folder = warehouse.rstrip("/") + "/_reviewlens_checkpoints"
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
