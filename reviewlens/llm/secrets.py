@@ -75,19 +75,22 @@ def scan(docs: DataFrame, scope: int = 200) -> DataFrame:
     spans = settle(spans)
     strong = spans.where(F.col("kind") < len(STRONG))
 
-    blocks = F.sequence(F.floor(F.col("start") / scope) - 1, F.floor(F.col("end") / scope) + 1)
-    near = spans.select(F.col("row").alias("near_row"), F.explode(blocks).alias("near_block"), F.col("kind").alias("near_kind"),
-                        F.col("start").alias("near_start"), F.col("end").alias("near_end"))
+    def blocks(first: Column, last: Column) -> Column:
+        return F.explode(F.sequence(F.floor(first / scope), F.floor(last / scope)))
+
+    near = spans.select(F.col("row").alias("near_row"), blocks(F.col("start"), F.col("end")).alias("near_block"),
+                        F.col("kind").alias("near_kind"), F.col("start").alias("near_start"), F.col("end").alias("near_end"))
     completes = F.lit(False)
     for kind, others in CONFIRMED_BY.items():
         completes |= (F.col("kind") == KINDS.index(kind)) & F.col("near_kind").isin([KINDS.index(x) for x in others])
-    weak = spans.where(F.col("kind") >= len(STRONG)).withColumn("block", F.floor(F.col("start") / scope))
+    weak = spans.where(F.col("kind") >= len(STRONG)).withColumn("block", blocks(F.col("start") - scope, F.col("end") + scope))
     linked = weak.join(near, (weak["row"] == near["near_row"]) & (weak["block"] == near["near_block"]) & completes
                        & (F.col("near_start") <= F.col("end") + scope)
                        & (F.col("start") <= F.col("near_end") + scope), "left_semi").drop("block")
 
+    # A weak span may be linked in several blocks; the set holds it once.
     span = F.struct("start", "kind", "end")
-    gathered = strong.unionByName(linked).groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("spans"))
+    gathered = strong.unionByName(linked).groupBy("row").agg(F.array_sort(F.collect_set(span)).alias("spans"))
     empty = F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>")
     return (found.select("doc_id", "row").join(gathered, "row", "left")
             .select("doc_id", F.coalesce("spans", empty).alias("spans"))

@@ -25,6 +25,18 @@ def test_secret_spans_equal_regular_expressions(spark):
     assert kinds(2) == ["access", "key"] and kinds(3) == []
 
 
+def test_parts_of_a_credential_link_wherever_they_stand(spark):
+    address = "https://" + "x" * 242
+    cases = [(weak, pad, gap, first) for weak in (KEY, address) for pad in range(0, 400, 19) for gap in (1, 190, 200, 201)
+             for first in (True, False)]
+    texts = [" " * pad + (weak + " " * gap + ACCESS if first else ACCESS + " " * gap + weak) for weak, pad, gap, first in cases]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [secrets.KINDS[s.kind] for s in r.spans] for r in secrets.scan(docs, scope=200).collect()}
+    for k, (weak, _, gap, first) in enumerate(cases):
+        kind = ["key" if weak == KEY else "endpoint"] if gap <= 200 else []
+        assert found[k] == (kind + ["access"] if first else ["access"] + kind), cases[k]
+
+
 def test_rule_counts():
     assert host_rules.count_text(None) == (0, 0, 0, 0, 0)
     assert host_rules.count_text("é b\n#|\né b\n\n\n".encode()) == (5, 6, 2, 1, 0)
