@@ -3,7 +3,9 @@
 Access identifiers, assigned secrets and long hexadecimal keys are reported
 wherever they stand. A bare key or a service address is weak evidence alone; it
 is reported only where the parts that complete a credential stand within the
-same scope of the text, which an interval join of the spans finds.
+same scope of the text, which an interval join of the spans finds. Long paths
+and digests in addresses look like keys, so a key within an address neither
+confirms an address nor is confirmed by one.
 """
 
 from __future__ import annotations
@@ -34,13 +36,15 @@ STRONG = (
 #: The same for the kinds that need company; their texts must also hold what can confirm them.
 WEAK = (
     ("key", r"[A-Za-z0-9+/]{32,}={0,2}", lambda m: m.rlike("[0-9]") & m.rlike("[A-Z]") & m.rlike("[a-z]"),
-     lambda text: _has(text, "AKIA")),
-    ("endpoint", r"""[a-z][a-z0-9+.-]*://[^\s"'<>]+""", lambda m: F.lit(True),
-     lambda text: _has(text, "://") & _has(text, "AKIA")),
+     lambda text: _has(text, "AKIA", "://")),
+    # The lookbehind changes no match: it spares trying each letter of a long run, such as a hex dump, as a start.
+    ("endpoint", r"""(?<![a-z][0-9+.-]{0,16})[a-z][a-z0-9+.-]*://[^\s"'<>]+""", lambda m: F.lit(True),
+     lambda text: _has(text, "://")),
 )
 #: The kinds that confirm a weak one.
-CONFIRMED_BY = {"key": ("access",), "endpoint": ("access",)}
+CONFIRMED_BY = {"key": ("access", "endpoint"), "endpoint": ("access", "assign", "hex", "key")}
 KINDS = [kind[0] for kind in STRONG + WEAK]
+ENDPOINT = KINDS.index("endpoint")
 
 
 def matches(text: Column, kind: int) -> Column:
@@ -72,19 +76,23 @@ def scan(docs: DataFrame, scope: int = 200) -> DataFrame:
     spans = (found.where(F.size("found") > 0).select("row", F.posexplode("found").alias("place", "m"))
              .select("row", "place", "m.*").withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far))
              .where("holds").select("row", (F.col("end") - F.col("size")).alias("start"), "kind", "end"))
-    spans = settle(spans)
+    address_end = F.max(F.when(F.col("kind") == ENDPOINT, F.col("end"))).over(Window.partitionBy("row").orderBy("start"))
+    in_address = F.col("kind").isin(KINDS.index("hex"), KINDS.index("key")) & (address_end > F.col("start"))
+    spans = settle(spans.withColumn("in_address", F.coalesce(in_address, F.lit(False))))
     strong = spans.where(F.col("kind") < len(STRONG))
 
     def blocks(first: Column, last: Column) -> Column:
         return F.explode(F.sequence(F.floor(first / scope), F.floor(last / scope)))
 
-    near = spans.select(F.col("row").alias("near_row"), blocks(F.col("start"), F.col("end")).alias("near_block"),
-                        F.col("kind").alias("near_kind"), F.col("start").alias("near_start"), F.col("end").alias("near_end"))
+    near = spans.where("not in_address").select(
+        F.col("row").alias("near_row"), blocks(F.col("start"), F.col("end")).alias("near_block"),
+        F.col("kind").alias("near_kind"), F.col("start").alias("near_start"), F.col("end").alias("near_end"))
     completes = F.lit(False)
     for kind, others in CONFIRMED_BY.items():
         completes |= (F.col("kind") == KINDS.index(kind)) & F.col("near_kind").isin([KINDS.index(x) for x in others])
     weak = spans.where(F.col("kind") >= len(STRONG)).withColumn("block", blocks(F.col("start") - scope, F.col("end") + scope))
     linked = weak.join(near, (weak["row"] == near["near_row"]) & (weak["block"] == near["near_block"]) & completes
+                       & ~(F.col("in_address") & (F.col("near_kind") == ENDPOINT))
                        & (F.col("near_start") <= F.col("end") + scope)
                        & (F.col("start") <= F.col("near_end") + scope), "left_semi").drop("block")
 

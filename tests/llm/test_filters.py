@@ -37,6 +37,19 @@ def test_parts_of_a_credential_link_wherever_they_stand(spark):
         assert found[k] == (kind + ["access"] if first else ["access"] + kind), cases[k]
 
 
+def test_addresses_and_keys_and_passwords_complete_each_other(spark):
+    # The passwords and tokens are made up for the test.
+    site, digest = "https://api.example.com/v1", "00ff" * 10
+    cases = {f"{site} password: hunter22": ["endpoint", "assign"], f"{site} {KEY}": ["endpoint", "key"],
+             f"{digest} 9{site}": ["hex", "endpoint"], f"{site}?token=abcdefgh": ["endpoint", "assign"],
+             f"{site}/{KEY} {ACCESS}": ["endpoint", "key", "access"], f"{site} and {site}": [],
+             f"{site}/{KEY} {site}": [], f"{site}/{digest} {site}": ["hex"], f"{KEY} password: hunter22": ["assign"],
+             f"{site}{' ' * 201}password: hunter22": ["assign"], f"{KEY}{' ' * 201}{site}": []}
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = {r.doc_id: [secrets.KINDS[s.kind] for s in r.spans] for r in secrets.scan(docs).collect()}
+    assert found == dict(enumerate(cases.values()))
+
+
 def test_rule_counts():
     assert host_rules.count_text(None) == (0, 0, 0, 0, 0)
     assert host_rules.count_text("é b\n#|\né b\n\n\n".encode()) == (5, 6, 2, 1, 0)
