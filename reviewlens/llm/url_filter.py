@@ -26,6 +26,16 @@ SECTION_RULES = (
     ("net/es/", "block"),
     ("net/fr/", "block"),
 )
+#: Words that mark a host as unwanted, by kind. Each is a whole run of letters in the
+#: host; ``*`` stands for any more letters, where no ordinary name would fit by chance.
+UNWANTED_WORDS = {
+    "adult": "adult adults sex sexy xxx* *porn porno porntube pornhub nude nudes erotic* escort escorts fetish hentai* camgirls",
+    "advertising": "ads adserver* adservice* advert adverts advertising adtracker* doubleclick popunder* popads",
+    "gambling": "bet bets betting *casino* gambling* *poker* roulette slots lotto lottery bingo* jackpot* sportsbook* bookmaker*",
+    "malware": "malware phishing warez* keygen*",
+    "pharmacy": "*pharmacy* drugstore* pill pills meds *viagra* cialis levitra xanax tramadol",
+    "spam": "spam spammer spammers",
+}
 
 
 def url_host(url: Column) -> Column:
@@ -71,9 +81,10 @@ def listed(urls: DataFrame, listings: DataFrame) -> DataFrame:
         "host", "path", "best.entry", "best.verdict", "best.rank")
 
 
-def spam_hosts(urls: DataFrame) -> DataFrame:
-    """Block listings of the hosts that call themselves spam."""
-    return (urls.where(F.col("host").rlike(r"(^|[.-])spam([.-]|$)"))
+def unwanted_hosts(urls: DataFrame) -> DataFrame:
+    """Block listings of the hosts whose names hold one of the ``UNWANTED_WORDS``."""
+    words = "|".join(" ".join(UNWANTED_WORDS.values()).replace("*", r"\p{L}*").split())
+    return (urls.where(F.col("host").rlike(rf"(?<!\p{{L}})(?:{words})(?!\p{{L}})"))
             .select(F.col("host").alias("entry"), F.lit("block").alias("verdict")).distinct())
 
 
@@ -93,8 +104,8 @@ def judge(pages: DataFrame, rules: DataFrame, blocklist: DataFrame) -> DataFrame
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each crawled page may be used, by the section rules and the hosts found to be spam."""
+    """Whether each crawled page may be used, by the section rules and the names of unwanted hosts."""
     pages = read(spark, folder, "pages")
     rules = spark.createDataFrame(list(SECTION_RULES), "entry string, verdict string")
     hosts = pages.select(url_host(F.col("url")).alias("host"))
-    return judge(pages, rules, spam_hosts(hosts))
+    return judge(pages, rules, unwanted_hosts(hosts))

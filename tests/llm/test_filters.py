@@ -78,6 +78,16 @@ def test_longest_url_rule_wins(spark):
     assert {r.page_id: (r.rule, r.verdict) for r in found} == dict(enumerate(urls.values()))
 
 
+def test_unwanted_hosts_without_a_rule_are_blocked(spark, scratch_dir):
+    blocked = ["royal-casino.org", "onlinecasino.org", "m.bet365.org", "partypoker.net", "ads.news.org", "my-pharmacy.org:8080", "buy-pills.org",
+               "adult.films.org", "freeporn.net", "site.xxx", "phishing.org", "spam.org"]
+    allowed = ["alphabet.org", "essex.org", "oil-spills.org", "downloads.org", "specialists.org", "pornic.org", "spamhaus.org", "royal-casino.com"]
+    pages = spark.createDataFrame([(host, f"https://{host}/a/1") for host in blocked + allowed], "page_id string, url string")
+    pages.write.parquet(f"{scratch_dir}/pages.parquet")
+    found = {r.page_id: r.verdict for r in url_filter.page_verdicts(spark, scratch_dir).collect()}
+    assert found == {**dict.fromkeys(blocked, "block"), **dict.fromkeys(allowed, "allow")}
+
+
 def test_benchmark_passages_are_found_despite_a_replaced_word(spark):
     item = " ".join(f"word{k}" for k in range(30))
     near = item.replace("word15", "other").upper()
