@@ -24,8 +24,14 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts and texts without letters."""
-    found = language.language_of(spark, language.train(docs))("text")
+    """Drop documents whose language can't be told: null texts and texts without letters.
+
+    Where no document is labelled there is no language to learn, and the same texts are dropped.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.language_of(spark, model)("text")
     return docs.where(found["lang_pred"] != language.UNDETERMINED)
 
 

@@ -47,3 +47,9 @@ def test_stages_keep_columns_and_take_empty_tables(spark, docs, tmp_path, name,
     assert kept.columns == docs.columns
     assert {r[c] for r in kept.collect() for c in CLASHING} == {"kept"}
     assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
+def test_language_stage_keeps_texts_without_any_label(spark):
+    docs = spark.createDataFrame([(1, "the dog", None), (2, "собака", None), (3, "12 $ !", None), (4, "", None), (5, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
