@@ -112,10 +112,13 @@ def joined(spans: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def count_of(spans: Column | str, kind: int) -> Column:
+    """How many of the spans are of ``kind``."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """How many credentials of each kind every document holds, and where they stand."""
     found = scan(read(spark, folder, "documents"))
-    return found.select("doc_id", *[
-        F.size(F.filter("strong", lambda s, n=n: s["kind"] == n)).cast("long").alias(f"n_{kind}")
-        for n, kind in enumerate(KINDS[:len(STRONG)])],
+    return found.select("doc_id", *[count_of("strong", n).alias(f"n_{kind}") for n, kind in enumerate(KINDS[:len(STRONG)])],
         F.sha2(joined(F.col("strong")), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))

@@ -1,5 +1,6 @@
 """Secret scans, host rules, URL filters and decontamination, on rows made up for the tests."""
 
+import hashlib
 import re
 
 from reviewlens.llm import decontaminate, host_rules, secrets, url_filter
@@ -25,6 +26,22 @@ def test_secret_spans_equal_regular_expressions(spark):
     assert kinds(2) == ["access", "key"] and kinds(3) == []
 
 
+def test_every_document_gets_its_count_of_each_kind(spark, scratch_dir):
+    # The credentials are made up for the test.
+    texts = [None, "", "nothing here", f"{ACCESS} token=abcdefgh secret: hunter22", f"{'00ff' * 8} {ACCESS} {ACCESS}1 {ACCESS}",
+             f"password=correcthorse {'ab12' * 6} {'cd34' * 7}", f"é {KEY} {ACCESS}"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = {r.doc_id: r for r in secrets.document_secrets(spark, scratch_dir).collect()}
+    patterns = [(kind, pattern) for kind, pattern, _, _ in secrets.STRONG]
+    for k, text in enumerate(texts):
+        spans = sorted((m.start(), n, m.end()) for n, (kind, pattern) in enumerate(patterns) for m in re.finditer(pattern, text or "")
+                       if kind != "assign" or len(m[1]) >= 6)
+        assert [found[k][f"n_{kind}"] for kind, _ in patterns] == [sum(s[1] == n for s in spans) for n in range(3)]
+        joined = ",".join(f"{patterns[n][0]}:{start}:{end}" for start, n, end in spans)
+        assert found[k].base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
+    assert found[6].spans == f"key:2:{2 + len(KEY)},access:{3 + len(KEY)}:{3 + len(KEY) + len(ACCESS)}"
+
+
 def test_parts_of_a_credential_link_wherever_they_stand(spark):
     address = "https://" + "x" * 242
     cases = [(weak, pad, gap, first) for weak in (KEY, address) for pad in range(0, 400, 19) for gap in (1, 190, 200, 201)
