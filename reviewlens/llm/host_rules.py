@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.text import IS_SPACE, read, settle, window_hashes, word_hashes
+from reviewlens.operators.sizing import broadcast_if_bounded
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", dtype=np.uint8))
@@ -89,13 +90,15 @@ def judge(docs: DataFrame, host: str, max_host_rate: float = 0.5) -> DataFrame:
     its words in repeated windows. A host's failure rate also counts documents
     with a symbol to every five words or more; where the shrunk rate exceeds
     ``max_host_rate`` none of the host's documents is kept. Documents without a
-    host are judged by themselves.
+    host are judged by themselves. A null or empty text has no words and fails.
+    Repeated rows are judged and counted one by one; an empty table gives an
+    empty result.
     """
     counted = settle(rule_counts(docs, host).withColumn(
         "base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")))
     rates = host_rates(counted.select("host", F.expr("base_failed or 5 * n_symbols >= n_words").alias("failed")))
     bad = rates.where(F.col("rate") > max_host_rate).select("host", F.lit(True).alias("bad_host"))
-    return counted.join(bad, "host", "left").withColumn(
+    return counted.join(broadcast_if_bounded(bad)[0], "host", "left").withColumn(
         "kept", ~F.col("base_failed") & F.col("bad_host").isNull())
 
 

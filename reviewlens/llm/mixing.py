@@ -71,7 +71,8 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[str, dict[str, float]]
     tokens is used again, in up to ``epochs`` passes, and a document then comes
     once for each. The last pass of a leaf takes the longest prefix of its
     seeded order that fits into what is left of its budget. A leaf without any
-    tokens is kept once. An empty table gives an empty result; an ``epoch``
+    tokens is kept once. Rows without a ``doc_id`` share one place in that
+    order, so a prefix takes all of a leaf's or none. An empty table gives an empty result; an ``epoch``
     column of the input is replaced.
     """
     rows = docs.select(F.struct(*[c for c in docs.columns if c != "epoch"]).alias("row"), "doc_id",
@@ -88,7 +89,7 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[str, dict[str, float]]
     # The cut in a leaf's order is found from token sums of its slices; only the slice it lies in is read row by row.
     place = unit_hash(F.lit(seed), "passes", "doc_id")
     cell = F.floor(place * F.col("cells"))
-    placed = sized.join(plan, "leaf").select("leaf", "tokens", "left_over", place.alias("place"), cell.alias("cell"))
+    placed = sized.join(broadcast_if_bounded(plan)[0], "leaf").select("leaf", "tokens", "left_over", place.alias("place"), cell.alias("cell"))
     slices = Window.partitionBy("leaf").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     cut_cells = (placed.groupBy("leaf", "cell", "left_over").agg(F.sum("tokens").alias("inside"))
                  .withColumn("earlier", F.coalesce(F.sum("inside").over(slices), F.lit(0)))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm.text import read, settle
+from reviewlens.operators.sizing import broadcast_if_bounded
 
 PARCELS_PER_SHARD = 256
 ROWS_PER_CELL = 20_000
@@ -56,24 +57,25 @@ def shard(docs: DataFrame, shards: int = 16) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = settle(docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
                               F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_group")))
-    total, count = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
+    total = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     parcels = shards * PARCELS_PER_SHARD
     # At most ``parcels`` groups can hold more than that share of all bytes.
     large = (rows.groupBy("text_group").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > total / parcels)
              .select("text_group", F.col("text_group").cast("string").alias("own_parcel")))
     parcel = F.coalesce("own_parcel", F.format_string("p%d", F.pmod("text_group", F.lit(parcels))))
-    cells = max(1, count // ROWS_PER_CELL)
     rows = settle(rows.join(F.broadcast(large), "text_group", "left").select(
-        "doc_id", "size", "text_crc32", parcel.alias("parcel"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(cells)).alias("cell")))
-    sizes = rows.groupBy("parcel").agg(F.sum("size")).orderBy("parcel").collect()
-    placed = docs.sparkSession.createDataFrame(
-        list(zip([r[0] for r in sizes], differencing([r[1] for r in sizes], shards))), "parcel string, shard int")
+        "doc_id", "size", "text_crc32", parcel.alias("parcel")))
+    # There are at most twice ``parcels`` of them, each with cells for its own number of rows.
+    sizes = rows.groupBy("parcel").agg(F.sum("size"), F.count("*")).orderBy("parcel").collect()
+    placed = F.broadcast(docs.sparkSession.createDataFrame(
+        [(name, part, -(-n // ROWS_PER_CELL)) for (name, _, n), part in zip(sizes, differencing([r[1] for r in sizes], shards))],
+        "parcel string, shard int, cells long"))
+    rows = rows.join(placed, "parcel").withColumn("cell", F.pmod(F.xxhash64("doc_id"), "cells")).drop("cells")
     before = Window.partitionBy("shard").orderBy("parcel", "cell").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (rows.groupBy("parcel", "cell").agg(F.count("*").alias("n")).join(F.broadcast(placed), "parcel")
-              .select("parcel", "cell", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
+    starts = (rows.groupBy("shard", "parcel", "cell").agg(F.count("*").alias("n"))
+              .select("parcel", "cell", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
     inside = F.row_number().over(Window.partitionBy("parcel", "cell").orderBy("doc_id"))
-    return (rows.withColumn("inside", inside).join(starts, ["parcel", "cell"])
+    return (rows.withColumn("inside", inside).join(broadcast_if_bounded(starts)[0], ["parcel", "cell"])
             .select("doc_id", "size", "text_crc32", "shard", (F.col("start") + F.col("inside") - 1).alias("slot")))
 
 
