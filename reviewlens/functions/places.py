@@ -67,4 +67,4 @@ def tags(categories: Column | str, sep: str = ",") -> Column:
 def clean_state(state: Column | str) -> Column:
     """Trimmed, upper-cased state when that is two ASCII letters, else null."""
     s = F.upper(F.trim(_col(state)))
-    return F.when(s.rlike("^[A-Z]{2}$"), s)
+    return F.when(s.rlike(r"\A[A-Z]{2}\z"), s)

@@ -256,7 +256,7 @@ def lexicon_coverage(business: DataFrame, review: DataFrame, lexicon: DataFrame)
     """Per polarity: distinct entries, entries able to match, entries used."""
     entries = lexicon_table(lexicon).groupBy("polarity").agg(
         F.count(F.lit(1)).alias("entries"),
-        F.count_if((F.col("word") != "") & F.col("word").rlike("^[a-z0-9]+$")).alias("matchable"))
+        F.count_if((F.col("word") != "") & F.col("word").rlike(r"\A[a-z0-9]+\z")).alias("matchable"))
     used = (sentiment_word_counts(business, review, lexicon)
             .groupBy("polarity").agg(F.count(F.lit(1)).alias("used")))
     out = entries.join(used, "polarity", "left")

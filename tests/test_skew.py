@@ -44,7 +44,7 @@ def skewed(spark):
     one = moved.where(F.col("text").isNotNull()).orderBy("review_id").limit(1)
     copies = one.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(3000)))).drop("copy")
     moved.unionByName(copies).repartition(8).write.parquet(os.path.join(folder, "review.parquet"))
-    for name in ("business", "lexicon", "comments"):
+    for name in ("business", "lexicon", "comments", "arrivals"):
         getattr(t, name)().write.parquet(os.path.join(folder, f"{name}.parquet"))
     before = {k: spark.conf.get(k, None) for k in SKEW_SETTINGS}
     for k, v in SKEW_SETTINGS.items():

@@ -91,6 +91,14 @@ def test_first_match_pairs_and_state_cleaning(spark):
     assert [(r.c, r.s) for r in rows] == [("Middle_eastern", "PA"), (None, None)]
 
 
+def test_states_with_line_breaks_are_quarantined(spark, scratch_dir):
+    from reviewlens.sources.ingest import ingest_businesses
+    rows = [(state, "Restaurants, Thai") for state in ("PA", " fl ", "PA\n", "\nPA", "P\n", "PAX", "", None)]
+    out = ingest_businesses(spark, _business(spark, rows), f"{scratch_dir}/landed", f"{scratch_dir}/quarantine")
+    assert {r.business_id: r.state for r in out.landed.collect()} == {"b0": "PA", "b1": "FL"}
+    assert {r.business_id for r in out.quarantine.collect()} == {f"b{k}" for k in range(2, 8)}
+
+
 def test_business_tags_trim_and_dedupe(spark):
     rows = [("PA", "Thai , Restaurants,,Thai, restaurants "), ("PA", ""), ("PA", None)]
     got = sorted(tuple(r) for r in cat.business_tags(_business(spark, rows)).collect())
