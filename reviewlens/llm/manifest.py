@@ -131,6 +131,8 @@ def descend(nodes: DataFrame, paths: DataFrame, finish: Callable, schema: str) -
     """
 
     def whole(rows: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty:
+            return finish(rows, [])
         levels = levels_of(slot_array(rows), int(rows["total"].iloc[0]))
         rest = [tuple(step.split(",")) for step in above["path"].iloc[0]]
         return finish(rows, [siblings(levels, slot) + rest for slot in (rows["place"] % SLOTS).tolist()])
