@@ -144,7 +144,7 @@ def _paths(rows: pd.DataFrame, paths: list) -> pd.DataFrame:
     """The path above each node, which is the top of an array below: of the node's tree, or of the tree it stands for."""
     below = rows["stands_for"] if "stands_for" in rows else rows["tree"]
     return pd.DataFrame({"tree": below, "array": 0 if "stands_for" in rows else rows["place"],
-                         "path": [[",".join(step) for step in path] for path in paths]})
+                         "path": [[",".join(step) for step in path] for path in paths]}).astype({"path": object})
 
 
 def _checked(rows: pd.DataFrame, paths: list) -> pd.DataFrame:

@@ -8,7 +8,7 @@ the texts for the few frequent fingerprints.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -16,19 +16,21 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.llm.bloom import BlockedBloom
 from reviewlens.llm.text import mix, read, settle
 from reviewlens.operators.sizing import bounded_rows, effective_bound
 from reviewlens.operators.topk import top_k_per_group
 
 LONGEST = 3
-BLOCK_BYTES = 1 << 21
-RUNS_PER_COUNT = 1 << 22
+BLOCK_BYTES = 1 << 19
+RUNS_PER_COUNT = 1 << 20
 #: The low bits of a mark name a document, the others hold more bits of the phrase's fingerprint.
 DOC_BITS = 44
 WORD, BLANK, PIECE_END = 0, 1, 2
 KIND = np.zeros(256, dtype=np.uint8)
 KIND[list(b" \t")] = BLANK
 KIND[list(b".,;:!?\n\v\f\r")] = PIECE_END
+PIECE_ENDS = [bytes([k]) for k in np.flatnonzero(KIND == PIECE_END)]
 
 
 @lru_cache(maxsize=2)
@@ -88,53 +90,100 @@ class Runs:
         starts = self.starts[first]
         return (prefixes[ends] - prefixes[starts]) * _powers(inverse, size)[starts]
 
-    def fingerprints(self, seed: int, languages: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For 0 to ``LONGEST`` words: first word, end, fingerprint and further bits of every run.
+    def fingerprints(self, seed: int, languages: np.ndarray, sizes: Sequence[int],
+                     common: BlockedBloom | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each size with the first word, end, fingerprint and further bits of every run.
 
         ``languages`` has a number for each text; equal phrases of different
-        languages get different fingerprints.
+        languages get different fingerprints. With ``common`` only runs are
+        given of which it may hold both parts that are a word shorter.
         """
         one, two = (self.prefixes(2 * seed + k) for k in range(2))
-        for size in range(LONGEST + 1):
-            first, ends = self.bounds(size)
-            if len(first):
-                language = languages[self.text[first]]
-                yield (first, ends, mix(self.hashes(one, 2 * seed, first, ends) + language),
-                       mix(self.hashes(two, 2 * seed + 1, first, ends)) >> np.uint64(DOC_BITS))
-
 
-def _blocks(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """Consecutive rows with about ``BLOCK_BYTES`` of text; a longer text is a block of its own."""
-    block = np.cumsum(batch["text"].str.len().to_numpy()) // BLOCK_BYTES
-    for _, rows in batch.groupby(block, sort=False):
-        yield rows
+        def prints(first: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            return mix(self.hashes(one, 2 * seed, first, ends) + languages[self.text[first]])
 
+        for size in sizes:
+            first, ends = self.bounds(size)
+            if common is not None:
+                part, part_ends = self.bounds(size - 1)
+                held = np.zeros(len(self.starts), dtype=bool)
+                held[part[common.may_hold(prints(part, part_ends).view(np.int64))]] = True
+                both = held[first] & held[first + 1]
+                first, ends = first[both], ends[both]
+            if len(first):
+                yield size, first, ends, prints(first, ends), mix(self.hashes(two, 2 * seed + 1, first, ends)) >> np.uint64(DOC_BITS)
+
+
+def segments(text: bytes) -> Iterator[bytes]:
+    """The text in parts of up to ``BLOCK_BYTES`` that end where a piece does; a longer piece is a part of its own."""
+    start = 0
+    while len(text) - start > BLOCK_BYTES:
+        cut = max(text.rfind(end, start, start + BLOCK_BYTES) for end in PIECE_ENDS) + 1
+        if cut <= start:
+            cut = min((k for k in (text.find(end, start) for end in PIECE_ENDS) if k >= 0), default=len(text) - 1) + 1
+        yield text[start:cut]
+        start = cut
+    yield text[start:]
+
+
+def blocks(batch: pd.DataFrame) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
+    """Parts of consecutive texts with about ``BLOCK_BYTES`` in all, and the ``language`` and ``doc`` of each."""
+    parts, rows, size = [], [], 0
+    language, doc = (batch[c].to_numpy().view(np.uint64) for c in ("language", "doc"))
+    for k, text in enumerate(batch["text"]):
+        for part in segments(text):
+            if parts and size + len(part) > BLOCK_BYTES:
+                yield parts, language[rows], doc[rows]
+                parts, rows, size = [], [], 0
+            parts.append(part)
+            rows.append(k)
+            size += len(part)
+    if parts:
+        yield parts, language[rows], doc[rows]
+
+
+def count_runs(batches: Iterator[pd.DataFrame], seed: int, bucket_bits: int, sizes: Sequence[int],
+               common: BlockedBloom | None) -> Iterator[pd.DataFrame]:
+    """``bucket, prints, marks, counts`` of the runs of ``text, language, doc``, added up over many texts at a time.
+
+    A row holds arrays for all fingerprints with the same first ``bucket_bits``
+    bits, which is about half as much to move as a row for each of them.
+    """
 
-def count_runs(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
-    """``print, mark, n`` of the runs of ``text, language, doc``, added up over many texts at a time."""
-
-    def added(held: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
-        prints, marks = (np.concatenate(x) for x in zip(*held))
+    def added(prints: np.ndarray, marks: np.ndarray) -> pd.DataFrame:
         order = np.argsort(prints, kind="stable")
         prints, marks = prints[order], marks[order]
-        more = marks >> np.uint64(DOC_BITS)
+        more = (marks >> np.uint64(DOC_BITS)).astype(np.int32)
         change = np.flatnonzero(np.concatenate([[True], (prints[1:] != prints[:-1]) | (more[1:] != more[:-1])]))
-        return pd.DataFrame({"print": prints[change].view(np.int64), "mark": marks[change].view(np.int64),
-                             "n": np.diff(change, append=len(prints))})
+        counts = np.diff(change, append=len(prints)).astype(np.int32)
+        prints, marks = prints[change], marks[change]
+        bucket = (prints >> np.uint64(64 - bucket_bits)).astype(np.int32)
+        cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        split = lambda values: np.split(values, cuts[1:])
+        return pd.DataFrame({"bucket": bucket[cuts], "prints": split(prints.view(np.int64)), "marks": split(marks.view(np.int64)),
+                             "counts": split(counts)})
+
+    held = {words: [] for words in sizes}
+    size = 0
+
+    def release() -> Iterator[pd.DataFrame]:
+        for runs in held.values():
+            if runs:
+                columns = [np.concatenate(x) for x in zip(*runs)]
+                runs.clear()
+                yield added(*columns)
 
-    held, size = [], 0
     for batch in batches:
-        for rows in _blocks(batch):
-            runs = Runs(rows["text"].tolist())
-            doc = rows["doc"].to_numpy().view(np.uint64)
-            for first, _, prints, more in runs.fingerprints(seed, rows["language"].to_numpy().view(np.uint64)):
-                held.append((prints, (more << np.uint64(DOC_BITS)) | doc[runs.text[first]]))
+        for parts, languages, doc in blocks(batch):
+            runs = Runs(parts)
+            for words, first, _, prints, more in runs.fingerprints(seed, languages, sizes, common):
+                held[words].append((prints, (more << np.uint64(DOC_BITS)) | doc[runs.text[first]]))
                 size += len(prints)
             if size >= RUNS_PER_COUNT:
-                yield added(held)
-                held, size = [], 0
-    if held:
-        yield added(held)
+                yield from release()
+                size = 0
+    yield from release()
 
 
 def cut_out(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
@@ -142,20 +191,40 @@ def cut_out(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame
     for batch in batches:
         found = []
         for text, language, lang, wanted in zip(batch["text"], batch["language"], batch["lang"], batch["wanted"]):
-            runs, wanted = Runs([text]), np.asarray(wanted, dtype=np.int64).view(np.uint64)
-            for first, ends, prints, more in runs.fingerprints(seed, np.array([language]).view(np.uint64)):
-                hits = np.flatnonzero(np.isin(prints, wanted))
-                for k in hits[np.unique(np.stack([prints[hits], more[hits]]), axis=1, return_index=True)[1]]:
-                    words = runs.data[runs.starts[first[k]]:ends[k]]
-                    phrase = np.where(KIND[words] == WORD, words, ord(" ")).astype(np.uint8).tobytes().decode()
-                    found.append((prints[k:k + 1].view(np.int64)[0], int(more[k]), lang, phrase))
+            wanted = np.asarray(wanted, dtype=np.int64).view(np.uint64)
+            for part in segments(text):
+                runs = Runs([part])
+                for _, first, ends, prints, more in runs.fingerprints(seed, np.array([language]).view(np.uint64), range(LONGEST + 1)):
+                    hits = np.flatnonzero(np.isin(prints, wanted))
+                    for k in hits[np.unique(np.stack([prints[hits], more[hits]]), axis=1, return_index=True)[1]]:
+                        words = runs.data[runs.starts[first[k]]:ends[k]]
+                        phrase = np.where(KIND[words] == WORD, words, ord(" ")).astype(np.uint8).tobytes().decode()
+                        found.append((prints[k:k + 1].view(np.int64)[0], int(more[k]), lang, phrase))
         yield pd.DataFrame(found, columns=["print", "more", "lang", "phrase"])
 
 
+def frequent_runs(rows: DataFrame, least: int, seed: int, sizes: Sequence[int], common: BlockedBloom | None = None) -> DataFrame:
+    """``print, more, n, low, high``: the fingerprints of at least ``least`` runs, and the first and last of their marks."""
+    spark = rows.sparkSession
+    # A few buckets for each partition of a shuffle keep the partitions even.
+    bucket_bits = (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    filtered = spark.sparkContext.broadcast(common)
+    runs = rows.select("language", "text", "doc").mapInPandas(
+        lambda batches: count_runs(batches, seed, bucket_bits, sizes, filtered.value),
+        "bucket int, prints array<long>, marks array<long>, counts array<int>")
+    # Each task has added up its own runs already, so buckets are dealt as they are and added up where they arrive.
+    dealt = runs.repartition("bucket").select("bucket", F.inline(F.arrays_zip("prints", "marks", "counts")).alias("print", "mark", "n"))
+    return settle(dealt.groupBy("bucket", "print", F.shiftrightunsigned("mark", DOC_BITS).alias("more")).agg(
+        F.sum("n").alias("n"), F.min("mark").alias("low"), F.max("mark").alias("high")).where(F.col("n") >= least).drop("bucket"))
+
+
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """``lang, phrase, n`` for each run of up to ``LONGEST`` words that occurs ``least`` times in its language.
 
-    The empty phrase has the number of all words. Should two phrases share a
+    The empty phrase has the number of all words. A phrase is no more frequent
+    than its parts, so sizes are counted one after another, and a Bloom filter
+    of the frequent runs of one size spares counting most runs of the next.
+    Should two phrases share a
     fingerprint, which the texts at its first and last mark tell, all are
     counted anew with other polynomials.
     """
@@ -163,19 +232,17 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("language"), text.cast("binary").alias("text"),
                        F.shiftrightunsigned(F.xxhash64(lang, text), 64 - DOC_BITS).alias("doc"))
-    more = lambda mark: F.shiftrightunsigned(mark, DOC_BITS)
+    # Copies of a text have the same mark; one of them is enough to cut phrases out of.
+    texts = rows.dropDuplicates(["doc", "lang"])
     seed = 0
     while True:
-        runs = rows.select("language", "text", "doc").mapInPandas(
-            lambda batches, seed=seed: count_runs(batches, seed), "print long, mark long, n long")
-        # Each task has added up its own runs already, so they are dealt as they are.
-        frequent = settle(runs.repartition("print").groupBy("print", more("mark").alias("more")).agg(
-            F.sum("n").alias("n"), F.min("mark").alias("low"), F.max("mark").alias("high")).where(F.col("n") >= least))
+        frequent = longest = frequent_runs(rows, least, seed, (0, 1))
+        for size in range(2, LONGEST + 1):
+            longest = frequent_runs(rows, least, seed, (size,), BlockedBloom.of(longest, "print"))
+            frequent = frequent.unionByName(longest)
         wanted = (frequent.select("print", F.explode(F.array("low", "high")).alias("mark"))
                   .groupBy(F.col("mark").bitwiseAND((1 << DOC_BITS) - 1).alias("doc")).agg(F.collect_set("print").alias("wanted")))
-        if bounded_rows(frequent, effective_bound(frequent, None)):
-            wanted = F.broadcast(wanted)
-        found = (rows.join(wanted, "doc").select("text", "language", "lang", "wanted")
+        found = (texts.join(wanted, "doc").select("text", "language", "lang", "wanted")
                  .mapInPandas(lambda batches, seed=seed: cut_out(batches, seed), "print long, more long, lang string, phrase string")
                  .groupBy("print", "more").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"), F.max("phrase").alias("other")))
         counts = settle(frequent.select("print", "more", "n").join(found, ["print", "more"]))
