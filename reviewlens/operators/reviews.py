@@ -35,6 +35,23 @@ def distinct_reviews(review: DataFrame, key: str = "review_id") -> DataFrame:
     return review.distinct()
 
 
+def one_copy_each(review: DataFrame) -> DataFrame:
+    """One row per review, moving only the texts of re-delivered ones.
+
+    The repeated ids are found first; all other rows stay where they are read.
+    """
+    repeated, _ = broadcast_if_bounded(review_duplicates(review).select("review_id"))
+    return review.join(repeated, "review_id", "left_anti").unionByName(
+        distinct_reviews(review.join(repeated, "review_id", "left_semi")))
+
+
+def restaurant_texts(business: DataFrame, review: DataFrame) -> DataFrame:
+    """``review_id, category, stars, text`` of each restaurant review with text."""
+    rows = one_copy_each(review.select("review_id", "business_id", "stars", "text").where(F.col("text").isNotNull()))
+    catalog, _ = catalog_side(business)
+    return rows.join(catalog.select("business_id", "category"), "business_id").select("review_id", "category", "stars", "text")
+
+
 def catalog_side(business: DataFrame, max_broadcast_rows: int | None = None):
     """The catalogue's join columns, broadcast when proven small.
 

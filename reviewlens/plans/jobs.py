@@ -229,7 +229,7 @@ def incremental_length_refresh(spark: SparkSession, business: DataFrame, review:
         for year in sorted(r.year for r in deltas.select("year").distinct().collect()):
             version = number * YEARS + year
             if version not in applied:
-                _apply_lengths(state, published, deltas.where(F.col("year") == year).drop("year"), version)
+                apply_lengths(state, published, deltas.where(F.col("year") == year).drop("year"), version)
         deltas.unpersist()
     result = published.read()
     if result is None:
@@ -237,7 +237,7 @@ def incremental_length_refresh(spark: SparkSession, business: DataFrame, review:
     return result
 
 
-def _apply_lengths(state: KeyedResultSet, published: KeyedResultSet, delta: DataFrame, version: int) -> None:
+def apply_lengths(state: KeyedResultSet, published: KeyedResultSet, delta: DataFrame, version: int) -> None:
     """Add one year's ``length_sum, texts`` per key to the running sums and publish the rows it changed."""
     prior = state.read(before=version)
     merged = (delta if prior is None else prior.unionByName(delta)).groupBy(*LENGTH_KEYS).agg(

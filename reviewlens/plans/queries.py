@@ -19,17 +19,18 @@ from reviewlens.functions.calendar import utc_date
 from reviewlens.functions.ratings import NEGATIVE, POSITIVE, rating_label, rating_polarity
 from reviewlens.functions.text import cleaned_length, drop_negated, normalize, strip_symbols
 from reviewlens.operators import catalog as cat
+from reviewlens.operators import comparison, dashboard, topics
 from reviewlens.operators import lexicon as lex
 from reviewlens.operators import reports as rep
 from reviewlens.operators import reviews as rev
 from reviewlens.operators import sentiment as ml
-from reviewlens.plans import jobs
+from reviewlens.plans import deliveries, jobs
 from reviewlens.session import job_dir
 from reviewlens.sinks.index import index_documents, write_bulk_files
 from reviewlens.sinks.result_set import KeyedResultSet, KeyRejected
 from reviewlens.sources import ingest
 from reviewlens.sources.tables import Tables
-from reviewlens.streaming import streams
+from reviewlens.streaming import bursts, streams
 
 LENGTH_KEYS = ["review_star", "category"]
 
@@ -398,6 +399,58 @@ def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
     return lex.approx_top_words(t.business(), t.review(), t.lexicon())
 
 
+def judged_topics_by_cuisine(spark: SparkSession, root: str) -> DataFrame:
+    """Per cuisine and word: sentences with it, and how many of them also hold a praise or complaint word."""
+    t = Tables(spark, root)
+    return topics.judged_topics(t.business(), t.review(), t.lexicon())
+
+
+def lexicon_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Words missing from the lexicon, with the positive and negative reviews that hold them and their lean."""
+    t = Tables(spark, root)
+    return topics.lexicon_candidates(t.business(), t.review(), t.lexicon())
+
+
+def review_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Ten topics learned from the restaurant reviews: each one's mean share of a review and its top words."""
+    t = Tables(spark, root)
+    return topics.learned_topics(topics.restaurant_texts(t.business(), t.review()).select("review_id", "text"))
+
+
+# --- dashboard ---------------------------------------------------------------
+
+def restaurant_cards(spark: SparkSession, root: str) -> DataFrame:
+    """One card per restaurant, published by upsert with business_id as key, and written as bulk-load files."""
+    t = Tables(spark, root)
+    folder = job_dir(spark, "restaurant_cards", root)
+    target = KeyedResultSet(spark, f"{folder}/published", ["business_id"])
+    # The catalogue has each business once, so the cards' keys need no check.
+    target.upsert(dashboard.restaurant_cards(t.business(), t.review(), t.lexicon()), keys_checked=True)
+    cards = target.read()
+    write_bulk_files(index_documents(cards, ["business_id"]), "restaurant_cards", f"{folder}/bulk/{uuid.uuid4().hex[:12]}")
+    return cards
+
+
+def review_volume_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews, guests and mean stars for each choice of state, cuisine and year, each also left at 'all' (null)."""
+    t = Tables(spark, root)
+    return dashboard.review_volume_totals(t.business(), t.review())
+
+
+def reviewers_by_span(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated guests who wrote restaurant reviews in each span of months, from one stored sketch a month."""
+    t = Tables(spark, root)
+    folder = f"{job_dir(spark, 'guest_sketches', root)}/{uuid.uuid4().hex[:12]}"
+    dashboard.add_guest_sketches(t.business(), t.review(), folder)
+    return dashboard.reviewers_by_span(spark, folder)
+
+
+def rating_at_writing(spark: SparkSession, root: str) -> DataFrame:
+    """Each restaurant review and comment beside the rating its restaurant had at that moment."""
+    t = Tables(spark, root)
+    return dashboard.rating_at_writing(t.business(), t.review(), t.comments())
+
+
 # --- sinks -------------------------------------------------------------------
 
 def sink_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -544,6 +597,11 @@ def sentiment_confusion(spark: SparkSession, root: str) -> DataFrame:
     return ml.confusion(sentiment_predictions(spark, root))
 
 
+def classifier_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Naive Bayes, logistic regression and a linear support vector machine, each fitted and tested on the same halves."""
+    return comparison.compare_classifiers(Tables(spark, root).review())
+
+
 def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Predictions of the fitted model and of the same model saved and loaded back."""
     rows, model = _fitted(spark, root)
@@ -635,6 +693,10 @@ def incremental_length_refresh(spark: SparkSession, root: str) -> DataFrame:
     return jobs.incremental_length_refresh(spark, t.business(), t.review(),
                                            job_dir(spark, "incremental_length", root))
 
+def delivery_replay_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every yearly delivery taken in as it arrived, with an account of its records and the mean length after it."""
+    t = Tables(spark, root)
+    return deliveries.replay(spark, t.business(), t.review(), t.arrivals(), job_dir(spark, "delivery_replay", root))
 
 
 # --- streams -----------------------------------------------------------------
@@ -693,3 +755,11 @@ def streaming_review_upsert(spark: SparkSession, root: str) -> DataFrame:
     out, ck = _stream_dirs(spark, root, "review_upsert")
     return streams.run_review_upsert(
         spark, streams.review_stream(spark, f"{t.root}/review.parquet"), out, ck)
+
+
+def complaint_watch_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts of comments about one business and the complaints in each, from a stream over the comment file."""
+    t = Tables(spark, root)
+    out, ck = _stream_dirs(spark, root, "complaint_watch")
+    model = _saved_model(spark, root)
+    return bursts.run_complaint_watch(spark, streams.comment_stream(spark, f"{t.root}/comments.parquet"), model, out, ck)

@@ -475,3 +475,106 @@ hours AS (
 )
 SELECT state, weekday, count(*) AS restaurants, count(open_hours) AS open
 FROM hours GROUP BY state, weekday"""
+
+LEXICON_WORDS_CTE = f"""{RESTAURANT_REVIEWS_CTE},
+lexicon_words AS (SELECT DISTINCT word FROM lexicon WHERE word <> '')"""
+
+JUDGED_TOPICS_BY_CUISINE_SQL = f"""WITH {LEXICON_WORDS_CTE},
+sentences AS (
+    SELECT category, row_number() OVER () AS sentence,
+           list_distinct(regexp_split_to_array({_drop_negated(_normalize('part'))}, '{WS}+')) AS words
+    FROM (SELECT category, unnest(regexp_split_to_array(text, '[.!?\\n\\r]')) AS part
+          FROM restaurant_reviews WHERE text IS NOT NULL)
+),
+tokens AS (SELECT category, sentence, unnest(words) AS word FROM sentences),
+judged AS (
+    SELECT t.sentence, bool_or(l.polarity = 'positive') AS praised, bool_or(l.polarity = 'negative') AS blamed
+    FROM tokens t JOIN lexicon l ON t.word = l.word AND l.word <> '' GROUP BY t.sentence
+)
+SELECT category, word, count(*) AS sentences, count_if(coalesce(praised, false)) AS praised,
+       count_if(coalesce(blamed, false)) AS blamed
+FROM tokens LEFT JOIN judged USING (sentence)
+WHERE regexp_full_match(word, '[a-z]+') AND word NOT IN (SELECT word FROM lexicon_words)
+GROUP BY category, word"""
+
+LEXICON_CANDIDATES_SQL = f"""WITH {LEXICON_WORDS_CTE},
+rated AS (
+    SELECT review_star > 3 AS positive, list_distinct(regexp_split_to_array({_normalize('text')}, '{WS}+')) AS words
+    FROM restaurant_reviews WHERE text IS NOT NULL AND review_star <> 3
+),
+totals AS (SELECT count_if(positive) AS p, count_if(NOT positive) AS n FROM rated),
+counts AS (
+    SELECT word, count_if(positive) AS positive_reviews, count_if(NOT positive) AS negative_reviews
+    FROM (SELECT positive, unnest(words) AS word FROM rated) GROUP BY word
+)
+SELECT word, positive_reviews, negative_reviews,
+       ((positive_reviews + 1) / (p + 1)) / ((negative_reviews + 1) / (n + 1)) AS lean
+FROM counts, totals
+WHERE regexp_full_match(word, '[a-z]+') AND word NOT IN (SELECT word FROM lexicon_words)"""
+
+RESTAURANT_CARDS_SQL = f"""WITH {SPECIFIC_WORDS_CTE},
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY business_id, polarity ORDER BY n DESC, word) AS place FROM (
+        SELECT h.business_id, h.polarity, h.token AS word, count(*) AS n
+        FROM hits h JOIN specific s ON s.polarity = h.polarity AND s.word = h.token GROUP BY ALL)
+),
+card_words AS (
+    SELECT business_id, list(word ORDER BY place) FILTER (polarity = 'positive') AS praise,
+           list(word ORDER BY place) FILTER (polarity = 'negative') AS complaint
+    FROM ranked WHERE place <= 5 GROUP BY business_id
+),
+reviewed AS (
+    SELECT business_id, count(*) AS reviews, avg(review_star) AS mean_review_star, max(date) AS last_review
+    FROM restaurant_reviews GROUP BY business_id
+)
+SELECT business_id, name, state, city, category, avg_star, coalesce(reviews, 0), mean_review_star, last_review,
+       coalesce(praise, []), coalesce(complaint, [])
+FROM catalog LEFT JOIN reviewed USING (business_id) LEFT JOIN card_words USING (business_id)"""
+
+REVIEW_VOLUME_TOTALS_SQL = f"""WITH {RESTAURANT_REVIEWS_CTE},
+placed AS (
+    SELECT c.state, r.category, CAST(year(timezone('UTC', r.date)) AS INTEGER) AS year, r.user_id, r.review_star
+    FROM restaurant_reviews r JOIN catalog c USING (business_id)
+)
+SELECT state, category, year, count(*) AS reviews, count(DISTINCT user_id) AS reviewers, avg(review_star) AS mean_review_star
+FROM placed GROUP BY CUBE (state, category, year) HAVING count(*) > 0"""
+
+RATING_AT_WRITING_SQL = f"""WITH {RESTAURANT_REVIEWS_CTE},
+messages AS (
+    SELECT 'review' AS source, review_id AS id, business_id, date AS written_at, review_star FROM restaurant_reviews
+    UNION ALL
+    SELECT DISTINCT 'comment', CAST(comment_id AS VARCHAR), business_id, received_at, CAST(NULL AS DOUBLE)
+    FROM comments WHERE business_id IN (SELECT business_id FROM catalog)
+),
+earlier AS (
+    SELECT m.source, m.id, count(r.review_star) AS earlier_ratings, avg(r.review_star) AS rating
+    FROM messages m JOIN restaurant_reviews r ON r.business_id = m.business_id AND r.date < m.written_at
+    GROUP BY m.source, m.id
+)
+SELECT source, id, business_id, written_at, review_star, coalesce(earlier_ratings, 0), rating
+FROM messages LEFT JOIN earlier USING (source, id)"""
+
+DELIVERY_REPLAY_SQL = f"""WITH {RESTAURANT_REVIEWS_CTE},
+records AS (
+    SELECT CAST(year(timezone('UTC', arrived_at)) AS INTEGER) AS year, review_id,
+           row_number() OVER (PARTITION BY review_id ORDER BY arrived_at, arrival_id) AS turn FROM arrivals
+),
+classed AS (
+    SELECT year, review_id, CASE
+        WHEN r.review_id IS NULL THEN 'unknown'
+        WHEN turn > 1 THEN 'repeated'
+        WHEN stars IN (1.0, 2.0, 3.0, 4.0, 5.0) AND text IS NOT NULL THEN 'landed'
+        ELSE 'rejected' END AS class
+    FROM records LEFT JOIN distinct_reviews r USING (review_id)
+),
+lengths AS (
+    SELECT year, sum(length({_clean('text')})) AS total, count(*) AS texts
+    FROM classed JOIN restaurant_reviews USING (review_id) WHERE class = 'landed' GROUP BY year
+),
+accounts AS (
+    SELECT year, count(*) AS records, count_if(class = 'landed') AS landed, count_if(class = 'rejected') AS rejected,
+           count_if(class = 'repeated') AS repeated, count_if(class = 'unknown') AS unknown
+    FROM classed GROUP BY year
+)
+SELECT accounts.*, sum(total) OVER (ORDER BY year) / sum(texts) OVER (ORDER BY year) AS average_text_length
+FROM accounts LEFT JOIN lengths USING (year)"""
