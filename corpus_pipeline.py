@@ -24,15 +24,18 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts and texts without letters.
+    """Tell the language of documents without a label, and drop those whose language can't be told.
 
-    Where no document is labelled there is no language to learn, and the same texts are dropped.
+    Null texts and texts without letters are dropped. A null ``lang`` becomes
+    the predicted language, by which later stages mix. Where no document is
+    labelled there is no language to learn, and ``lang`` stays null.
     """
     model = language.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.language_of(spark, model)("text")
-    return docs.where(found["lang_pred"] != language.UNDETERMINED)
+    found = language.language_of(spark, model)("text")["lang_pred"]
+    return docs.where(found != language.UNDETERMINED).select(
+        *[F.coalesce("lang", found).alias(c) if c == "lang" else F.col(f"`{c}`") for c in docs.columns])
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -53,3 +53,12 @@ def test_language_stage_keeps_texts_without_any_label(spark):
     docs = spark.createDataFrame([(1, "the dog", None), (2, "собака", None), (3, "12 $ !", None), (4, "", None), (5, None, None)],
                                  "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
+
+
+def test_language_stage_tells_the_language_of_unlabelled_texts(spark):
+    texts = {"en": "the dog and the cat with this thing", "de": "der Hund und die Katze mit dem Ding"}
+    rows = [(10 * k + n, text, lang) for k in range(20) for n, (lang, text) in enumerate(texts.items())]
+    rows += [(1000, texts["en"] + " the", None), (1001, texts["de"] + " und", None), (1002, "12 $ !", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == {doc_id: lang for doc_id, _, lang in rows[:-3]} | {1000: "en", 1001: "de"}
