@@ -8,6 +8,7 @@ taken in twice changes nothing.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +42,10 @@ class Deliveries:
     def _add_new(self, target: KeyedResultSet, rows: DataFrame, year: int) -> int:
         """Write the rows whose review no earlier delivery brought as this delivery's version; returns their number."""
         if not target.is_committed(year):
-            earlier = target.read(before=year)
-            if earlier is not None:
-                rows = rows.join(earlier.select("review_id"), "review_id", "left_anti")
+            # No review is in two versions, so their ids need no merging.
+            earlier = [target.read_version(v).select("review_id") for v in target.committed_versions() if v < year]
+            if earlier:
+                rows = rows.join(reduce(DataFrame.union, earlier), "review_id", "left_anti")
             target.upsert(rows.select(*target.schema.fieldNames()), version=year, keys_checked=True)
         return target.read_version(year).count()
 
