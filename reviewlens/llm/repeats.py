@@ -8,12 +8,14 @@ The texts around anchors with the same short string are sorted by what follows
 and by what precedes the anchor. Prefix polynomial hashes and binary search give
 the common extension of two of them, which makes a comparison logarithmic; the
 neighbours in both orders have the longest extensions, and their bytes are
-compared before anything is removed.
+compared before anything is removed. An anchor's string with more surroundings
+than one task should sort has its passages counted by digest instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from reviewlens.llm.bins import bins, together, whole_bins
 from reviewlens.llm.bloom import BlockedBloom
 from reviewlens.llm.text import mix, read, settle
+from reviewlens.operators.sizing import broadcast_if_bounded
 
 #: Bytes of a passage, of an anchor's string, and before an anchor within a passage at most.
 LENGTH, GRAM = 200, 50
@@ -32,6 +35,8 @@ AROUND = BEFORE + LENGTH
 ID = ["doc", "version"]
 #: Texts around anchors that one task compares at a time.
 MOST_AROUND = 8192
+#: A key with more than this part of all rows is hot; there can't be as many such keys as this.
+HOT = 4096
 _SLICE = 1 << 19
 _PLACE = np.uint64((1 << 20) - 1)
 _BYTE = np.random.default_rng(7).integers(0, 2**63, 257, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -39,10 +44,10 @@ _POWER = np.cumprod(np.full(_SLICE + 4 * LENGTH, 0x9E3779B97F4A7C15, dtype=np.ui
 
 
 def anchors(data: bytes) -> np.ndarray:
-    """Rows ``place, gram, around, low, high``, with a column for each anchor of a text.
+    """Rows ``place, gram, low, high``, with a column for each anchor of a text.
 
-    ``gram`` and ``around`` are hashes of the anchor's string and of all text
-    around it; its passages start ``low`` to ``high`` bytes before it.
+    ``gram`` is a hash of the anchor's string; its passages start ``low`` to
+    ``high`` bytes before it.
     """
     found = []
     for at in range(0, max(0, len(data) - LENGTH + 1), _SLICE):
@@ -68,19 +73,21 @@ def anchors(data: bytes) -> np.ndarray:
         change = np.flatnonzero(np.diff(least, prepend=_PLACE))
         place = least[change].astype(np.int64)
         until = np.append(change[1:], len(least)) - 1
-        first, last = np.maximum(place - BEFORE, 0), np.minimum(place + LENGTH, len(buf))
-        around = mix(hashed(first, last) + (last - place).astype(np.uint64)) + (place - first).astype(np.uint64)
-        found.append(np.stack((place + left, grams[place].view(np.int64), around.view(np.int64),
-                               place - passages[until], place - passages[change])))
-    rows = np.concatenate(found, axis=1) if found else np.empty((5, 0), dtype=np.int64)
+        found.append(np.stack((place + left, grams[place].view(np.int64), place - passages[until], place - passages[change])))
+    rows = np.concatenate(found, axis=1) if found else np.empty((4, 0), dtype=np.int64)
     # An anchor with passages in two slices was found in both.
     _, once = np.unique(rows[0], return_index=True)
     if len(once) < rows.shape[1]:
-        low, high = np.minimum.reduceat(rows[3], once), np.maximum.reduceat(rows[4], once)
-        rows = np.concatenate((rows[:3, once], low[None], high[None]))
+        low, high = np.minimum.reduceat(rows[2], once), np.maximum.reduceat(rows[3], once)
+        rows = np.concatenate((rows[:2, once], low[None], high[None]))
     return rows
 
 
+def digest(text: bytes, before: int = 0) -> bytes:
+    """Tells texts apart that no 64-bit hash should: equal only for equal bytes with the anchor at the same place."""
+    return blake2b(text, digest_size=16, salt=before.to_bytes(2, "big")).digest()
+
+
 class Suffixes:
     """Texts around anchors as rows of a table, aligned at the anchor, with their prefix hashes."""
 
@@ -172,10 +179,14 @@ def repeated(texts: list[bytes], before: np.ndarray, kind: np.ndarray, low: np.n
         order = table.sort(row, group, start, 1)
         near = np.flatnonzero(group[order][1:] == group[order][:-1])
         a, b = order[near], order[near + 1]
-        same = table.common(row[a], row[b], start[a], 1) >= LENGTH
-        for k in (a[same], b[same]):
-            begin = before[row[k]] - offset[k]
-            spans.append(np.stack((row[k], begin, begin + LENGTH)))
+        passage = np.lib.stride_tricks.sliding_window_view(table.codes, LENGTH, axis=1)
+        same = np.flatnonzero(table.common(row[a], row[b], start[a], 1) >= LENGTH)
+        for part in np.array_split(same, len(same) // 16384 + 1):
+            a_, b_ = a[part], b[part]
+            equal = (passage[row[a_], start[a_]] == passage[row[b_], start[b_]]).all(axis=1)
+            for k in (a_[equal], b_[equal]):
+                begin = before[row[k]] - offset[k]
+                spans.append(np.stack((row[k], begin, begin + LENGTH)))
     return np.concatenate(spans, axis=1) if spans else np.empty((3, 0), dtype=np.int64)
 
 
@@ -202,6 +213,19 @@ def may_be_in(rows: DataFrame) -> Column:
     return held(F.xxhash64(*ID))
 
 
+def shared_rows(rows: DataFrame, counts: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose ``key`` has more than one row by ``counts`` (``key``, ``n``).
+
+    Rows of hot keys stay where they are: those keys are few by definition and
+    are broadcast. All other rows meet their counts in a shuffle.
+    """
+    counts = counts.where("n > 1")
+    hot = counts.where(F.col("n") * HOT > rows.count()).select(*key, F.lit(True).alias("hot"))
+    told = rows.join(F.broadcast(hot), key, "left")
+    return told.where("hot").drop("hot").unionByName(
+        told.where("hot is null").drop("hot").join(counts.select(*key), key, "left_semi"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``ID`` and ``first, last``: byte spans of ``docs`` (``ID``, binary text) whose union all repeated passages make up."""
 
@@ -216,34 +240,48 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [anchors(text or b"") for text in batch["text"]]
-            table = np.concatenate(rows, axis=1)
-            sizes = [x.shape[1] for x in rows]
-            hit = known.value.may_hold(table[1])
-            yield pd.DataFrame({**{c: np.repeat(batch[c].to_numpy(), sizes)[hit] for c in ID},
-                                "n_bytes": np.repeat([len(x or b"") for x in batch["text"]], sizes)[hit],
-                                **dict(zip(("place", "gram", "around", "low", "high"), table[:, hit]))})
-
-    found = settle(docs.mapInPandas(places, "doc long, version long, n_bytes long, place long, gram long, around long, low long, high long"))
-    first = F.greatest(F.lit(0), F.col("place") - BEFORE)
-    last = F.least(F.col("n_bytes"), F.col("place") + LENGTH)
-    texts = found.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct(*ID, "place", "low", "high")).alias("one"))
+            rows = []
+            for doc, version, text in zip(batch["doc"], batch["version"], batch["text"]):
+                found = anchors(text or b"")
+                for place, gram, low, high in found[:, known.value.may_hold(found[1])].T.tolist():
+                    first, last = max(0, place - BEFORE), min(len(text), place + LENGTH)
+                    rows.append((doc, version, first, last, place, gram, digest(text[first:last], place - first), low, high))
+            yield pd.DataFrame(rows, columns=[*ID, "first", "last", "place", "gram", "around", "low", "high"])
+
+    found = settle(docs.mapInPandas(places, "doc long, version long, first long, last long, place long, gram long, "
+                                            "around binary, low long, high long"))
+    texts = found.groupBy("gram", "around").agg(
+        F.count("*").alias("n"), F.min(F.struct(*ID, "place", "first", "last", "low", "high")).alias("one"))
     # The same text around an anchor twice: all of it is repeated, and one of them stands for all.
-    whole = found.join(texts.where("n > 1").select("gram", "around"), ["gram", "around"]).select(
-        *ID, first.alias("first"), last.alias("last")).where(F.col("last") - F.col("first") >= LENGTH)
+    whole = shared_rows(found, texts.select("gram", "around", "n"), ["gram", "around"]).where(
+        F.col("last") - F.col("first") >= LENGTH).select(*ID, "first", "last")
     chosen = texts.select("gram", "one.*", F.xxhash64("one").alias("member"))
-    chosen = settle(bins(chosen, "gram", "member", F.lit(1), MOST_AROUND).drop("member"))
-    cut = F.expr(f"substring(text, greatest(0, place - {BEFORE}) + 1, {LENGTH} + least(place, {BEFORE}))")
+    crowded, _ = broadcast_if_bounded(settle(chosen.groupBy("gram").count().where(F.col("count") > MOST_AROUND).select("gram")))
+    alone = chosen.join(crowded, "gram", "left_semi").withColumn("bin", F.col("member"))
+    chosen = settle(
+        bins(chosen.join(crowded, "gram", "left_anti"), "gram", "member", F.lit(1), MOST_AROUND).withColumn("crowded", F.lit(False))
+        .unionByName(alone.drop("gram").withColumn("crowded", F.lit(True))).drop("member"))
+    cut = F.expr("substring(text, first + 1, last - first)")
     around = chosen.join(docs.where(may_be_in(chosen)).dropDuplicates(ID), ID).select(
-        "bin", *ID, "place", "low", "high", F.least("place", F.lit(BEFORE)).alias("before"), cut.alias("text"))
+        "bin", "crowded", *ID, "first", "low", "high", (F.col("place") - F.col("first")).alias("before"), cut.alias("text"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_bins(batches):
-            row, begin, end = repeated(list(rows["text"]), *[rows[c].to_numpy() for c in ("before", "bin", "low", "high")])
-            start = (rows["place"] - rows["before"]).to_numpy()[row]
-            yield pd.DataFrame({**{c: rows[c].to_numpy()[row] for c in ID}, "first": start + begin, "last": start + end})
-
-    return whole.unionByName(together(around).mapInPandas(compare, "doc long, version long, first long, last long"))
+            few, many = (rows[rows["crowded"] == c].reset_index(drop=True) for c in (False, True))
+            if len(few):
+                row, begin, end = repeated(list(few["text"]), *[few[c].to_numpy() for c in ("before", "bin", "low", "high")])
+                start = few["first"].to_numpy()[row]
+                yield pd.DataFrame({**{c: few[c].to_numpy()[row] for c in ID}, "first": start + begin, "last": start + end,
+                                    "passage": None})
+            for doc, version, first, low, high, before, text in many[[*ID, "first", "low", "high", "before", "text"]].itertuples(index=False):
+                starts = np.arange(before - high, before - low + 1)
+                yield pd.DataFrame({"doc": doc, "version": version, "first": first + starts, "last": first + starts + LENGTH,
+                                    "passage": [digest(text[k:k + LENGTH]) for k in starts]})
+
+    compared = settle(together(around).mapInPandas(compare, "doc long, version long, first long, last long, passage binary"))
+    counted = compared.where("passage is not null")
+    again = shared_rows(counted, counted.groupBy("passage").agg(F.count("*").alias("n")), ["passage"])
+    return whole.unionByName(compared.where("passage is null").unionByName(again).drop("passage"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 import itertools
 import random
 
+import pytest
+
 from reviewlens.llm import jaccard, repeats
 from reviewlens.llm.components import components
 
@@ -43,7 +45,10 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {**{k: 0 for k in range(41)}, **{k: 100 for k in range(100, 140)}}
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("most", [8192, 3])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, most):
+    """Also where nearly every anchor's string has more surroundings than one task sorts."""
+    monkeypatch.setattr(repeats, "MOST_AROUND", most)
     texts = _texts() + ["ü" * 150, "start " + "passage of words " * 20 + "end", None]
     data = [(text or "").encode() for text in texts]
     seen = {}
