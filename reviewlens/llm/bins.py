@@ -9,6 +9,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: A key with more than this part of all rows is hot; there can't be as many such keys as this.
+HOT = 4096
+
 
 def bins(rows: DataFrame, key: str, member: str, amount: Column, most: int) -> DataFrame:
     """``rows`` dealt so that any two with equal ``key`` meet in a bin, and no bin holds much more than ``most``.
@@ -28,6 +31,18 @@ def bins(rows: DataFrame, key: str, member: str, amount: Column, most: int) -> D
     return dealt.drop(key, "who", "rows", "parts", "part", "other")
 
 
+def join_counted(rows: DataFrame, table: DataFrame, key: list[str], count: str) -> DataFrame:
+    """``rows`` joined to ``table``, which has each ``key`` once and in ``count`` how many of ``rows`` have it.
+
+    Hot keys are few by definition: they are broadcast, and their rows stay
+    where they are. All others meet in a shuffle.
+    """
+    hot = F.col(count) * HOT > rows.count()
+    few = F.broadcast(table.where(hot))
+    return rows.join(few, key).unionByName(
+        rows.join(F.broadcast(table.where(hot).select(*key)), key, "left_anti").join(table.where(~hot), key))
+
+
 def together(dealt: DataFrame) -> DataFrame:
     """The rows of each bin in one partition, one after another."""
     return dealt.repartition("bin").sortWithinPartitions("bin")

@@ -9,7 +9,8 @@ the exact join after it has to drop.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = 8
@@ -46,3 +47,15 @@ class BlockedBloom:
         found = np.zeros(len(hashes), dtype=bool)
         found[left] = True
         return found
+
+
+def may_be_in(rows: DataFrame, columns: list[str]) -> Column:
+    """True for each row whose ``columns`` have the values of one of ``rows``, and for few others."""
+    known = rows.sparkSession.sparkContext.broadcast(BlockedBloom.of(
+        rows.select(F.xxhash64(*columns).alias("key")).distinct(), "key"))
+
+    @F.pandas_udf("boolean")
+    def held(keys: pd.Series) -> pd.Series:
+        return pd.Series(known.value.may_hold(keys.to_numpy()))
+
+    return held(F.xxhash64(*columns))

@@ -19,11 +19,11 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.bins import bins, together, whole_bins
-from reviewlens.llm.bloom import BlockedBloom
+from reviewlens.llm.bins import bins, join_counted, together, whole_bins
+from reviewlens.llm.bloom import BlockedBloom, may_be_in
 from reviewlens.llm.text import mix, read, settle
 from reviewlens.operators.sizing import broadcast_if_bounded
 
@@ -35,8 +35,6 @@ AROUND = BEFORE + LENGTH
 ID = ["doc", "version"]
 #: Texts around anchors that one task compares at a time.
 MOST_AROUND = 8192
-#: A key with more than this part of all rows is hot; there can't be as many such keys as this.
-HOT = 4096
 _SLICE = 1 << 19
 _PLACE = np.uint64((1 << 20) - 1)
 _BYTE = np.random.default_rng(7).integers(0, 2**63, 257, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -201,31 +199,6 @@ def maximal(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return [(a, b) for a, b in runs]
 
 
-def may_be_in(rows: DataFrame) -> Column:
-    """True for each text whose ``ID`` is in ``rows``, and for few others."""
-    known = rows.sparkSession.sparkContext.broadcast(BlockedBloom.of(
-        rows.select(F.xxhash64(*ID).alias("key")).distinct(), "key"))
-
-    @F.pandas_udf("boolean")
-    def held(keys: pd.Series) -> pd.Series:
-        return pd.Series(known.value.may_hold(keys.to_numpy()))
-
-    return held(F.xxhash64(*ID))
-
-
-def shared_rows(rows: DataFrame, counts: DataFrame, key: list[str]) -> DataFrame:
-    """The rows whose ``key`` has more than one row by ``counts`` (``key``, ``n``).
-
-    Rows of hot keys stay where they are: those keys are few by definition and
-    are broadcast. All other rows meet their counts in a shuffle.
-    """
-    counts = counts.where("n > 1")
-    hot = counts.where(F.col("n") * HOT > rows.count()).select(*key, F.lit(True).alias("hot"))
-    told = rows.join(F.broadcast(hot), key, "left")
-    return told.where("hot").drop("hot").unionByName(
-        told.where("hot is null").drop("hot").join(counts.select(*key), key, "left_semi"))
-
-
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``ID`` and ``first, last``: byte spans of ``docs`` (``ID``, binary text) whose union all repeated passages make up."""
 
@@ -253,7 +226,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     texts = found.groupBy("gram", "around").agg(
         F.count("*").alias("n"), F.min(F.struct(*ID, "place", "first", "last", "low", "high")).alias("one"))
     # The same text around an anchor twice: all of it is repeated, and one of them stands for all.
-    whole = shared_rows(found, texts.select("gram", "around", "n"), ["gram", "around"]).where(
+    whole = join_counted(found, texts.where("n > 1").select("gram", "around", "n"), ["gram", "around"], "n").where(
         F.col("last") - F.col("first") >= LENGTH).select(*ID, "first", "last")
     chosen = texts.select("gram", "one.*", F.xxhash64("one").alias("member"))
     crowded, _ = broadcast_if_bounded(settle(chosen.groupBy("gram").count().where(F.col("count") > MOST_AROUND).select("gram")))
@@ -262,7 +235,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         bins(chosen.join(crowded, "gram", "left_anti"), "gram", "member", F.lit(1), MOST_AROUND).withColumn("crowded", F.lit(False))
         .unionByName(alone.drop("gram").withColumn("crowded", F.lit(True))).drop("member"))
     cut = F.expr("substring(text, first + 1, last - first)")
-    around = chosen.join(docs.where(may_be_in(chosen)).dropDuplicates(ID), ID).select(
+    around = chosen.join(docs.where(may_be_in(chosen, ID)).dropDuplicates(ID), ID).select(
         "bin", "crowded", *ID, "first", "low", "high", (F.col("place") - F.col("first")).alias("before"), cut.alias("text"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -280,8 +253,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     compared = settle(together(around).mapInPandas(compare, "doc long, version long, first long, last long, passage binary"))
     counted = compared.where("passage is not null")
-    again = shared_rows(counted, counted.groupBy("passage").agg(F.count("*").alias("n")), ["passage"])
-    return whole.unionByName(compared.where("passage is null").unionByName(again).drop("passage"))
+    again = join_counted(counted, counted.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1"), ["passage"], "n")
+    return whole.unionByName(compared.where("passage is null").unionByName(again.drop("n")).drop("passage"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -306,7 +279,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "text", "n_bytes", "n_removed", "n_spans"])
 
     # Only texts that may have a repeated passage are moved to their spans.
-    here = may_be_in(spans)
+    here = may_be_in(spans, ID)
     gathered = spans.distinct().groupBy(*ID).agg(F.collect_list(F.struct("first", "last")).alias("spans")).select(
         *ID, F.col("spans.first").alias("firsts"), F.col("spans.last").alias("lasts"))
     changed = texts.where(here).join(gathered, ID, "left").select("doc_id", "text", "firsts", "lasts").mapInPandas(

@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from reviewlens.llm import jaccard, repeats
@@ -66,3 +67,18 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, most):
     found = {r.doc_id: (bytes(r.text), r.n_removed, r.n_spans) for r in repeats.remove_repeats(docs).collect()}
     assert found == want
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_tree_finds_every_pair_of_near_points():
+    rng = np.random.default_rng(3)
+    points = np.repeat(rng.poisson(3, (60, 16)), 10, axis=0) + (rng.random((600, 16)) < 0.05)
+    sizes = points.sum(axis=1)
+    bound = np.minimum(points[:, None], points[None]).sum(axis=2)
+    near = 1.9 * bound >= 0.9 * (sizes[:, None] + sizes[None]) - 1e-6
+    tree = jaccard.Tree(points, 8)
+    tested = np.zeros_like(near)
+    for p, q in tree.near_pages(0.9, most=50):
+        assert p.stop - p.start <= 8
+        tested[np.ix_(tree.order[p], tree.order[q])] = tested[np.ix_(tree.order[q], tree.order[p])] = True
+    assert not (near & ~tested).any()
+    assert tested.mean() < 0.5
