@@ -35,6 +35,8 @@ AROUND = BEFORE + LENGTH
 ID = ["doc", "version"]
 #: Texts around anchors that one task compares at a time.
 MOST_AROUND = 8192
+#: Rows that a task gathers before it hands them on.
+MOST_ROWS = 20_000
 _SLICE = 1 << 19
 _PLACE = np.uint64((1 << 20) - 1)
 _BYTE = np.random.default_rng(7).integers(0, 2**63, 257, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -211,15 +213,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     shared = docs.mapInPandas(grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1")
     known = docs.sparkSession.sparkContext.broadcast(BlockedBloom.of(settle(shared.select("gram")), "gram"))
 
+    columns = [*ID, "first", "last", "place", "gram", "around", "low", "high"]
+
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc, version, text in zip(batch["doc"], batch["version"], batch["text"]):
+                if len(rows) > MOST_ROWS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
                 found = anchors(text or b"")
                 for place, gram, low, high in found[:, known.value.may_hold(found[1])].T.tolist():
                     first, last = max(0, place - BEFORE), min(len(text), place + LENGTH)
                     rows.append((doc, version, first, last, place, gram, digest(text[first:last], place - first), low, high))
-            yield pd.DataFrame(rows, columns=[*ID, "first", "last", "place", "gram", "around", "low", "high"])
+            yield pd.DataFrame(rows, columns=columns)
 
     found = settle(docs.mapInPandas(places, "doc long, version long, first long, last long, place long, gram long, "
                                             "around binary, low long, high long"))
@@ -246,10 +253,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 start = few["first"].to_numpy()[row]
                 yield pd.DataFrame({**{c: few[c].to_numpy()[row] for c in ID}, "first": start + begin, "last": start + end,
                                     "passage": None})
-            for doc, version, first, low, high, before, text in many[[*ID, "first", "low", "high", "before", "text"]].itertuples(index=False):
-                starts = np.arange(before - high, before - low + 1)
-                yield pd.DataFrame({"doc": doc, "version": version, "first": first + starts, "last": first + starts + LENGTH,
-                                    "passage": [digest(text[k:k + LENGTH]) for k in starts]})
+            asked = many[[*ID, "first", "low", "high", "before", "text"]]
+            for at in range(0, len(asked), MOST_ROWS // BEFORE):
+                yield pd.DataFrame(
+                    [(doc, version, first + k, first + k + LENGTH, digest(text[k:k + LENGTH]))
+                     for doc, version, first, low, high, before, text in asked[at:at + MOST_ROWS // BEFORE].itertuples(index=False)
+                     for k in range(before - high, before - low + 1)],
+                    columns=[*ID, "first", "last", "passage"])
 
     compared = settle(together(around).mapInPandas(compare, "doc long, version long, first long, last long, passage binary"))
     counted = compared.where("passage is not null")
