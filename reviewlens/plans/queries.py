@@ -19,7 +19,7 @@ from reviewlens.functions.calendar import utc_date
 from reviewlens.functions.ratings import NEGATIVE, POSITIVE, rating_label, rating_polarity
 from reviewlens.functions.text import cleaned_length, drop_negated, normalize, strip_symbols
 from reviewlens.operators import catalog as cat
-from reviewlens.operators import comparison, dashboard, topics
+from reviewlens.operators import backtest, comparison, dashboard, guests, rivals, topics
 from reviewlens.operators import lexicon as lex
 from reviewlens.operators import reports as rep
 from reviewlens.operators import reviews as rev
@@ -451,6 +451,23 @@ def rating_at_writing(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.rating_at_writing(t.business(), t.review(), t.comments())
 
 
+def also_liked_restaurants(spark: SparkSession, root: str) -> DataFrame:
+    """For each restaurant the five others that share most of its fans."""
+    t = Tables(spark, root)
+    return guests.also_liked(t.business(), t.review())
+
+
+def fair_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Each restaurant's rating, corrected for how harshly its guests rate elsewhere and for few ratings."""
+    t = Tables(spark, root)
+    return guests.fair_ratings(t.business(), t.review())
+
+
+def nearest_rivals(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest open restaurants of the same cuisine around each open restaurant."""
+    return rivals.nearest_rivals(Tables(spark, root).business())
+
+
 # --- sinks -------------------------------------------------------------------
 
 def sink_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -602,6 +619,11 @@ def classifier_comparison(spark: SparkSession, root: str) -> DataFrame:
     return comparison.compare_classifiers(Tables(spark, root).review())
 
 
+def sentiment_backtest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of the classifier trained through each year on the reviews of each later year."""
+    return backtest.backtest(Tables(spark, root).review())
+
+
 def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Predictions of the fitted model and of the same model saved and loaded back."""
     rows, model = _fitted(spark, root)

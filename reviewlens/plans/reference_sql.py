@@ -578,3 +578,34 @@ accounts AS (
 )
 SELECT accounts.*, sum(total) OVER (ORDER BY year) / sum(texts) OVER (ORDER BY year) AS average_text_length
 FROM accounts LEFT JOIN lengths USING (year)"""
+
+ALSO_LIKED_SQL = f"""WITH {RESTAURANT_REVIEWS_CTE},
+fans AS (SELECT DISTINCT user_id, business_id FROM restaurant_reviews WHERE review_star > 3),
+totals AS (SELECT business_id, count(*) AS fans FROM fans GROUP BY ALL),
+shared AS (
+    SELECT a.business_id, b.business_id AS other_id, count(*) AS shared_fans
+    FROM fans a JOIN fans b ON a.user_id = b.user_id AND a.business_id <> b.business_id GROUP BY ALL
+),
+similar_pairs AS (
+    SELECT s.*, shared_fans / (a.fans + b.fans - shared_fans) AS similarity
+    FROM shared s JOIN totals a ON a.business_id = s.business_id JOIN totals b ON b.business_id = s.other_id
+)
+SELECT business_id, row_number() OVER (PARTITION BY business_id ORDER BY similarity DESC, other_id) AS rank,
+       other_id, shared_fans, similarity
+FROM similar_pairs QUALIFY rank <= 5"""
+
+NEAREST_RIVALS_SQL = f"""WITH {CATALOG_CTE},
+placed AS (
+    SELECT c.business_id, c.category, c.avg_star, radians(latitude) AS lat, radians(longitude) AS lon
+    FROM catalog c JOIN business b USING (business_id)
+    WHERE is_open = 1 AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+),
+pairs AS (
+    SELECT a.business_id, b.business_id AS rival_id, a.avg_star - b.avg_star AS rating_gap,
+           round(2 * 6371 * asin(sqrt(least(1, sin((b.lat - a.lat) / 2) ** 2
+                 + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2))), 3) AS distance_km
+    FROM placed a JOIN placed b ON a.category = b.category AND a.business_id <> b.business_id
+)
+SELECT business_id, row_number() OVER (PARTITION BY business_id ORDER BY distance_km, rival_id) AS rank,
+       rival_id, distance_km, rating_gap
+FROM pairs QUALIFY rank <= 5"""
