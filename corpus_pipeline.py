@@ -33,9 +33,11 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     model = language.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.language_of(spark, model)("text")["lang_pred"]
-    return docs.where(found != language.UNDETERMINED).select(
-        *[F.coalesce("lang", found).alias(c) if c == "lang" else F.col(f"`{c}`") for c in docs.columns])
+    # A name longer than all columns' together can't clash. Marked so, the prediction isn't made once more for the filter.
+    told = "_".join([*docs.columns, "told"])
+    predict = language.language_of(spark, model).asNondeterministic()
+    return docs.withColumn(told, predict("text")["lang_pred"]).where(F.col(f"`{told}`") != language.UNDETERMINED).select(
+        *[F.coalesce("lang", f"`{told}`").alias(c) if c == "lang" else F.col(f"`{c}`") for c in docs.columns])
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
