@@ -17,6 +17,11 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
+def _cleanings(plan: str) -> int:
+    """How often the plan's operators delete symbols, each counted by its arguments alone."""
+    return sum(line.count("regexp_replace(") for line in plan.splitlines() if not line.startswith("DataFilters"))
+
+
 def test_word_counts_plan(spark):
     plan = _plan(q.sentiment_word_counts(spark, data_dir("sf0.001")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
@@ -42,3 +47,8 @@ def test_top_words_use_take_ordered(spark):
     plan = _plan(top)
     assert "TakeOrderedAndProject" in plan
     assert "Sort " not in plan.split("TakeOrderedAndProject")[0]
+
+
+def test_clean_text_cleans_each_text_once(spark):
+    plan = _plan(q.clean_text(spark, data_dir("sf0.001")))
+    assert _cleanings(plan) == 1
