@@ -54,8 +54,8 @@ def length_by_star(business: DataFrame, review: DataFrame) -> DataFrame:
 
 def length_histogram(business: DataFrame, review: DataFrame, width: int = 100) -> DataFrame:
     """Reviews per (review_star, length bucket of ``width`` characters)."""
-    rows = review_lengths(business, review).where(
-        F.col("review_star").isNotNull() & F.col("length").isNotNull())
+    # Filtered by the text: a filter by its length would clean every text once more.
+    rows = review_lengths(business, review.where(F.col("stars").isNotNull() & F.col("text").isNotNull()))
     bucket = (F.floor(F.col("length") / width) * width).cast("bigint")
     return rows.groupBy("review_star", bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("reviews"))
@@ -148,7 +148,7 @@ def approx_distinct_reviewers_by_cuisine(business: DataFrame, review: DataFrame,
 def approx_length_quantiles(business: DataFrame, review: DataFrame,
                             accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of cleaned length per cuisine."""
-    rows = review_lengths(business, review).where(F.col("length").isNotNull())
+    rows = review_lengths(business, review.where(F.col("text").isNotNull()))
     q = F.percentile_approx("length", [0.5, 0.9], accuracy)
     return (rows.groupBy("category").agg(q.alias("q"))
             .select("category", F.col("q")[0].cast("double").alias("p50"),

@@ -52,3 +52,8 @@ def test_top_words_use_take_ordered(spark):
 def test_clean_text_cleans_each_text_once(spark):
     plan = _plan(q.clean_text(spark, data_dir("sf0.001")))
     assert _cleanings(plan) == 1
+
+
+def test_length_reports_clean_each_text_once(spark):
+    for report in (q.length_histogram, q.approx_length_quantiles):
+        assert _cleanings(_plan(report(spark, data_dir("sf0.001")))) == 1
