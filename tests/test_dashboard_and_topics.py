@@ -53,6 +53,14 @@ def test_planted_topics_are_learned_and_repeatable(spark):
     assert topics.learned_topics(rows.limit(0)).count() == 0
 
 
+def test_topics_are_learned_from_stored_counts(spark, monkeypatch):
+    stored, fit = [], topics.LDA.fit
+    monkeypatch.setattr(topics.LDA, "fit", lambda lda, rows: stored.append(rows.storageLevel.useMemory) or fit(lda, rows))
+    rows = spark.createDataFrame([("a", "noodle broth"), ("b", "rude waiter"), ("c", "slow waiter")], "review_id string, text string")
+    assert topics.learned_topics(rows, topics=2, iterations=1).count() == 2
+    assert stored == [True]
+
+
 def test_area_under_roc_equals_all_pairs(spark):
     rng = random.Random(2)
     rows = [(rng.randint(0, 1), rng.choice([rng.random(), round(rng.random(), 1)])) for _ in range(700)]
