@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm import decontaminate, jaccard, language, mixing, sharding
-from reviewlens.llm.text import read
+from reviewlens.llm.text import read, settle
 from reviewlens.operators.sizing import broadcast_if_bounded
 from reviewlens.session import shared_dir
 
@@ -45,7 +45,7 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
     Rows without an id can't be told apart and are all kept.
     """
-    found = jaccard.classes(docs, size=5, threshold=0.8)
+    found = settle(jaccard.classes(docs, size=5, threshold=0.8))
     unique = _without(docs, found.where("doc_id <> component_id").select("doc_id").distinct())
     again = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
     again, _ = broadcast_if_bounded(again)

@@ -62,3 +62,9 @@ def test_language_stage_tells_the_language_of_unlabelled_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, docs, "").collect()}
     assert kept == {doc_id: lang for doc_id, _, lang in rows[:-3]} | {1000: "en", 1001: "de"}
+
+
+def test_classes_are_found_once(spark, docs):
+    kept = corpus_pipeline.one_of_each_class(spark, docs, "")
+    # The fingerprints by which classes are found are no longer part of the plan.
+    assert "set_a" not in kept._jdf.queryExecution().toString()
